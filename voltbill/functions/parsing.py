@@ -20,12 +20,15 @@ NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 # Clock time H:mm or H:mm:ss.
 CLOCK_PATTERN = r"^(\d{1,2}):(\d{2})(:(\d{2}))?$"
 
-# Optional time after a date: a space, then H:mm or H:mm:ss.
-_TIME_SUFFIX = r"(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
-# Day first, the same separator twice: d.M.yyyy or d/M/yyyy.
-DAY_FIRST_PATTERN = r"^(\d{1,2})([./])(\d{1,2})\2(\d{4})" + _TIME_SUFFIX
-# Year first: yyyy-M-d.
-YEAR_FIRST_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})" + _TIME_SUFFIX
+# Accepted date texts: day first with the same separator twice (d.M.yyyy or
+# d/M/yyyy) or year first (yyyy-M-d), optionally followed by a space and
+# H:mm or H:mm:ss.  One pattern covers both so each text is matched once.
+DATE_PATTERN = (
+    r"^(?:(\d{1,2})([./])(\d{1,2})\2(\d{4})|(\d{4})-(\d{1,2})-(\d{1,2}))"
+    r"(?: (\d{1,2}):\d{2}(?::\d{2})?)?$"
+)
+# Rewrites a matching text to "#yyyy-M-d|H" (H empty without a time).
+_DATE_CANONICAL = "#$4$5-$3$6-$1$7|$8"
 
 # Headings and keywords are compared after this folding: Turkish dotted and
 # dotless capitals and the dotless small i all become a plain "i".
@@ -71,22 +74,22 @@ def bad_number(text: Column | str, value: Column) -> Column:
     return ~is_blank(text) & value.isNull()
 
 
-def _date_parts(t: Column) -> tuple[Column, Column, Column, Column]:
-    dm = t.rlike(DAY_FIRST_PATTERN)
-    iso = t.rlike(YEAR_FIRST_PATTERN)
-    year = F.when(dm, F.regexp_extract(t, DAY_FIRST_PATTERN, 4)).when(
-        iso, F.regexp_extract(t, YEAR_FIRST_PATTERN, 1)
-    )
-    month = F.when(dm, F.regexp_extract(t, DAY_FIRST_PATTERN, 3)).when(
-        iso, F.regexp_extract(t, YEAR_FIRST_PATTERN, 2)
-    )
-    day = F.when(dm, F.regexp_extract(t, DAY_FIRST_PATTERN, 1)).when(
-        iso, F.regexp_extract(t, YEAR_FIRST_PATTERN, 3)
-    )
-    clock = F.when(dm, F.regexp_extract(t, DAY_FIRST_PATTERN, 5)).when(
-        iso, F.regexp_extract(t, YEAR_FIRST_PATTERN, 4)
-    )
-    return year, month, day, clock
+def _canonical_date(t: Column) -> Column:
+    return F.regexp_replace(t, DATE_PATTERN, _DATE_CANONICAL)
+
+
+def date_key_trimmed(t: Column) -> Column:
+    """``date_key`` of text that is already trimmed."""
+    canon = _canonical_date(t)
+    ymd = F.substring_index(F.substring(canon, 2, 64), "|", 1)
+    return F.when(canon.startswith("#"), ymd.try_cast("date"))
+
+
+def date_time_hour_trimmed(t: Column) -> Column:
+    """``date_time_hour`` of text that is already trimmed."""
+    canon = _canonical_date(t)
+    h = F.substring_index(canon, "|", -1)
+    return F.when(canon.startswith("#") & (h != ""), h.try_cast("int"))
 
 
 def date_key(c: Column | str) -> Column:
@@ -94,19 +97,20 @@ def date_key(c: Column | str) -> Column:
 
     Impossible dates such as ``31.02.2024`` and any other text give NULL.
     """
-    year, month, day, _ = _date_parts(trim_space(c))
-    return F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-M-d")
+    return date_key_trimmed(trim_space(c))
 
 
 def date_time_hour(c: Column | str) -> Column:
     """Hour of the time written after a date, NULL when there is none."""
-    _, _, _, clock = _date_parts(trim_space(c))
-    return F.when(clock != "", clock.try_cast("int"))
+    return date_time_hour_trimmed(trim_space(c))
 
 
 def numeric_hour(c: Column | str) -> Column:
     """Integer part of a numeric hour text (``7.9`` gives 7), else NULL."""
-    t = trim_space(c)
+    return numeric_hour_trimmed(trim_space(c))
+
+
+def numeric_hour_trimmed(t: Column) -> Column:
     return F.when(
         t.rlike(NUMBER_PATTERN),
         t.try_cast("decimal(38,10)").try_cast("int"),
@@ -115,7 +119,10 @@ def numeric_hour(c: Column | str) -> Column:
 
 def clock_hour(c: Column | str) -> Column:
     """H of an ``H:mm`` or ``H:mm:ss`` text when H is 0 to 23, else NULL."""
-    t = trim_space(c)
+    return clock_hour_trimmed(trim_space(c))
+
+
+def clock_hour_trimmed(t: Column) -> Column:
     h = F.regexp_extract(t, CLOCK_PATTERN, 1)
     return F.when(t.rlike(CLOCK_PATTERN) & (h.try_cast("int") <= 23), h.try_cast("int"))
 

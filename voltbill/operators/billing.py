@@ -19,6 +19,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltbill.functions import sql_parsing as Q
+from voltbill.operators.readings import TYPED_READINGS_SQL
+from voltbill.operators.settlement import SETTLE_SPOT_SQL
+
 DEFAULT_LEVY = Decimal("284.87")  # renewable support levy (YEKDEM), TL/MWh
 DEFAULT_MARGIN = Decimal("0.019")  # supply margin, a fraction
 UNKNOWN_NAME = "Bilinmiyor"  # bill name when the unit has none
@@ -188,3 +192,71 @@ def bills_under_plans(lines: DataFrame, plans: DataFrame) -> DataFrame:
         "plan_id", "batch", "subscriber_id", "total_mwh", "avg_price",
         "levy", "margin", "unit_price", "amount",
     )
+
+
+# Reference SQL (DuckDB dialect) over the stored tables with the default
+# price set, levy and margin; tests compare the Spark jobs with these.
+# DuckDB divides decimals in floating point, so the average and unit price
+# are computed there as exact integer ratios rounded half to even.
+SUBSCRIBER_TOTALS_SQL = f"""
+SELECT batch, subscriber_id, CAST(coalesce(sum(mwh), 0) AS DECIMAL(28,9)) AS total_mwh,
+       CAST(coalesce(sum(line_cost), 0) AS DECIMAL(28,2)) AS total_cost,
+       count(*) AS n_lines, count(price) AS n_priced
+FROM ({SETTLE_SPOT_SQL}) GROUP BY batch, subscriber_id
+"""
+
+SUBSCRIBER_IDENTITY_SQL = f"""
+SELECT batch, subscriber_id,
+  CASE WHEN count(subscriber_name) = 0 THEN 'Bilinmiyor'
+       ELSE first(subscriber_name ORDER BY source, row_no, reading_id) END AS subscriber_name,
+  count(DISTINCT subscriber_name) AS n_names
+FROM ({TYPED_READINGS_SQL}) WHERE subscriber_id IS NOT NULL
+GROUP BY batch, subscriber_id
+"""
+
+
+def _unit_bills_sql(lines_sql: str, levy: str = "284.87", margin: str = "0.019") -> str:
+    return f"""
+SELECT batch, subscriber_id, subscriber_name,
+  CAST(round_even(sum_mwh, 4) AS DECIMAL(18,4)) AS total_mwh,
+  CAST({Q.div_round_even("sum_cost * 100 * 1000000000", "sum_mwh * 1000000000")} / 100
+       AS DECIMAL(18,2)) AS avg_price,
+  CAST({levy} AS DECIMAL(12,4)) AS levy,
+  '%' || CAST(CAST(round_even(CAST({margin} AS DECIMAL(18,8)) * 100, 2) AS DECIMAL(20,2)) AS VARCHAR)
+    AS margin_label,
+  CAST({Q.div_round_even(
+      f"(CAST(sum_cost * 100 AS HUGEINT) * 1000000000000000 + CAST(sum_mwh * 1000000000 AS HUGEINT)"
+      f" * CAST(CAST({levy} AS DECIMAL(38,8)) * 100000000 AS HUGEINT))"
+      f" * (100000000 + CAST(CAST({margin} AS DECIMAL(38,8)) * 100000000 AS HUGEINT))",
+      "CAST(100000000000000 AS HUGEINT) * CAST(sum_mwh * 1000000000 AS HUGEINT)")} / 100
+       AS DECIMAL(18,2)) AS unit_price,
+  CAST(round_even((sum_cost + sum_mwh * CAST({levy} AS DECIMAL(16,8)))
+       * (1 + CAST({margin} AS DECIMAL(16,8))), 2) AS DECIMAL(18,2)) AS amount,
+  false AS is_total
+FROM (
+  SELECT batch, subscriber_id,
+    CAST(coalesce(sum(mwh), 0) AS DECIMAL(20,9)) AS sum_mwh,
+    CAST(coalesce(sum(line_cost), 0) AS DECIMAL(20,2)) AS sum_cost,
+    CASE WHEN count(subscriber_name) = 0 THEN 'Bilinmiyor'
+         ELSE first(subscriber_name ORDER BY source, row_no, reading_id) END AS subscriber_name
+  FROM ({lines_sql}) GROUP BY batch, subscriber_id
+) WHERE sum_mwh <> 0
+"""
+
+
+UNIT_BILLS_SQL = _unit_bills_sql(SETTLE_SPOT_SQL)
+
+SUBSCRIBER_BILLS_SQL = f"""
+WITH b AS ({UNIT_BILLS_SQL})
+SELECT * FROM b
+UNION ALL
+SELECT batch, 'TOPLAM', '-', CAST(sum(total_mwh) AS DECIMAL(18,4)), NULL, NULL, NULL, NULL,
+       CAST(sum(amount) AS DECIMAL(18,2)), true
+FROM b GROUP BY batch
+"""
+
+GRAND_TOTAL_SQL = f"""
+SELECT batch, count(*) AS n_bills, CAST(sum(total_mwh) AS DECIMAL(18,4)) AS total_mwh,
+       CAST(sum(amount) AS DECIMAL(18,2)) AS amount
+FROM ({UNIT_BILLS_SQL}) GROUP BY batch
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltbill.functions import parsing as P
+from voltbill.functions import sql_parsing as Q
 from voltbill.session import bounded_broadcast
 
 # One price set covers at most 24 rows per day; this bound allows more than a
@@ -143,15 +144,6 @@ def complete_price_days(library: DataFrame) -> DataFrame:
     )
 
 
-def _band_of(hour: str = "hour"):
-    h = F.col(hour)
-    return (
-        F.when(h.between(17, 21), "peak")
-        .when(h.between(6, 16), "day")
-        .otherwise("night")
-    )
-
-
 def band_means(df: DataFrame, keys: list[str]) -> DataFrame:
     """Plain means of ``price`` over the day, peak and night bands, to 2 places.
 
@@ -280,3 +272,131 @@ def first_by_row(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Keep the first row of each key group in the given order."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+# Reference SQL (DuckDB dialect) over the stored tables; tests compare the
+# Spark jobs with these.  PRICE_LIBRARY_SQL is the shared building block and
+# DEFAULT_SET_SQL names the first set in code-point order.
+NORMALIZE_PRICES_SQL = f"""
+SELECT price_row_id, import_id, price_set, imported_at, row_no, reading_date, hour, price,
+  {Q.issue_list(bad_date="reading_date IS NULL", hour_defaulted="hour_defaulted_flag",
+                bad_number="bad_number_flag")} AS issues
+FROM (
+  SELECT *,
+    {Q.date_key("date_text")} AS reading_date,
+    {Q.hour_key("hour_text")} AS hour,
+    {Q.decimal_comma("price_text", 12, 4)} AS price,
+    {Q.hour_defaulted("hour_text")} AS hour_defaulted_flag,
+    (NOT {Q.is_blank("price_text")} AND {Q.decimal_comma("price_text", 12, 4)} IS NULL) AS bad_number_flag
+  FROM price_rows
+)
+"""
+
+DEDUPE_PRICES_SQL = f"""
+SELECT import_id, price_set, reading_date, hour, price, row_no, n_rows,
+       NOT list_contains(issues, 'bad_number') AS price_ok
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY import_id, reading_date, hour ORDER BY row_no) AS rn,
+         count(*) OVER (PARTITION BY import_id, reading_date, hour) AS n_rows
+  FROM ({NORMALIZE_PRICES_SQL})
+  WHERE reading_date IS NOT NULL
+) WHERE rn = 1
+"""
+
+PRICE_LIBRARY_SQL = f"""
+SELECT price_set, reading_date, hour, price, price_ok, n_rows, import_id, row_no
+FROM ({DEDUPE_PRICES_SQL}) d
+WHERE import_id IN (
+  SELECT import_id FROM (
+    SELECT price_set, import_id, row_number() OVER (
+      PARTITION BY price_set ORDER BY imported_at DESC, import_id DESC) AS rn
+    FROM (SELECT DISTINCT price_set, import_id, imported_at FROM price_rows)
+  ) WHERE rn = 1
+)
+"""
+
+DEFAULT_SET_SQL = "(SELECT min(price_set) FROM price_rows)"
+
+PRICE_LIBRARY_SELECT_SQL = f"""
+SELECT price_set, reading_date, hour, price, price_ok FROM ({PRICE_LIBRARY_SQL})
+WHERE price_set = {DEFAULT_SET_SQL}
+"""
+
+PRICE_LIBRARY_LIST_SQL = f"""
+WITH imports AS (
+  SELECT price_set, import_id, imported_at,
+         row_number() OVER (PARTITION BY price_set ORDER BY imported_at DESC, import_id DESC) AS rn,
+         count(*) OVER (PARTITION BY price_set) AS n_imports
+  FROM (SELECT DISTINCT price_set, import_id, imported_at FROM price_rows)
+), cov AS (
+  SELECT price_set, count(*) AS n_hours, min(reading_date) AS first_date,
+         max(reading_date) AS last_date
+  FROM ({PRICE_LIBRARY_SQL}) GROUP BY price_set
+)
+SELECT i.price_set, i.import_id, i.imported_at, i.n_imports,
+       coalesce(c.n_hours, 0) AS n_hours, c.first_date, c.last_date
+FROM imports i LEFT JOIN cov c USING (price_set) WHERE i.rn = 1
+"""
+
+COMPLETE_PRICE_DAYS_SQL = f"""
+SELECT price_set, reading_date,
+  CAST(count(DISTINCT CASE WHEN price IS NOT NULL AND hour BETWEEN 0 AND 23 THEN hour END) AS INTEGER)
+    AS n_priced_hours,
+  count(DISTINCT CASE WHEN price IS NOT NULL AND hour BETWEEN 0 AND 23 THEN hour END) = 24 AS complete
+FROM ({PRICE_LIBRARY_SQL}) GROUP BY price_set, reading_date
+"""
+
+LIBRARY_BAND_AVERAGES_SQL = f"""
+SELECT l.price_set, l.reading_date,
+  CAST({Q.mean_to_cents("CASE WHEN hour BETWEEN 6 AND 16 THEN price END", 4)} AS DECIMAL(12,2))
+    AS day_avg,
+  CAST({Q.mean_to_cents("CASE WHEN hour BETWEEN 17 AND 21 THEN price END", 4)} AS DECIMAL(12,2))
+    AS peak_avg,
+  CAST({Q.mean_to_cents("CASE WHEN hour BETWEEN 0 AND 5 OR hour BETWEEN 22 AND 23 THEN price END", 4)}
+       AS DECIMAL(12,2)) AS night_avg
+FROM ({PRICE_LIBRARY_SQL}) l
+JOIN ({COMPLETE_PRICE_DAYS_SQL}) c USING (price_set, reading_date)
+WHERE c.complete AND l.price IS NOT NULL AND l.hour BETWEEN 0 AND 23
+GROUP BY l.price_set, l.reading_date
+"""
+
+PRICE_GAPS_SQL = f"""
+WITH lib AS ({PRICE_LIBRARY_SQL}),
+span AS (SELECT price_set, min(reading_date) AS d0, max(reading_date) AS d1 FROM lib GROUP BY price_set),
+grid AS (
+  SELECT price_set, CAST(d AS DATE) AS reading_date, h AS hour
+  FROM span, generate_series(d0, d1, INTERVAL 1 DAY) AS g(d), generate_series(0, 23) AS hh(h)
+)
+SELECT g.price_set, g.reading_date, g.hour,
+       CASE WHEN l.price_set IS NULL THEN 'missing' ELSE 'null_price' END AS reason
+FROM grid g LEFT JOIN lib l USING (price_set, reading_date, hour)
+WHERE l.price IS NULL
+"""
+
+DUPLICATE_PRICES_SQL = f"""
+SELECT import_id, reading_date, hour, count(*) AS n_rows, count(DISTINCT price) AS n_distinct_prices,
+       min(price) AS min_price, max(price) AS max_price,
+       first(price ORDER BY row_no) AS kept_price
+FROM ({NORMALIZE_PRICES_SQL})
+WHERE reading_date IS NOT NULL
+GROUP BY import_id, reading_date, hour HAVING count(*) >= 2
+"""
+
+DAILY_PRICE_STATS_SQL = f"""
+SELECT price_set, reading_date, CAST(count(*) AS INTEGER) AS n_hours, min(price) AS min_price,
+       max(price) AS max_price, CAST({Q.mean_to_cents("price", 4)} AS DECIMAL(12,2)) AS mean_price
+FROM ({PRICE_LIBRARY_SQL}) WHERE price IS NOT NULL GROUP BY price_set, reading_date
+"""
+
+PRICE_SET_COMPARISON_SQL = f"""
+WITH names AS (SELECT DISTINCT price_set FROM price_rows ORDER BY price_set LIMIT 2),
+ab AS (SELECT min(price_set) AS a, max(price_set) AS b FROM names),
+lib AS ({PRICE_LIBRARY_SQL}),
+a AS (SELECT reading_date, hour, price FROM lib WHERE price_set = (SELECT a FROM ab)),
+b AS (SELECT reading_date, hour, price FROM lib WHERE price_set = (SELECT b FROM ab))
+SELECT coalesce(a.reading_date, b.reading_date) AS reading_date, coalesce(a.hour, b.hour) AS hour,
+       a.price AS price_a, b.price AS price_b, b.price - a.price AS difference,
+       CASE WHEN a.hour IS NOT NULL AND b.hour IS NOT NULL THEN 'both'
+            WHEN a.hour IS NOT NULL THEN 'only_a' ELSE 'only_b' END AS status
+FROM a FULL OUTER JOIN b ON a.reading_date = b.reading_date AND a.hour = b.hour
+"""

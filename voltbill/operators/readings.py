@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltbill.functions import parsing as P
+from voltbill.functions import sql_parsing as Q
 
 READING_COLUMNS = [
     "reading_id", "batch", "source", "row_no", "subscriber_id",
@@ -50,35 +51,39 @@ def typed_readings(raw: DataFrame) -> DataFrame:
     texts, ``loaded_at``, the hour written in the date (``time_hour``),
     whether the reading's file has any hour text (``file_has_hour``) and
     whether ``kwh_text`` was blank (``kwh_blank``).
+
+    Texts are trimmed once and each is matched against its pattern once;
+    the parsed parts feed the final columns through a second projection.
     """
     file_w = Window.partitionBy("batch", "source")
-    df = distinct_readings(raw)
-    df = df.withColumn(
-        "file_has_hour", F.max(F.col("hour_text").isNotNull()).over(file_w)
-    )
-    kwh = P.decimal_comma("kwh_text", 18, 6)
-    reading_date = P.date_key("date_text")
-    time_hour = P.date_time_hour("date_text")
-    text_defaulted = P.hour_defaulted("hour_text")
-    hour = F.when(F.col("file_has_hour"), P.hour_key("hour_text")).otherwise(
-        F.coalesce(time_hour, F.lit(0))
+    df = distinct_readings(raw).select(
+        *_RAW_COLUMNS,
+        F.max(F.col("hour_text").isNotNull()).over(file_w).alias("file_has_hour"),
+        P.trim_space("date_text").alias("_dt"),
+        P.trim_space("hour_text").alias("_ht"),
+        P.decimal_comma("kwh_text", 18, 6).alias("kwh"),
+        P.is_blank("kwh_text").alias("kwh_blank"),
     )
     df = df.select(
-        *[c for c in _RAW_COLUMNS],
-        "file_has_hour",
-        reading_date.alias("reading_date"),
-        hour.alias("hour"),
-        kwh.alias("kwh"),
-        time_hour.alias("time_hour"),
-        P.is_blank("kwh_text").alias("kwh_blank"),
-        (F.col("file_has_hour") & text_defaulted).alias("_hour_defaulted"),
+        *_RAW_COLUMNS, "file_has_hour", "kwh", "kwh_blank",
+        P.date_key_trimmed(F.col("_dt")).alias("reading_date"),
+        P.date_time_hour_trimmed(F.col("_dt")).alias("time_hour"),
+        P.numeric_hour_trimmed(F.col("_ht")).alias("_num_hour"),
+        P.clock_hour_trimmed(F.col("_ht")).alias("_clock_hour"),
+    )
+    text_hour = F.coalesce("_num_hour", "_clock_hour")
+    hour = F.when(F.col("file_has_hour"), F.coalesce(text_hour, F.lit(0))).otherwise(
+        F.coalesce("time_hour", F.lit(0))
     )
     issues = P.issue_list(
         bad_date=F.col("reading_date").isNull(),
-        hour_defaulted=F.col("_hour_defaulted"),
-        bad_number=P.bad_number("kwh_text", F.col("kwh")),
+        hour_defaulted=F.col("file_has_hour") & text_hour.isNull(),
+        bad_number=~F.col("kwh_blank") & F.col("kwh").isNull(),
+    )
+    return df.select(
+        *_RAW_COLUMNS, "file_has_hour", "reading_date", hour.alias("hour"), "kwh",
+        "time_hour", "kwh_blank", issues.alias("issues"),
     )
-    return df.withColumn("issues", issues).drop("_hour_defaulted")
 
 
 def normalize_readings(raw: DataFrame) -> DataFrame:
@@ -167,3 +172,85 @@ def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         "reading_id", "batch", "source", "row_no", "reasons"
     )
     return clean, bad
+
+
+
+# Reference SQL (DuckDB dialect) stating the same results over the stored
+# tables, registered as views under their table names.  Tests compare the
+# Spark jobs with these.  TYPED_READINGS_SQL is the shared building block.
+TYPED_READINGS_SQL = f"""
+WITH dr AS (
+  SELECT DISTINCT ON (reading_id) reading_id, batch, source, row_no, subscriber_id,
+         subscriber_name, date_text, hour_text, kwh_text, loaded_at
+  FROM meter_readings
+), t AS (
+  SELECT *,
+    bool_or(hour_text IS NOT NULL) OVER (PARTITION BY batch, source) AS file_has_hour,
+    {Q.date_key("date_text")} AS reading_date,
+    {Q.date_time_hour("date_text")} AS time_hour,
+    {Q.numeric_hour("hour_text")} AS num_hour,
+    {Q.clock_hour("hour_text")} AS clock_hour,
+    {Q.decimal_comma("kwh_text", 18, 6)} AS kwh,
+    {Q.is_blank("kwh_text")} AS kwh_blank
+  FROM dr
+), q AS (
+  SELECT *,
+    CASE WHEN file_has_hour THEN coalesce(num_hour, clock_hour, 0)
+         ELSE coalesce(time_hour, 0) END AS hour,
+    (file_has_hour AND num_hour IS NULL AND clock_hour IS NULL) AS hour_defaulted_flag,
+    (NOT kwh_blank AND kwh IS NULL) AS bad_number_flag
+  FROM t
+)
+SELECT *,
+  {Q.issue_list(bad_date="reading_date IS NULL", bad_number="bad_number_flag",
+                hour_defaulted="hour_defaulted_flag")} AS issues
+FROM q
+"""
+
+NORMALIZE_READINGS_SQL = f"""
+SELECT reading_id, batch, source, row_no, subscriber_id, subscriber_name,
+       reading_date, hour, kwh, issues
+FROM ({TYPED_READINGS_SQL})
+"""
+
+DATE_KEY_SQL = f"""
+SELECT date_text, {Q.date_key("date_text")} AS reading_date
+FROM (SELECT DISTINCT date_text FROM meter_readings)
+"""
+
+HOUR_KEY_SQL = f"""
+SELECT hour_text,
+  coalesce({Q.numeric_hour("hour_text")}, {Q.clock_hour("hour_text")}, 0) AS hour,
+  ({Q.numeric_hour("hour_text")} IS NULL AND {Q.clock_hour("hour_text")} IS NULL) AS defaulted
+FROM (SELECT DISTINCT hour_text FROM meter_readings)
+"""
+
+CLEAN_DECIMAL_COMMA_SQL = f"""
+SELECT reading_id, kwh AS value,
+  CASE WHEN kwh_blank THEN 'blank' WHEN kwh IS NULL THEN 'bad_number' ELSE 'ok' END AS status
+FROM ({TYPED_READINGS_SQL})
+"""
+
+HOUR_FROM_TIMESTAMP_SQL = f"""
+SELECT batch, source, count(*) AS n_rows,
+  max(CASE WHEN reading_date IS NOT NULL THEN coalesce(time_hour, 0) END) AS max_hour,
+  coalesce(max(CASE WHEN reading_date IS NOT NULL THEN coalesce(time_hour, 0) END) > 0,
+           false) AS accepted
+FROM ({TYPED_READINGS_SQL})
+WHERE NOT file_has_hour
+GROUP BY batch, source
+"""
+
+READING_QUARANTINE_SQL = f"""
+SELECT reading_id, batch, source, row_no, reasons FROM (
+  SELECT *, {Q.issue_list(
+      bad_date="list_contains(issues, 'bad_date')",
+      hour_defaulted="list_contains(issues, 'hour_defaulted')",
+      bad_number="list_contains(issues, 'bad_number')",
+      null_subscriber="subscriber_id IS NULL",
+      missing_kwh="kwh_blank",
+      hour_out_of_range="hour NOT BETWEEN 0 AND 23",
+      negative_kwh="kwh < 0")} AS reasons
+  FROM ({TYPED_READINGS_SQL})
+) WHERE len(reasons) > 0
+"""

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltbill.operators import prices as PR
-from voltbill.operators.readings import typed_readings
+from voltbill.operators.prices import DEFAULT_SET_SQL, PRICE_LIBRARY_SQL
+from voltbill.operators.readings import TYPED_READINGS_SQL, typed_readings
 
 LINE_COLUMNS = [
     "reading_id", "batch", "source", "row_no", "subscriber_id",
@@ -246,3 +247,114 @@ def hourly_cost(load: DataFrame) -> DataFrame:
     return load.select(
         "reading_date", "hour", "total_kwh", "n_subscribers", "price", cost.alias("cost")
     )
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, for the default
+# price set (first name in code-point order); tests compare the Spark jobs
+# with these.  SETTLEMENT_FRAME_SQL is the shared building block.
+_SET_PRICES_SQL = f"SELECT * FROM ({PRICE_LIBRARY_SQL}) WHERE price_set = {DEFAULT_SET_SQL}"
+
+JOIN_HOURLY_PRICES_SQL = f"""
+SELECT r.reading_id, r.reading_date, r.hour, l.price
+FROM ({TYPED_READINGS_SQL}) r
+LEFT JOIN ({_SET_PRICES_SQL}) l ON r.reading_date = l.reading_date AND r.hour = l.hour
+"""
+
+SPOT_LINE_COST_SQL = f"""
+SELECT reading_id, mwh, CAST(round_even(mwh * price, 2) AS DECIMAL(18,2)) AS line_cost FROM (
+  SELECT r.reading_id, CAST(r.kwh * 0.001 AS DECIMAL(22,9)) AS mwh, l.price
+  FROM ({TYPED_READINGS_SQL}) r
+  LEFT JOIN ({_SET_PRICES_SQL}) l ON r.reading_date = l.reading_date AND r.hour = l.hour
+)
+"""
+
+SETTLEMENT_FRAME_SQL = f"""
+WITH lib AS ({_SET_PRICES_SQL}),
+pdates AS (SELECT DISTINCT reading_date FROM lib),
+f AS (
+  SELECT r.*,
+    (count(reading_date) OVER w = 0)
+      OR (NOT file_has_hour AND NOT coalesce(max(time_hour) OVER w > 0, false)) AS file_rejected,
+    (count(kwh) OVER w = 0) AS file_no_kwh
+  FROM ({TYPED_READINGS_SQL}) r
+  WINDOW w AS (PARTITION BY batch, source)
+),
+j AS (
+  SELECT f.*, l.price, l.price_ok, (pd.reading_date IS NOT NULL) AS on_price_date
+  FROM f
+  LEFT JOIN lib l ON f.reading_date = l.reading_date AND f.hour = l.hour
+  LEFT JOIN pdates pd ON f.reading_date = pd.reading_date
+),
+flags AS (
+  SELECT batch, subscriber_id, bool_or(on_price_date) AS unit_shares_date,
+         bool_or(list_contains(issues, 'bad_number') OR coalesce(NOT price_ok, false)) AS unit_bad
+  FROM j WHERE subscriber_id IS NOT NULL AND NOT file_rejected
+  GROUP BY batch, subscriber_id
+)
+SELECT j.*, u.unit_shares_date, u.unit_bad,
+  (j.subscriber_id IS NOT NULL AND NOT j.file_rejected AND coalesce(u.unit_shares_date, false)
+   AND NOT coalesce(u.unit_bad, false) AND NOT j.file_no_kwh) AS kept,
+  CAST(j.kwh * 0.001 AS DECIMAL(22,9)) AS mwh,
+  CAST(round_even(CAST(j.kwh * 0.001 AS DECIMAL(22,9)) * j.price, 2) AS DECIMAL(18,2)) AS line_cost
+FROM j LEFT JOIN flags u ON j.batch = u.batch AND j.subscriber_id = u.subscriber_id
+"""
+
+SETTLE_SPOT_SQL = f"""
+SELECT reading_id, batch, source, row_no, subscriber_id, subscriber_name, reading_date, hour,
+       kwh, price, mwh, line_cost
+FROM ({SETTLEMENT_FRAME_SQL}) WHERE kept
+"""
+
+SUBSCRIBER_LINES_SQL = f"""
+SELECT reading_id, batch, source, row_no, subscriber_id, reading_date, hour, kwh, price, mwh,
+       line_cost
+FROM ({SETTLE_SPOT_SQL}) s
+WHERE subscriber_id = (SELECT min(subscriber_id) FROM ({SETTLE_SPOT_SQL}))
+"""
+
+RUN_AUDIT_SQL = f"""
+SELECT batch, subscriber_id,
+  CASE WHEN subscriber_id IS NULL THEN 'null_subscriber'
+       WHEN count(DISTINCT CASE WHEN file_rejected THEN source END) = count(DISTINCT source)
+         THEN 'missing_columns'
+       WHEN NOT coalesce(bool_or(unit_shares_date), false) THEN 'no_date_overlap'
+       WHEN coalesce(bool_or(unit_bad), false) THEN 'bad_number'
+       WHEN count(CASE WHEN NOT file_rejected THEN kwh END) = 0 THEN 'no_consumption_column'
+       WHEN coalesce(sum(CASE WHEN kept THEN mwh END), 0) = 0 THEN 'zero_consumption'
+       ELSE 'ok' END AS status,
+  count(*) AS n_rows, count(DISTINCT source) AS n_files,
+  count(DISTINCT CASE WHEN file_rejected THEN source END) AS n_files_rejected,
+  count(CASE WHEN kept AND price IS NULL THEN 1 END) AS n_unpriced,
+  count(CASE WHEN list_contains(issues, 'hour_defaulted') THEN 1 END) AS n_hour_defaulted
+FROM ({SETTLEMENT_FRAME_SQL})
+GROUP BY batch, subscriber_id
+"""
+
+DATE_OVERLAP_GATE_SQL = f"""
+SELECT batch, subscriber_id, count(*) AS n_rows, count(DISTINCT pd.reading_date) AS n_shared_dates,
+       count(DISTINCT pd.reading_date) > 0 AS kept
+FROM ({TYPED_READINGS_SQL}) r
+LEFT JOIN (SELECT DISTINCT reading_date FROM ({_SET_PRICES_SQL})) pd USING (reading_date)
+WHERE subscriber_id IS NOT NULL
+GROUP BY batch, subscriber_id
+"""
+
+UNPRICED_HOURS_SQL = f"""
+SELECT r.reading_date, r.hour, count(*) AS n_readings,
+       CAST(coalesce(sum(r.kwh), 0) AS DECIMAL(28,6)) AS total_kwh,
+       CASE WHEN bool_or(l.hour IS NOT NULL) THEN 'null_price' ELSE 'no_price_row' END AS reason
+FROM ({TYPED_READINGS_SQL}) r
+LEFT JOIN ({_SET_PRICES_SQL}) l ON r.reading_date = l.reading_date AND r.hour = l.hour
+WHERE r.reading_date IS NOT NULL AND l.price IS NULL
+GROUP BY r.reading_date, r.hour
+"""
+
+SYSTEM_HOURLY_LOAD_SQL = f"""
+SELECT g.reading_date, g.hour, g.total_kwh, g.n_subscribers, l.price,
+       CAST(CAST(g.total_kwh * 0.001 AS DECIMAL(25,9)) * l.price AS DECIMAL(38,10)) AS cost
+FROM (
+  SELECT reading_date, hour, CAST(coalesce(sum(kwh), 0) AS DECIMAL(28,6)) AS total_kwh,
+         count(DISTINCT subscriber_id) AS n_subscribers
+  FROM ({TYPED_READINGS_SQL}) WHERE reading_date IS NOT NULL GROUP BY reading_date, hour
+) g LEFT JOIN ({_SET_PRICES_SQL}) l ON g.reading_date = l.reading_date AND g.hour = l.hour
+"""
