@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltbill.operators import billing as B
+from voltbill.operators import corrections as C
 from voltbill.operators import market as M
 from voltbill.operators import prices as PR
 from voltbill.operators import readings as R
+from voltbill.operators import reports as RP
 from voltbill.operators import settlement as S
 from voltbill.operators import tariffs as T
 from voltbill.sources import tables as TB
@@ -279,3 +281,117 @@ def tou_line_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def tou_subscriber_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time-of-use bill per unit."""
     return T.tou_subscriber_costs(R.typed_readings(TB.meter_readings(spark, data_dir)))
+
+
+# ----------------------------------------------------------------- reports
+
+def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.typed_readings(TB.meter_readings(spark, data_dir))
+
+
+def daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily consumption of each billing unit."""
+    return RP.daily_consumption(_typed(spark, data_dir))
+
+
+def hourly_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean consumption by hour of day per subscriber."""
+    return RP.hourly_load_profile(_typed(spark, data_dir))
+
+
+def peak_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's highest hourly reading and when it occurred."""
+    return RP.peak_hour_demand(_typed(spark, data_dir))
+
+
+def top_consumers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k subscribers with the greatest total consumption."""
+    return RP.top_consumers(_typed(spark, data_dir), k)
+
+
+def missing_reading_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours missing from each unit's hourly series."""
+    return RP.missing_reading_hours(_typed(spark, data_dir))
+
+
+def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours a unit reports more than once."""
+    return RP.duplicate_readings(_typed(spark, data_dir))
+
+
+def late_readings(spark: SparkSession, data_dir: str, lag_days: int = 30) -> DataFrame:
+    """Readings loaded after their month's billing deadline."""
+    return RP.late_readings(_typed(spark, data_dir), lag_days)
+
+
+def redelivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriber hours changed by a later delivery."""
+    return RP.redelivery_revisions(_typed(spark, data_dir))
+
+
+def batch_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operational summary of each import batch."""
+    raw = TB.meter_readings(spark, data_dir)
+    return RP.batch_overview(raw, R.typed_readings(raw))
+
+
+def approx_distinct_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct subscribers per batch."""
+    raw = TB.meter_readings(spark, data_dir)
+    return RP.approx_distinct_subscribers(raw, R.distinct_readings(raw))
+
+
+def approx_consumption_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile kWh per subscriber."""
+    return RP.approx_consumption_quantiles(_typed(spark, data_dir))
+
+
+def consumption_kpis(spark: SparkSession, data_dir: str, price_set: str | None = None) -> DataFrame:
+    """Consumption, market cost and time-of-use cost per unit."""
+    return RP.consumption_kpis(settle_spot(spark, data_dir, price_set))
+
+
+def spot_vs_tou(spark: SparkSession, data_dir: str, price_set: str | None = None) -> DataFrame:
+    """Market bill against time-of-use cost per unit."""
+    return RP.spot_vs_tou(settle_spot(spark, data_dir, price_set))
+
+
+def consumption_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's readings numbered in time order."""
+    return RP.consumption_series(_typed(spark, data_dir))
+
+
+def subscriber_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct subscribers in text order."""
+    return RP.subscriber_index(TB.meter_readings(spark, data_dir))
+
+
+def partition_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export keys of subscriber ids and their collisions."""
+    return RP.partition_names(TB.meter_readings(spark, data_dir))
+
+
+# ------------------------------------------------------------- corrections
+
+def corrected_lines(spark: SparkSession, data_dir: str, price_set: str | None = None) -> DataFrame:
+    return C.apply_corrections(
+        settle_spot(spark, data_dir, price_set), TB.reading_corrections(spark, data_dir)
+    )
+
+
+def apply_corrections(spark: SparkSession, data_dir: str, price_set: str | None = None) -> DataFrame:
+    """Costed lines after the latest correction of each reading."""
+    return corrected_lines(spark, data_dir, price_set).select(*C.CORRECTED_COLUMNS)
+
+
+def corrected_bill_delta(spark: SparkSession, data_dir: str, price_set: str | None = None) -> DataFrame:
+    """How corrections change each unit's bill."""
+    lines = settle_spot(spark, data_dir, price_set)
+    fixed = C.apply_corrections(lines, TB.reading_corrections(spark, data_dir))
+    return C.corrected_bill_delta(lines, fixed)
+
+
+def remove_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings removed by each removal request."""
+    readings = R.distinct_readings(TB.meter_readings(spark, data_dir))
+    return C.removal_counts(readings, TB.subscriber_removals(spark, data_dir))
