@@ -102,3 +102,7 @@ def mean_to_cents(x: str, x_scale: int) -> str:
     units = f"sum(CAST({x} * {10 ** x_scale} AS HUGEINT))"
     q = f"({10 ** (x_scale - 2)} * count({x}))"
     return f"CAST({div_round_even(units, q)} / 100 AS DECIMAL(18,2))"
+
+
+def fold_heading(c: str) -> str:
+    return f"lower(translate({trim_space(c)}, 'İIı', 'iii'))"

@@ -18,6 +18,7 @@ from voltbill.operators import prices as PR
 from voltbill.operators import readings as R
 from voltbill.operators import reports as RP
 from voltbill.operators import settlement as S
+from voltbill.operators import sheets as SH
 from voltbill.operators import tariffs as T
 from voltbill.sources import tables as TB
 
@@ -395,3 +396,40 @@ def remove_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings removed by each removal request."""
     readings = R.distinct_readings(TB.meter_readings(spark, data_dir))
     return C.removal_counts(readings, TB.subscriber_removals(spark, data_dir))
+
+
+# ------------------------------------------------------------------ sheets
+
+def promote_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header row and column names of every readable workbook."""
+    return SH.promote_header(TB.sheet_rows(spark, data_dir))
+
+
+def drop_empty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data rows of every workbook that hold a value."""
+    return SH.drop_empty_rows(TB.sheet_rows(spark, data_dir))
+
+
+def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of every workbook that hold a value."""
+    return SH.drop_empty_columns(TB.sheet_rows(spark, data_dir))
+
+
+def resolve_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column roles of every workbook."""
+    return SH.resolve_columns(TB.sheet_rows(spark, data_dir))
+
+
+def prune_noise_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Noise columns of every workbook marked for removal."""
+    return SH.prune_noise_columns(TB.sheet_rows(spark, data_dir))
+
+
+def require_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbooks accepted or rejected for missing date or hour columns."""
+    return SH.require_key_columns(TB.sheet_rows(spark, data_dir))
+
+
+def import_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean per-subscriber rows of raw multi-subscriber workbooks."""
+    return SH.import_and_split(TB.sheet_rows(spark, data_dir))
