@@ -20,7 +20,10 @@ from voltbill.operators import reports as RP
 from voltbill.operators import settlement as S
 from voltbill.operators import sheets as SH
 from voltbill.operators import tariffs as T
+from voltbill.plans import settlement_run as SR
+from voltbill.session import fresh_path
 from voltbill.sources import tables as TB
+from voltbill.streaming import incremental as ST
 
 
 # ---------------------------------------------------------------- readings
@@ -433,3 +436,102 @@ def require_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean per-subscriber rows of raw multi-subscriber workbooks."""
     return SH.import_and_split(TB.sheet_rows(spark, data_dir))
+
+
+# --------------------------------------------------------------- pipelines
+
+def settle_and_bill(spark: SparkSession, data_dir: str, price_set: str | None = None,
+                    out_root: str | None = None) -> DataFrame:
+    """Settle all readings, bill every unit, write lines, summary and audit.
+
+    Outputs go to ``out_root``, by default a new folder under the session's
+    work root.
+    """
+    out_root = out_root or fresh_path(spark, "settle-and-bill")
+    return SR.settle_and_bill(
+        TB.meter_readings(spark, data_dir), TB.price_rows(spark, data_dir), out_root, price_set
+    )
+
+
+def resume_settlement(spark: SparkSession, data_dir: str, price_set: str | None = None,
+                      out_root: str | None = None) -> DataFrame:
+    """Settle and bill batch group by batch group; a rerun skips finished batches."""
+    out_root = out_root or fresh_path(spark, "resume-settlement")
+    return SR.resume_settlement(
+        TB.meter_readings(spark, data_dir), TB.price_rows(spark, data_dir), out_root, price_set
+    )
+
+
+# --------------------------------------------------------------- streaming
+
+def _stream_root(spark: SparkSession, label: str, root: str | None) -> str:
+    return root or fresh_path(spark, label)
+
+
+def _run_file_stream(spark: SparkSession, data_dir: str, root: str, compute) -> ST.FileRecompute:
+    job = ST.FileRecompute(spark, f"{root}/state", compute)
+    job.run(ST.meter_reading_stream(spark, data_dir), f"{root}/checkpoint")
+    return job
+
+
+def stream_costed_lines(spark: SparkSession, data_dir: str, price_set: str | None = None,
+                        root: str | None = None) -> DataFrame:
+    """Readings costed as they arrive, at a fixed price set's hourly prices."""
+    root = _stream_root(spark, "stream-costed-lines", root)
+    hourly = PR.hourly_prices(PR.price_library(TB.price_rows(spark, data_dir)), price_set)
+    job = _run_file_stream(spark, data_dir, root, ST.costed_line_results(hourly))
+    return job.current().select("reading_id", "price", "mwh", "line_cost")
+
+
+def stream_unit_totals(spark: SparkSession, data_dir: str, price_set: str | None = None,
+                       root: str | None = None) -> DataFrame:
+    """Running readings, kWh and market cost per billing unit."""
+    root = _stream_root(spark, "stream-unit-totals", root)
+    hourly = PR.hourly_prices(PR.price_library(TB.price_rows(spark, data_dir)), price_set)
+    job = _run_file_stream(spark, data_dir, root, ST.unit_total_partials(hourly))
+    return job.current().groupBy("batch", "subscriber_id").agg(
+        F.sum("n_readings").cast("bigint").alias("n_readings"),
+        F.coalesce(F.sum("kwh"), F.lit(0)).cast("decimal(28,6)").alias("total_kwh"),
+        F.coalesce(F.sum("cost"), F.lit(0)).cast("decimal(28,2)").alias("total_cost"),
+    )
+
+
+def stream_system_load(spark: SparkSession, data_dir: str, price_set: str | None = None,
+                       root: str | None = None) -> DataFrame:
+    """Running all-subscriber hourly load with its price and cost."""
+    root = _stream_root(spark, "stream-system-load", root)
+    hourly = PR.hourly_prices(PR.price_library(TB.price_rows(spark, data_dir)), price_set)
+    job = _run_file_stream(spark, data_dir, root, ST.hourly_load_partials)
+    load = job.current().groupBy("reading_date", "hour").agg(
+        F.coalesce(F.sum("kwh"), F.lit(0)).cast("decimal(28,6)").alias("total_kwh"),
+        F.count_distinct("subscriber_id").alias("n_subscribers"),
+    )
+    return S.hourly_cost(load.join(hourly.drop("price_ok"), ["reading_date", "hour"], "left"))
+
+
+def stream_daily_consumption(spark: SparkSession, data_dir: str, lateness_days: int = 40,
+                             root: str | None = None) -> DataFrame:
+    """Daily consumption per unit from readings that arrived before the day closed."""
+    root = _stream_root(spark, "stream-daily-consumption", root)
+    job = _run_file_stream(spark, data_dir, root, ST.daily_partials(lateness_days))
+    return job.current().groupBy("batch", "subscriber_id", "reading_date").agg(
+        F.coalesce(F.sum("kwh"), F.lit(0)).cast("decimal(28,6)").alias("kwh"),
+        F.sum("n_readings").cast("bigint").alias("n_readings"),
+        F.count_distinct("hour").alias("n_hours"),
+    )
+
+
+def stream_reading_quarantine(spark: SparkSession, data_dir: str,
+                              root: str | None = None) -> DataFrame:
+    """Readings validated as they arrive; bad rows with their reasons."""
+    root = _stream_root(spark, "stream-quarantine", root)
+    job = _run_file_stream(spark, data_dir, root, ST.quarantine_results)
+    return job.current().where(F.size("reasons") > 0).select(
+        "reading_id", "batch", "source", "row_no", "reasons"
+    )
+
+
+def stream_payload_rates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each day's band averages from its latest valid market response."""
+    root = _stream_root(spark, "stream-payload-rates", root)
+    return ST.payload_rates_stream(spark, data_dir, root)

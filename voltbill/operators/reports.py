@@ -21,7 +21,11 @@ from voltbill.operators import billing as B
 from voltbill.operators import tariffs as T
 from voltbill.operators.billing import UNIT_BILLS_SQL
 from voltbill.operators.readings import TYPED_READINGS_SQL
-from voltbill.operators.settlement import SETTLE_SPOT_SQL
+from voltbill.operators.settlement import (
+    JOIN_HOURLY_PRICES_SQL,
+    SETTLE_SPOT_SQL,
+    SPOT_LINE_COST_SQL,
+)
 from voltbill.session import stage
 
 UNIT = ["batch", "subscriber_id"]
@@ -469,3 +473,24 @@ SELECT batch, subscriber_id,
        WHEN hour BETWEEN 6 AND 16 THEN 1.50 ELSE 0.80 END), 0), 2) AS DECIMAL(28,2)) AS tou_cost
 FROM {_R} WHERE subscriber_id IS NOT NULL GROUP BY batch, subscriber_id
 """
+
+STREAM_DAILY_CONSUMPTION_SQL = f"""
+SELECT batch, subscriber_id, reading_date, CAST(coalesce(sum(kwh), 0) AS DECIMAL(28,6)) AS kwh,
+       count(*) AS n_readings, count(DISTINCT hour) AS n_hours
+FROM {_R} WHERE subscriber_id IS NOT NULL AND reading_date IS NOT NULL
+  AND loaded_at < CAST(reading_date AS TIMESTAMP) + INTERVAL 41 DAY
+GROUP BY batch, subscriber_id, reading_date
+"""
+
+STREAM_UNIT_TOTALS_SQL = f"""
+SELECT r.batch, r.subscriber_id, count(*) AS n_readings,
+  CAST(coalesce(sum(r.kwh), 0) AS DECIMAL(28,6)) AS total_kwh,
+  CAST(coalesce(sum(s.line_cost), 0) AS DECIMAL(28,2)) AS total_cost
+FROM {_R} r JOIN ({SPOT_LINE_COST_SQL}) s USING (reading_id)
+WHERE r.subscriber_id IS NOT NULL GROUP BY r.batch, r.subscriber_id
+"""
+
+STREAM_COSTED_LINES_SQL = f"""
+SELECT j.reading_id, j.price, s.mwh, s.line_cost
+FROM ({JOIN_HOURLY_PRICES_SQL}) j JOIN ({SPOT_LINE_COST_SQL}) s USING (reading_id)
+"""

@@ -22,7 +22,7 @@ METER_READINGS_SCHEMA = (
     "reading_id bigint, batch string, source string, row_no bigint, "
     "subscriber_id string, subscriber_name string, date_text string, "
     "hour_text string, kwh_text string, reactive_text string, "
-    "capacitive_text string, export_text string, loaded_at timestamp"
+    "capacitive_text string, export_text string, loaded_at timestamp_ntz"
 )
 
 
