@@ -21,7 +21,9 @@ from voltbill.operators import settlement as S
 from voltbill.operators import sheets as SH
 from voltbill.operators import tariffs as T
 from voltbill.plans import settlement_run as SR
-from voltbill.session import fresh_path
+from voltbill.plans import splitting as SP
+from voltbill.session import fresh_path, stage
+from voltbill.sources import workbooks as WB
 from voltbill.sources import tables as TB
 from voltbill.streaming import incremental as ST
 
@@ -535,3 +537,19 @@ def stream_payload_rates(spark: SparkSession, data_dir: str, root: str | None =
     """Each day's band averages from its latest valid market response."""
     root = _stream_root(spark, "stream-payload-rates", root)
     return ST.payload_rates_stream(spark, data_dir, root)
+
+
+# -------------------------------------------------------------- workbooks
+
+def export_subscriber_workbooks(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Write one pruned workbook per subscriber of each raw workbook; list them."""
+    base = base or fresh_path(spark, "subscriber-workbooks")
+    written = WB.write_subscriber_workbooks(SH.export_rows(TB.sheet_rows(spark, data_dir)), base)
+    return stage(written, "workbook-listing")
+
+
+def split_by_subscriber(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Store typed readings partitioned by subscriber; report the partitions."""
+    out_path = out_path or fresh_path(spark, "split-by-subscriber")
+    readings = R.normalize_readings(TB.meter_readings(spark, data_dir))
+    return SP.split_by_subscriber(readings, out_path)

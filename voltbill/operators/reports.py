@@ -494,3 +494,10 @@ STREAM_COSTED_LINES_SQL = f"""
 SELECT j.reading_id, j.price, s.mwh, s.line_cost
 FROM ({JOIN_HOURLY_PRICES_SQL}) j JOIN ({SPOT_LINE_COST_SQL}) s USING (reading_id)
 """
+
+SPLIT_BY_SUBSCRIBER_SQL = f"""
+SELECT batch, subscriber_id, count(*) AS n_rows, count(DISTINCT source) AS n_sources,
+       first(row_no ORDER BY source, row_no) AS first_row_no,
+       first(row_no ORDER BY source DESC, row_no DESC) AS last_row_no
+FROM {_R} WHERE subscriber_id IS NOT NULL GROUP BY batch, subscriber_id
+"""
