@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltbill.operators import analytics as AN
 from voltbill.operators import billing as B
 from voltbill.operators import corrections as C
 from voltbill.operators import market as M
@@ -553,3 +554,25 @@ def split_by_subscriber(spark: SparkSession, data_dir: str, out_path: str | None
     out_path = out_path or fresh_path(spark, "split-by-subscriber")
     readings = R.normalize_readings(TB.meter_readings(spark, data_dir))
     return SP.split_by_subscriber(readings, out_path)
+
+
+# --------------------------------------------------------------- analytics
+
+def load_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Subscribers grouped by the shape of their daily load curve."""
+    return AN.load_profile_clusters(_typed(spark, data_dir), k)
+
+
+def consumption_forecast(spark: SparkSession, data_dir: str, history_days: int = 7) -> DataFrame:
+    """Next-day hourly consumption forecast per subscriber."""
+    return AN.consumption_forecast(_typed(spark, data_dir), history_days)
+
+
+def consumption_anomalies(spark: SparkSession, data_dir: str, threshold: float = 6.0) -> DataFrame:
+    """Readings far outside the subscriber's usual consumption for the hour."""
+    return AN.consumption_anomalies(_typed(spark, data_dir), threshold)
+
+
+def correction_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading's learned risk of being corrected later."""
+    return AN.correction_risk(_typed(spark, data_dir), TB.reading_corrections(spark, data_dir))
