@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from voltbill.functions import sql_parsing as Q
 from voltbill.operators.readings import TYPED_READINGS_SQL
 from voltbill.operators.settlement import SETTLE_SPOT_SQL
+from voltbill.operators.tariffs import LOAD_TARIFF_PLANS_SQL
 
 DEFAULT_LEVY = Decimal("284.87")  # renewable support levy (YEKDEM), TL/MWh
 DEFAULT_MARGIN = Decimal("0.019")  # supply margin, a fraction
@@ -260,3 +261,33 @@ SELECT batch, count(*) AS n_bills, CAST(sum(total_mwh) AS DECIMAL(18,4)) AS tota
        CAST(sum(amount) AS DECIMAL(18,2)) AS amount
 FROM ({UNIT_BILLS_SQL}) GROUP BY batch
 """
+
+
+BILLS_UNDER_PLANS_SQL = f"""
+WITH sums AS (
+  SELECT batch, subscriber_id,
+    CAST(coalesce(sum(mwh), 0) AS DECIMAL(20,9)) AS sum_mwh,
+    CAST(coalesce(sum(line_cost), 0) AS DECIMAL(20,2)) AS sum_cost
+  FROM ({SETTLE_SPOT_SQL}) GROUP BY batch, subscriber_id
+), plans AS (
+  SELECT plan_id, yekdem_tahmini AS levy, ilave_katsayi AS margin FROM ({LOAD_TARIFF_PLANS_SQL})
+)
+SELECT p.plan_id, s.batch, s.subscriber_id,
+  CAST(round_even(s.sum_mwh, 4) AS DECIMAL(18,4)) AS total_mwh,
+  CAST({Q.div_round_even("s.sum_cost * 100 * 1000000000", "s.sum_mwh * 1000000000")} / 100
+       AS DECIMAL(18,2)) AS avg_price,
+  p.levy, p.margin,
+  CAST({Q.div_round_even(
+      "(CAST(s.sum_cost * 100 AS HUGEINT) * 1000000000000000 + CAST(s.sum_mwh * 1000000000 AS HUGEINT)"
+      " * CAST(CAST(p.levy AS DECIMAL(38,8)) * 100000000 AS HUGEINT))"
+      " * (100000000 + CAST(CAST(p.margin AS DECIMAL(38,8)) * 100000000 AS HUGEINT))",
+      "CAST(100000000000000 AS HUGEINT) * CAST(s.sum_mwh * 1000000000 AS HUGEINT)")} / 100
+       AS DECIMAL(18,2)) AS unit_price,
+  CAST({Q.div_round_even(
+      "(CAST(s.sum_cost * 100 AS HUGEINT) * 1000000000000000 + CAST(s.sum_mwh * 1000000000 AS HUGEINT)"
+      " * CAST(CAST(p.levy AS DECIMAL(38,8)) * 100000000 AS HUGEINT))"
+      " * (100000000 + CAST(CAST(p.margin AS DECIMAL(38,8)) * 100000000 AS HUGEINT))",
+      "CAST(100000000000000000000000 AS HUGEINT)")} / 100
+       AS DECIMAL(18,2)) AS amount
+FROM sums s CROSS JOIN plans p WHERE s.sum_mwh <> 0
+"""

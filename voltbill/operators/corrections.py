@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltbill.functions import parsing as P
+from voltbill.functions import sql_parsing as Q
 from voltbill.operators import billing as B
-from voltbill.operators.settlement import energy_mwh, line_cost
+from voltbill.operators.settlement import SETTLE_SPOT_SQL, energy_mwh, line_cost
 
 CORRECTED_COLUMNS = [
     "reading_id", "batch", "source", "subscriber_id", "reading_date", "hour", "kwh",
@@ -118,3 +119,69 @@ def remaining_readings(readings: DataFrame, removals: DataFrame) -> DataFrame:
     """Readings that no removal request names."""
     pairs = removals.select("batch", "subscriber_id").distinct()
     return readings.join(pairs, ["batch", "subscriber_id"], "left_anti")
+
+
+# Reference SQL (DuckDB dialect) over the stored tables with the default
+# price set; tests compare the Spark jobs with these.
+CORRECTED_LINES_SQL = f"""
+WITH lines AS ({SETTLE_SPOT_SQL}),
+c AS (
+  SELECT reading_id, correction_id, action, batch AS c_batch, source AS c_source,
+         subscriber_id AS c_subscriber_id,
+         {Q.date_key("date_text")} AS c_date, {Q.hour_key("hour_text")} AS c_hour,
+         {Q.decimal_comma("kwh_text", 18, 6)} AS c_kwh
+  FROM (SELECT *, row_number() OVER (PARTITION BY reading_id
+                                     ORDER BY corrected_at DESC, correction_id DESC) AS rn
+        FROM reading_corrections) WHERE rn = 1
+),
+j AS (
+  SELECT coalesce(l.reading_id, c.reading_id) AS reading_id, l.batch IS NOT NULL AS has_line,
+         c.correction_id IS NOT NULL AS has_corr, l.*, c.* EXCLUDE (reading_id)
+  FROM lines l FULL OUTER JOIN c ON l.reading_id = c.reading_id
+),
+k AS (
+  SELECT *, (has_corr AND action IN ('update', 'insert')) AS edits FROM j
+  WHERE (has_line AND NOT (has_corr AND action = 'delete')) OR (NOT has_line AND action = 'insert')
+)
+SELECT reading_id,
+  CASE WHEN has_line THEN batch ELSE c_batch END AS batch,
+  CASE WHEN has_line THEN source ELSE c_source END AS source,
+  CASE WHEN has_line THEN subscriber_id ELSE c_subscriber_id END AS subscriber_id,
+  CASE WHEN has_line THEN subscriber_name END AS subscriber_name,
+  CASE WHEN has_line THEN row_no END AS row_no,
+  CASE WHEN NOT has_line OR edits THEN c_date ELSE reading_date END AS reading_date,
+  CAST(CASE WHEN NOT has_line OR edits THEN c_hour ELSE hour END AS INTEGER) AS hour,
+  CAST(CASE WHEN NOT has_line OR edits THEN c_kwh ELSE kwh END AS DECIMAL(18,6)) AS kwh,
+  CASE WHEN has_line THEN price END AS price,
+  CAST(CAST(CASE WHEN NOT has_line OR edits THEN c_kwh ELSE kwh END AS DECIMAL(18,6)) * 0.001
+       AS DECIMAL(22,9)) AS mwh,
+  CAST(round_even(CAST(CAST(CASE WHEN NOT has_line OR edits THEN c_kwh ELSE kwh END AS DECIMAL(18,6))
+       * 0.001 AS DECIMAL(22,9)) * CASE WHEN has_line THEN price END, 2) AS DECIMAL(18,2)) AS line_cost,
+  CASE WHEN has_line AND edits THEN correction_id END AS correction_id
+FROM k
+"""
+
+APPLY_CORRECTIONS_SQL = f"""
+SELECT reading_id, batch, source, subscriber_id, reading_date, hour, kwh, price, mwh, line_cost,
+       correction_id
+FROM ({CORRECTED_LINES_SQL})
+"""
+
+CORRECTED_BILL_DELTA_SQL = f"""
+WITH o AS ({B._unit_bills_sql(SETTLE_SPOT_SQL)}),
+n AS ({B._unit_bills_sql(CORRECTED_LINES_SQL)})
+SELECT coalesce(o.batch, n.batch) AS batch, coalesce(o.subscriber_id, n.subscriber_id) AS subscriber_id,
+  o.total_mwh AS old_total_mwh, o.amount AS old_amount, n.total_mwh AS new_total_mwh,
+  n.amount AS new_amount,
+  CAST(coalesce(n.amount, 0) - coalesce(o.amount, 0) AS DECIMAL(18,2)) AS delta_amount
+FROM o FULL OUTER JOIN n ON o.batch = n.batch AND o.subscriber_id IS NOT DISTINCT FROM n.subscriber_id
+WHERE o.amount IS NULL OR n.amount IS NULL OR o.amount <> n.amount OR o.total_mwh <> n.total_mwh
+"""
+
+REMOVE_SUBSCRIBERS_SQL = """
+SELECT r.removal_id, r.batch, r.subscriber_id, coalesce(c.n, 0) AS n_removed
+FROM subscriber_removals r LEFT JOIN (
+  SELECT batch, subscriber_id, count(DISTINCT reading_id) AS n FROM meter_readings
+  GROUP BY batch, subscriber_id
+) c ON r.batch = c.batch AND r.subscriber_id = c.subscriber_id
+"""

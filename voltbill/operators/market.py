@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltbill.functions import sql_parsing as Q
 from voltbill.operators.prices import band_means
+from voltbill.operators.tariffs import LOAD_TARIFF_PLANS_SQL
 
 API_ERROR_PREFIX = "API Error: "
 NO_PRICES_MESSAGE = "No valid price data found"
@@ -151,3 +153,108 @@ def refresh_rates_from_market(plans: DataFrame, payloads: DataFrame,
         F.lit("market" if valid else "kept").alias("rates_source"),
         F.lit(payload_id).cast("bigint").alias("payload_id"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the stored responses; tests compare the
+# Spark jobs with these.
+_LISTS_SQL = """
+WITH p AS (
+  SELECT payload_id, price_date, fetched_at,
+         CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j
+  FROM price_payloads
+), l AS (
+  SELECT *, CASE WHEN json_type(j) = 'OBJECT' AND json_extract(j, '$.items') IS NOT NULL
+                 THEN json_extract(j, '$.items') ELSE j END AS lst
+  FROM p
+)
+SELECT *, (json_type(lst) = 'ARRAY' AND json_type(json_extract(lst, '$[0]')) = 'VARCHAR') AS text_first
+FROM l
+"""
+
+PRICE_PAYLOAD_ITEMS_SQL = f"""
+WITH l AS ({_LISTS_SQL}),
+e AS (
+  SELECT payload_id, price_date, unnest(CAST(lst AS JSON[])) AS e,
+         generate_subscripts(CAST(lst AS JSON[]), 1) AS pos
+  FROM l WHERE json_type(lst) = 'ARRAY' AND NOT text_first
+), k AS (
+  SELECT * FROM e WHERE json_type(e) = 'OBJECT' AND json_extract(e, '$.price') IS NOT NULL
+    AND json_type(json_extract(e, '$.price')) <> 'NULL'
+)
+SELECT payload_id, price_date,
+  CAST(row_number() OVER (PARTITION BY payload_id ORDER BY pos) - 1 AS INTEGER) AS hour,
+  TRY_CAST(json_extract_string(e, '$.price') AS DECIMAL(12,4)) AS price
+FROM k
+"""
+
+PRICE_PAYLOAD_STATUS_SQL = f"""
+WITH l AS ({_LISTS_SQL}),
+n AS (SELECT payload_id, count(*) AS n FROM ({PRICE_PAYLOAD_ITEMS_SQL}) GROUP BY payload_id),
+s AS (
+  SELECT l.payload_id, l.price_date, coalesce(n.n, 0) AS n,
+    (json_type(l.j) = 'ARRAY' AND json_type(json_extract(l.j, '$[0]')) = 'VARCHAR') AS api_error,
+    l.j
+  FROM l LEFT JOIN n USING (payload_id)
+)
+SELECT payload_id, price_date,
+  CASE WHEN api_error THEN 'api_error' WHEN n = 0 THEN 'no_prices'
+       WHEN n <> 24 THEN 'wrong_count' ELSE 'valid' END AS status,
+  CASE WHEN api_error THEN 'API Error: ' || array_to_string(
+         list_transform(range(0, CAST(least(json_array_length(j), 5) AS BIGINT)),
+                        lambda i: json_extract_string(j, '$[' || i || ']')), ', ')
+       WHEN n = 0 THEN 'No valid price data found'
+       WHEN n <> 24 THEN 'Expected 24 hours of data, got ' || n END AS message,
+  CAST(CASE WHEN api_error THEN 0 ELSE n END AS INTEGER) AS n_prices
+FROM s
+"""
+
+
+def _band_avg_sql(hours: str) -> str:
+    return f"CAST({Q.mean_to_cents(f'CASE WHEN {hours} THEN price END', 4)} AS DECIMAL(12,2))"
+
+
+BAND_AVERAGES_SQL = f"""
+SELECT i.payload_id, i.price_date,
+  {_band_avg_sql("hour BETWEEN 6 AND 16")} AS day_avg,
+  {_band_avg_sql("hour BETWEEN 17 AND 21")} AS peak_avg,
+  {_band_avg_sql("hour BETWEEN 0 AND 5 OR hour BETWEEN 22 AND 23")} AS night_avg
+FROM ({PRICE_PAYLOAD_ITEMS_SQL}) i
+JOIN ({PRICE_PAYLOAD_STATUS_SQL}) s ON i.payload_id = s.payload_id AND s.status = 'valid'
+GROUP BY i.payload_id, i.price_date
+"""
+
+STREAM_PAYLOAD_RATES_SQL = f"""
+SELECT price_date, payload_id, day_avg, peak_avg, night_avg FROM (
+  SELECT b.*, row_number() OVER (PARTITION BY b.price_date
+                                 ORDER BY p.fetched_at DESC, b.payload_id DESC) AS rn
+  FROM ({BAND_AVERAGES_SQL}) b JOIN price_payloads p USING (payload_id)
+) WHERE rn = 1
+"""
+
+
+REFRESH_RATES_FROM_MARKET_SQL = f"""
+WITH d AS (SELECT max(price_date) AS day FROM price_payloads),
+deciding AS (
+  SELECT payload_id FROM (
+    SELECT payload_id, row_number() OVER (ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM price_payloads WHERE price_date = (SELECT day FROM d)
+  ) WHERE rn = 1
+),
+st AS (SELECT payload_id, status FROM ({PRICE_PAYLOAD_STATUS_SQL})
+       WHERE payload_id = (SELECT payload_id FROM deciding)),
+b AS (SELECT * FROM ({BAND_AVERAGES_SQL}) WHERE payload_id = (SELECT payload_id FROM deciding)),
+m AS (
+  SELECT (SELECT payload_id FROM deciding) AS payload_id,
+         coalesce((SELECT status FROM st) = 'valid', false) AS valid,
+         CAST((SELECT day_avg FROM b) * 0.001 AS DECIMAL(14,6)) AS day_rate,
+         CAST((SELECT peak_avg FROM b) * 0.001 AS DECIMAL(14,6)) AS peak_rate,
+         CAST((SELECT night_avg FROM b) * 0.001 AS DECIMAL(14,6)) AS night_rate
+)
+SELECT p.plan_id,
+  CASE WHEN m.valid THEN m.day_rate ELSE CAST(p.day AS DECIMAL(14,6)) END AS day_rate,
+  CASE WHEN m.valid THEN m.peak_rate ELSE CAST(p.peak AS DECIMAL(14,6)) END AS peak_rate,
+  CASE WHEN m.valid THEN m.night_rate ELSE CAST(p.night AS DECIMAL(14,6)) END AS night_rate,
+  CASE WHEN m.valid THEN 'market' ELSE 'kept' END AS rates_source,
+  m.payload_id
+FROM ({LOAD_TARIFF_PLANS_SQL}) p CROSS JOIN m
+"""

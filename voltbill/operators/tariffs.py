@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltbill.functions import parsing as P
+from voltbill.functions import sql_parsing as Q
 from voltbill.session import bounded_broadcast
 
 # Default rates in TL/kWh, by time-of-use band.
@@ -165,3 +166,52 @@ def tou_subscriber_costs(readings: DataFrame) -> DataFrame:
 def broadcast_plans(plans: DataFrame) -> DataFrame:
     """Plans marked for broadcast after checking the catalogue's size."""
     return bounded_broadcast(plans, MAX_PLANS)
+
+
+# Reference SQL (DuckDB dialect) over the stored plans and changes; tests
+# compare the Spark jobs with these.
+def _plan_value_sql(section: str, key: str, default) -> str:
+    x = f"json_extract(j, '$.{section}.{key}')"
+    return (f"CASE WHEN ok AND json_type({x}) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') "
+            f"AND TRY_CAST(json_extract_string(j, '$.{section}.{key}') AS DECIMAL(18,8)) IS NOT NULL "
+            f"THEN TRY_CAST(json_extract_string(j, '$.{section}.{key}') AS DECIMAL(18,8)) "
+            f"ELSE CAST({default} AS DECIMAL(18,8)) END AS {key}")
+
+
+LOAD_TARIFF_PLANS_SQL = f"""
+SELECT plan_id,
+  {', '.join(_plan_value_sql('rates', k, v) for k, v in DEFAULT_RATES.items())},
+  {', '.join(_plan_value_sql('params', k, v) for k, v in DEFAULT_PARAMS.items())},
+  ok AS settings_ok
+FROM (
+  SELECT plan_id, j, coalesce(json_type(j) = 'OBJECT', false) AS ok
+  FROM (SELECT plan_id, CASE WHEN json_valid(settings) THEN CAST(settings AS JSON) END AS j
+        FROM tariff_plans)
+)
+"""
+
+UPDATE_TARIFF_PLANS_SQL = f"""
+WITH plans AS ({LOAD_TARIFF_PLANS_SQL}),
+c AS (
+  SELECT plan_id, field, changed_at, change_id,
+    CAST(CASE WHEN field IN ({', '.join(repr(k) for k in PERCENT_KEYS)}) THEN v * 0.01 ELSE v END
+         AS DECIMAL(18,8)) AS value
+  FROM (SELECT *, {Q.decimal_comma("value_text", 28, 10)} AS v FROM plan_changes)
+  WHERE field IN ({', '.join(repr(k) for k in PLAN_KEYS)}) AND v IS NOT NULL
+    AND plan_id IN (SELECT plan_id FROM plans)
+),
+latest AS (
+  SELECT plan_id, field, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY plan_id, field
+                                 ORDER BY changed_at DESC, change_id DESC) AS rn FROM c
+  ) WHERE rn = 1
+),
+wide AS (
+  SELECT plan_id, {', '.join(f"max(CASE WHEN field = '{k}' THEN value END) AS new_{k}" for k in PLAN_KEYS)},
+         count(*) AS n_applied
+  FROM latest GROUP BY plan_id
+)
+SELECT p.plan_id, {', '.join(f"coalesce(w.new_{k}, p.{k}) AS {k}" for k in PLAN_KEYS)},
+       CAST(coalesce(w.n_applied, 0) AS INTEGER) AS n_applied
+FROM plans p LEFT JOIN wide w USING (plan_id)
+"""
