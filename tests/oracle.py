@@ -27,9 +27,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
@@ -46,7 +46,15 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, f"{x:.3f}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-9) or (math.isinf(a) and a == b)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df, columns):
@@ -63,7 +71,7 @@ def diff(df, con, sql, limit: int = 5) -> str | None:
     cols = df.columns
     a = spark_rows(df, cols)
     b = sql_rows(con, sql, cols)
-    if a == b:
+    if len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)):
         return None
     sa, sb = set(a), set(b)
     only_a = [r for r in a if r not in sb][:limit]

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltbill.functions import sql_parsing as Q
@@ -129,20 +129,35 @@ def batch_totals(bills: DataFrame) -> DataFrame:
 
 
 def with_total_rows(bills: DataFrame) -> DataFrame:
-    """Append one total row per batch, summing the rounded unit values."""
-    totals = batch_totals(bills).select(
-        "batch",
+    """Append one total row per batch, summing the rounded unit values.
+
+    The totals come from a window over each batch's unit bills (one row per
+    unit), and each batch's last unit also emits the total row, so the bills
+    are computed once rather than once for the units and again for totals.
+    """
+    w = Window.partitionBy("batch")
+    last = Window.partitionBy("batch").orderBy(F.col("subscriber_id").desc_nulls_last())
+    b = bills.select(
+        *BILL_COLUMNS,
+        F.sum("total_mwh").over(w).cast("decimal(18,4)").alias("_t_mwh"),
+        F.sum("amount").over(w).cast("decimal(18,2)").alias("_t_amount"),
+        (F.row_number().over(last) == 1).alias("_emit_total"),
+    )
+    unit_row = F.struct(*[F.col(c).alias(c) for c in BILL_COLUMNS])
+    total_row = F.struct(
+        F.col("batch").alias("batch"),
         F.lit(TOTAL_ID).alias("subscriber_id"),
         F.lit(TOTAL_NAME).alias("subscriber_name"),
-        "total_mwh",
+        F.col("_t_mwh").alias("total_mwh"),
         F.lit(None).cast("decimal(18,2)").alias("avg_price"),
         F.lit(None).cast("decimal(12,4)").alias("levy"),
         F.lit(None).cast("string").alias("margin_label"),
         F.lit(None).cast("decimal(18,2)").alias("unit_price"),
-        "amount",
+        F.col("_t_amount").alias("amount"),
         F.lit(True).alias("is_total"),
     )
-    return bills.select(*BILL_COLUMNS).unionByName(totals)
+    rows = F.when(F.col("_emit_total"), F.array(unit_row, total_row)).otherwise(F.array(unit_row))
+    return b.select(F.explode(rows).alias("r")).select("r.*")
 
 
 def subscriber_bills(lines: DataFrame, levy=DEFAULT_LEVY, margin=DEFAULT_MARGIN) -> DataFrame:

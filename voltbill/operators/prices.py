@@ -106,6 +106,21 @@ def hourly_prices(library: DataFrame, name: str | None = None) -> DataFrame:
     return bounded_broadcast(p, MAX_PRICE_SET_ROWS)
 
 
+def daily_price_maps(library: DataFrame, name: str | None = None) -> DataFrame:
+    """One set's prices as one row per date: ``hour -> (price, price_ok)``.
+
+    A date has at most 24 entries (one per hour), so the frame is bounded by
+    the set's calendar span; it is size-checked and broadcast, and one join
+    on the date gives both the hour's price and whether the date is priced.
+    """
+    p = select_price_set(library, name).groupBy("reading_date").agg(
+        F.map_from_entries(
+            F.collect_list(F.struct("hour", F.struct("price", "price_ok")))
+        ).alias("hour_prices")
+    )
+    return bounded_broadcast(p, MAX_PRICE_SET_ROWS)
+
+
 def price_dates(library: DataFrame, name: str | None = None) -> DataFrame:
     """Distinct dates of one price set, any hour."""
     d = select_price_set(library, name).select("reading_date").distinct()

@@ -33,14 +33,18 @@ _RAW_COLUMNS = [
 def distinct_readings(raw: DataFrame) -> DataFrame:
     """One row per ``reading_id``; repeated loads of a reading are identical.
 
-    Deduplicating on ``(batch, source, reading_id)`` is the same as on the id
-    alone (copies agree in every column) and lets the dedupe reuse the file
-    clustering instead of shuffling a second time.
+    Copies of a reading agree in every column, so they share a file; keeping
+    the first row per ``(batch, source, reading_id)`` is the same as per id
+    alone, and reuses the file clustering and its sort instead of shuffling
+    a second time.
     """
+    first = Window.partitionBy("batch", "source", "reading_id").orderBy("row_no")
     return (
         raw.select(*_RAW_COLUMNS)
         .repartition("batch", "source")
-        .dropDuplicates(["batch", "source", "reading_id"])
+        .withColumn("_copy", F.row_number().over(first))
+        .where(F.col("_copy") == 1)
+        .drop("_copy")
     )
 
 

@@ -78,8 +78,7 @@ def settlement_frame(raw_readings: DataFrame, raw_prices: DataFrame,
     ``mwh`` and ``line_cost``.
     """
     library = PR.price_library(raw_prices)
-    hourly = PR.hourly_prices(library, price_set)
-    dates = PR.price_dates(library, price_set).withColumn("_on_price_date", F.lit(True))
+    daily = PR.daily_price_maps(library, price_set)
 
     t = typed_readings(raw_readings)
     file_w = Window.partitionBy(*FILE)
@@ -89,20 +88,37 @@ def settlement_frame(raw_readings: DataFrame, raw_prices: DataFrame,
         | (~F.col("file_has_hour") & ~F.coalesce(F.max("time_hour").over(file_w) > 0, F.lit(False))),
     ).withColumn("file_no_kwh", F.count("kwh").over(file_w) == 0)
 
-    t = attach_prices(t, hourly).join(dates, "reading_date", "left")
+    t = t.join(daily, "reading_date", "left")
+    at_hour = F.try_element_at(F.col("hour_prices"), F.col("hour"))
+    t = t.select(
+        *[c for c in t.columns if c != "hour_prices"],
+        at_hour["price"].alias("price"),
+        at_hour["price_ok"].alias("price_ok"),
+        F.col("hour_prices").isNotNull().alias("_on_price_date"),
+    )
     candidate = F.col("subscriber_id").isNotNull() & ~F.col("file_rejected")
     bad_row = F.array_contains("issues", "bad_number") | (
         F.coalesce(~F.col("price_ok"), F.lit(False))
     )
-    flags = (
+    # Flags are reduced per file and unit, then per unit, and joined back on
+    # (batch, source, subscriber_id): the readings keep their file
+    # clustering, so no reading moves and a large unit stays spread out.
+    # The flag side reads the readings a second time but shuffles only its
+    # partial aggregates, which is cheaper than moving every reading to its
+    # unit and keeps a very large unit from landing in one task.
+    per_file = (
         t.where(candidate)
-        .groupBy(*UNIT)
+        .groupBy(*FILE, "subscriber_id")
         .agg(
-            F.bool_or(F.coalesce("_on_price_date", F.lit(False))).alias("unit_shares_date"),
-            F.bool_or(bad_row).alias("unit_bad"),
+            F.bool_or(F.coalesce("_on_price_date", F.lit(False))).alias("_shares"),
+            F.bool_or(bad_row).alias("_bad"),
         )
     )
-    t = t.join(flags, UNIT, "left")
+    per_unit = per_file.groupBy(*UNIT).agg(
+        F.bool_or("_shares").alias("unit_shares_date"), F.bool_or("_bad").alias("unit_bad")
+    )
+    flags = per_file.select(*FILE, "subscriber_id").join(per_unit, UNIT)
+    t = t.join(flags, [*FILE, "subscriber_id"], "left")
     kept = (
         candidate
         & F.coalesce("unit_shares_date", F.lit(False))
