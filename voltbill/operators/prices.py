@@ -56,13 +56,15 @@ def latest_imports(typed: DataFrame) -> DataFrame:
 
 def dedupe_prices(typed: DataFrame) -> DataFrame:
     """Per import, the first row (smallest row_no) of each date and hour."""
-    first = F.min_by(F.struct("price", "row_no", "price_set", "issues"), "row_no")
+    first = F.min_by(F.struct("price", "row_no", "issues"), "row_no")
+    # An import belongs to one price set; grouping by the set as well lets a
+    # filter on the set pass the aggregate and reach the scan.
     return (
         typed.where(F.col("reading_date").isNotNull())
-        .groupBy("import_id", "reading_date", "hour")
+        .groupBy("import_id", "price_set", "reading_date", "hour")
         .agg(first.alias("f"), F.count(F.lit(1)).alias("n_rows"))
         .select(
-            "import_id", F.col("f.price_set").alias("price_set"), "reading_date",
+            "import_id", "price_set", "reading_date",
             "hour", F.col("f.price").alias("price"), F.col("f.row_no").alias("row_no"),
             "n_rows",
             (~F.array_contains("f.issues", "bad_number")).alias("price_ok"),
