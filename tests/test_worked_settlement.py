@@ -96,3 +96,18 @@ def test_daily_file_without_times_is_rejected(spark):
     assert status["D1"] == "missing_columns"
     lines = S.costed_lines(frame).collect()
     assert [(r.reading_id, r.hour) for r in lines] == [(3, 7)]
+
+
+def test_summary_report_rows(frames, spark, tmp_path):
+    from voltbill.plans import settlement_run as SR
+    from voltbill.sources import workbooks as WB
+
+    bills = B.subscriber_bills(S.costed_lines(frames))
+    rows = B.summary_report(bills).orderBy("row_no").collect()
+    assert rows[0].header[2] == "Toplam Tüketim (MWh)"
+    assert rows[0].values == ["1001", "Alfa", "0.7597", "1671.23", "284.87", "%1.90", "1993.27", "1514.21"]
+    assert rows[-1].values == ["TOPLAM", "-", "1.8598", None, None, None, None, "4890.66"]
+    written = SR.write_summary_workbooks(bills, str(tmp_path / "reports")).collect()
+    assert [(r.batch, r.n_rows) for r in written] == [("b1", 4)]
+    scanned = WB.scan_workbooks(spark, str(tmp_path / "reports" / "b1" / "AboneNo")).orderBy("row_no").collect()
+    assert scanned[0].cells[0] == "Abone No" and scanned[-1].cells[0] == "TOPLAM"

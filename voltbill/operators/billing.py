@@ -306,3 +306,41 @@ SELECT p.plan_id, s.batch, s.subscriber_id,
        AS DECIMAL(18,2)) AS amount
 FROM sums s CROSS JOIN plans p WHERE s.sum_mwh <> 0
 """
+
+
+# Headings of the summary report, in column order, as the report shows them:
+# subscriber no, name, total consumption (MWh), weighted average market price
+# (TL/MWh), renewable levy (TL/MWh), supply margin, supply unit price (TL/MWh)
+# and amount due (TL).
+REPORT_HEADINGS = [
+    "Abone No", "Ünvan", "Toplam Tüketim (MWh)", "Ağırlıklı Ort. PTF (TL/MWh)",
+    "YEKDEM (TL/MWh)", "SKT Kar Marjı", "SKT Birim Fiyat (TL/MWh)", "Toplam Tutar (TL)",
+]
+REPORT_FILE_NAME = "SKT_Genel_Ozet_Raporu"
+
+_REPORT_FIELDS = [
+    "subscriber_id", "subscriber_name", "total_mwh", "avg_price", "levy",
+    "margin_label", "unit_price", "amount",
+]
+
+
+def summary_report(bills: DataFrame) -> DataFrame:
+    """Bills as report rows: the eight headings, values as shown, total last.
+
+    Prices and amounts show 2 decimals and energy 4; blank cells are NULL.
+    ``row_no`` orders each batch's rows: units by subscriber id, then the
+    total row.
+    """
+    order = Window.partitionBy("batch").orderBy(F.col("is_total"), F.col("subscriber_id"))
+    levy_text = F.col("levy").cast("decimal(18,2)").cast("string")
+    values = F.array(
+        F.col("subscriber_id"), F.col("subscriber_name"),
+        F.col("total_mwh").cast("string"), F.col("avg_price").cast("string"),
+        F.when(F.col("levy").isNotNull(), levy_text), F.col("margin_label"),
+        F.col("unit_price").cast("string"), F.col("amount").cast("string"),
+    )
+    return bills.select(
+        "batch", F.row_number().over(order).alias("row_no"),
+        F.array(*[F.lit(h) for h in REPORT_HEADINGS]).alias("header"),
+        values.alias("values"),
+    )
