@@ -63,7 +63,10 @@ def hourly_load_profile(typed: DataFrame) -> DataFrame:
             & F.col("hour").between(0, 23)
         )
         .groupBy("subscriber_id", "hour")
-        .agg(F.count(F.lit(1)).alias("n_readings"), F.avg("kwh").cast("double").alias("mean_kwh"))
+        .agg(
+            F.count(F.lit(1)).alias("n_readings"),
+            (F.sum("kwh").cast("double") / F.count(F.lit(1))).alias("mean_kwh"),
+        )
     )
 
 
@@ -337,7 +340,7 @@ GROUP BY batch, subscriber_id, reading_date
 """
 
 HOURLY_LOAD_PROFILE_SQL = f"""
-SELECT subscriber_id, hour, count(*) AS n_readings, avg(CAST(kwh AS DOUBLE)) AS mean_kwh
+SELECT subscriber_id, hour, count(*) AS n_readings, CAST(sum(kwh) AS DOUBLE) / count(*) AS mean_kwh
 FROM {_R} WHERE subscriber_id IS NOT NULL AND kwh IS NOT NULL AND hour BETWEEN 0 AND 23
 GROUP BY subscriber_id, hour
 """
