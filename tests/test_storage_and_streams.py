@@ -130,3 +130,27 @@ def test_workbook_round_trip_and_unreadable_file(spark, tmp_path):
     assert got[("c.xlsx", 0)].read_error and got[("d.xls", 0)].read_error
     assert zipfile.is_zipfile(folder / "a.xlsx")
     assert not [f for f in os.listdir(folder) if ".tmp-" in f]
+
+
+def test_a_file_failing_midway_yields_only_its_error(spark, tmp_path):
+    import io
+
+    folder = tmp_path / "books"
+    folder.mkdir()
+    rows = spark.createDataFrame([("ok.xlsx", 0, ["a"]), ("ok.xlsx", 1, ["b"])],
+                                 "source string, row_no bigint, cells array<string>")
+    WB.write_workbooks_by_source(rows, str(folder)).collect()
+    # Made-up damaged workbook for the test: a valid sheet whose XML is cut off.
+    good = (folder / "ok.xlsx").read_bytes()
+    src = zipfile.ZipFile(io.BytesIO(good))
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        for name in src.namelist():
+            data = src.read(name)
+            if name.endswith("sheet1.xml"):
+                data = data[: data.index(b"</row>") + 6] + b"<row r="
+            z.writestr(name, data)
+    (folder / "cut.xlsx").write_bytes(out.getvalue())
+    got = [(r.source, r.row_no, r.read_error is None) for r in WB.scan_workbooks(spark, str(folder)).collect()]
+    assert sorted(g for g in got if g[0] == "cut.xlsx") == [("cut.xlsx", 0, False)]
+    assert sorted(g for g in got if g[0] == "ok.xlsx") == [("ok.xlsx", 0, True), ("ok.xlsx", 1, True)]
