@@ -154,3 +154,22 @@ def test_a_file_failing_midway_yields_only_its_error(spark, tmp_path):
     got = [(r.source, r.row_no, r.read_error is None) for r in WB.scan_workbooks(spark, str(folder)).collect()]
     assert sorted(g for g in got if g[0] == "cut.xlsx") == [("cut.xlsx", 0, False)]
     assert sorted(g for g in got if g[0] == "ok.xlsx") == [("ok.xlsx", 0, True), ("ok.xlsx", 1, True)]
+
+
+def test_export_gives_colliding_ids_their_own_files(spark, tmp_path):
+    from voltbill.operators import sheets as SH
+
+    # Made-up multi-subscriber sheet for the test, with a banner row and a noise column.
+    sheet = spark.createDataFrame([
+        ("book.xlsx", 0, ["Rapor", None, None, None, None], None),
+        ("book.xlsx", 1, ["Abone No", "Tarih", "Saat", "Aktif Çekiş", "Aktif Veriş"], None),
+        ("book.xlsx", 2, ["A/7", "02.01.2024", "0", "1,5", "9"], None),
+        ("book.xlsx", 3, ["A_7", "02.01.2024", "0", "2,5", "9"], None),
+        ("book.xlsx", 4, ["A/7", "02.01.2024", "1", "3,5", None], None),
+    ], "source string, row_no bigint, cells array<string>, read_error string")
+    written = WB.write_subscriber_workbooks(SH.export_rows(sheet), str(tmp_path / "out")).collect()
+    paths = {r.subscriber_id: r.path for r in written}
+    assert len(set(paths.values())) == 2 and {r.n_rows for r in written} == {1, 2}
+    scanned = WB.scan_workbooks(spark, os.path.dirname(paths["A/7"])).collect()
+    headers = {r.source: r.cells for r in scanned if r.row_no == 0}
+    assert all(h == ["Abone No", "Tarih", "Saat", "Aktif Çekiş"] for h in headers.values())

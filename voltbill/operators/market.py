@@ -251,10 +251,13 @@ m AS (
          CAST((SELECT night_avg FROM b) * 0.001 AS DECIMAL(14,6)) AS night_rate
 )
 SELECT p.plan_id,
-  CASE WHEN m.valid THEN m.day_rate ELSE CAST(p.day AS DECIMAL(14,6)) END AS day_rate,
-  CASE WHEN m.valid THEN m.peak_rate ELSE CAST(p.peak AS DECIMAL(14,6)) END AS peak_rate,
-  CASE WHEN m.valid THEN m.night_rate ELSE CAST(p.night AS DECIMAL(14,6)) END AS night_rate,
-  CASE WHEN m.valid THEN 'market' ELSE 'kept' END AS rates_source,
-  m.payload_id
-FROM ({LOAD_TARIFF_PLANS_SQL}) p CROSS JOIN m
+  CASE WHEN (SELECT valid FROM m) THEN (SELECT day_rate FROM m)
+       ELSE CAST(p.day AS DECIMAL(14,6)) END AS day_rate,
+  CASE WHEN (SELECT valid FROM m) THEN (SELECT peak_rate FROM m)
+       ELSE CAST(p.peak AS DECIMAL(14,6)) END AS peak_rate,
+  CASE WHEN (SELECT valid FROM m) THEN (SELECT night_rate FROM m)
+       ELSE CAST(p.night AS DECIMAL(14,6)) END AS night_rate,
+  CASE WHEN (SELECT valid FROM m) THEN 'market' ELSE 'kept' END AS rates_source,
+  (SELECT payload_id FROM m) AS payload_id
+FROM ({LOAD_TARIFF_PLANS_SQL}) p
 """
