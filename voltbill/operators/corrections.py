@@ -14,6 +14,7 @@ from voltbill.functions import parsing as P
 from voltbill.functions import sql_parsing as Q
 from voltbill.operators import billing as B
 from voltbill.operators.settlement import SETTLE_SPOT_SQL, energy_mwh, line_cost
+from voltbill.session import bounded_broadcast
 
 CORRECTED_COLUMNS = [
     "reading_id", "batch", "source", "subscriber_id", "reading_date", "hour", "kwh",
@@ -39,17 +40,12 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
     )
 
 
-def apply_corrections(lines: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Costed lines after deletions, updates and insertions.
+# Corrections per run up to this many are broadcast to the lines, so the
+# lines are never shuffled; above it the two sides meet in a shuffle join.
+MAX_BROADCAST_CORRECTIONS = 2_000_000
 
-    The price on a line is never looked up again, even when its date or hour
-    changes; energy and cost are recomputed from the row's own price.
-    Inserted lines carry no price.  Besides the output columns this keeps
-    ``subscriber_name`` and ``row_no`` (NULL on inserted lines) so the
-    result can be billed again.
-    """
-    c = latest_corrections(corrections)
-    j = lines.join(c, "reading_id", "full_outer")
+
+def _corrected_columns(j: DataFrame) -> DataFrame:
     has_line = F.col("batch").isNotNull()
     has_corr = F.col("correction_id").isNotNull()
     action = F.col("action")
@@ -78,6 +74,41 @@ def apply_corrections(lines: DataFrame, corrections: DataFrame) -> DataFrame:
     return out.withColumn("mwh", energy_mwh()).withColumn("line_cost", line_cost())
 
 
+def apply_corrections(lines: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Costed lines after deletions, updates and insertions.
+
+    The price on a line is never looked up again, even when its date or hour
+    changes; energy and cost are recomputed from the row's own price.
+    Inserted lines carry no price.  Besides the output columns this keeps
+    ``subscriber_name`` and ``row_no`` (NULL on inserted lines) so the
+    result can be billed again.
+
+    When the latest corrections are within a checked bound they are
+    broadcast: lines take their edits through a broadcast left join, and
+    insertions are the corrections whose reading has no line (found with a
+    broadcast semi-join over the line ids).  Otherwise one shuffled full
+    outer join on the reading id does both.
+    """
+    c = latest_corrections(corrections)
+    small = bounded_broadcast(c, MAX_BROADCAST_CORRECTIONS)
+    if small is c:
+        return _corrected_columns(lines.join(c, "reading_id", "full_outer"))
+    edited = _corrected_columns(lines.join(small, "reading_id", "left"))
+    with_line = lines.select("reading_id").join(
+        F.broadcast(c.select("reading_id")), "reading_id", "left_semi"
+    )
+    inserts = c.where(F.col("action") == "insert").join(with_line, "reading_id", "left_anti")
+    missing_line = [
+        F.lit(None).cast(t).alias(n) for n, t in (
+            ("batch", "string"), ("source", "string"), ("subscriber_id", "string"),
+            ("subscriber_name", "string"), ("row_no", "bigint"), ("reading_date", "date"),
+            ("hour", "int"), ("kwh", "decimal(18,6)"), ("price", "decimal(12,4)"),
+        )
+    ]
+    inserted = _corrected_columns(inserts.select("*", *missing_line))
+    return edited.unionByName(inserted)
+
+
 def corrected_bill_delta(lines: DataFrame, corrected: DataFrame) -> DataFrame:
     """Units whose bill changes with the corrections: amounts before and after."""
     unit = ["batch", "subscriber_id"]
