@@ -133,9 +133,15 @@ def corrected_bill_delta(lines: DataFrame, corrected: DataFrame) -> DataFrame:
     return j.where(changed).withColumn("delta_amount", delta)
 
 
+def _removal_pairs(removals: DataFrame) -> DataFrame:
+    """Distinct (batch, subscriber) pairs to remove, broadcast when within bound."""
+    pairs = removals.select("batch", "subscriber_id").distinct()
+    return bounded_broadcast(pairs, MAX_BROADCAST_CORRECTIONS)
+
+
 def removal_counts(readings: DataFrame, removals: DataFrame) -> DataFrame:
     """Per removal request: how many distinct readings its pair removes."""
-    pairs = removals.select("batch", "subscriber_id").distinct()
+    pairs = _removal_pairs(removals)
     hit = readings.join(pairs, ["batch", "subscriber_id"], "left_semi")
     counts = hit.groupBy("batch", "subscriber_id").agg(
         F.count_distinct("reading_id").alias("n_removed")
@@ -148,8 +154,7 @@ def removal_counts(readings: DataFrame, removals: DataFrame) -> DataFrame:
 
 def remaining_readings(readings: DataFrame, removals: DataFrame) -> DataFrame:
     """Readings that no removal request names."""
-    pairs = removals.select("batch", "subscriber_id").distinct()
-    return readings.join(pairs, ["batch", "subscriber_id"], "left_anti")
+    return readings.join(_removal_pairs(removals), ["batch", "subscriber_id"], "left_anti")
 
 
 # Reference SQL (DuckDB dialect) over the stored tables with the default
