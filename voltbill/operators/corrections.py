@@ -40,9 +40,9 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
     )
 
 
-# Corrections per run up to this many are broadcast to the lines, so the
-# lines are never shuffled; above it the two sides meet in a shuffle join.
-MAX_BROADCAST_CORRECTIONS = 2_000_000
+# Removal pairs up to this many are broadcast to the readings; above it the
+# two sides meet in a shuffle join.
+MAX_BROADCAST_REMOVALS = 2_000_000
 
 
 def _corrected_columns(j: DataFrame) -> DataFrame:
@@ -83,30 +83,13 @@ def apply_corrections(lines: DataFrame, corrections: DataFrame) -> DataFrame:
     ``subscriber_name`` and ``row_no`` (NULL on inserted lines) so the
     result can be billed again.
 
-    When the latest corrections are within a checked bound they are
-    broadcast: lines take their edits through a broadcast left join, and
-    insertions are the corrections whose reading has no line (found with a
-    broadcast semi-join over the line ids).  Otherwise one shuffled full
-    outer join on the reading id does both.
+    Lines and the latest corrections meet in one full outer join on the
+    reading id: ids are unique on both sides, so the shuffle has no skew,
+    and the costed lines are computed once.  (Broadcasting the corrections
+    would still need a second pass over the lines to find insertions.)
     """
     c = latest_corrections(corrections)
-    small = bounded_broadcast(c, MAX_BROADCAST_CORRECTIONS)
-    if small is c:
-        return _corrected_columns(lines.join(c, "reading_id", "full_outer"))
-    edited = _corrected_columns(lines.join(small, "reading_id", "left"))
-    with_line = lines.select("reading_id").join(
-        F.broadcast(c.select("reading_id")), "reading_id", "left_semi"
-    )
-    inserts = c.where(F.col("action") == "insert").join(with_line, "reading_id", "left_anti")
-    missing_line = [
-        F.lit(None).cast(t).alias(n) for n, t in (
-            ("batch", "string"), ("source", "string"), ("subscriber_id", "string"),
-            ("subscriber_name", "string"), ("row_no", "bigint"), ("reading_date", "date"),
-            ("hour", "int"), ("kwh", "decimal(18,6)"), ("price", "decimal(12,4)"),
-        )
-    ]
-    inserted = _corrected_columns(inserts.select("*", *missing_line))
-    return edited.unionByName(inserted)
+    return _corrected_columns(lines.join(c, "reading_id", "full_outer"))
 
 
 def corrected_bill_delta(lines: DataFrame, corrected: DataFrame) -> DataFrame:
@@ -136,7 +119,7 @@ def corrected_bill_delta(lines: DataFrame, corrected: DataFrame) -> DataFrame:
 def _removal_pairs(removals: DataFrame) -> DataFrame:
     """Distinct (batch, subscriber) pairs to remove, broadcast when within bound."""
     pairs = removals.select("batch", "subscriber_id").distinct()
-    return bounded_broadcast(pairs, MAX_BROADCAST_CORRECTIONS)
+    return bounded_broadcast(pairs, MAX_BROADCAST_REMOVALS)
 
 
 def removal_counts(readings: DataFrame, removals: DataFrame) -> DataFrame:
