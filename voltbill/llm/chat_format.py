@@ -11,7 +11,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import AddedToken, Tokenizer
 from tokenizers.processors import ByteLevel
 
@@ -100,6 +100,7 @@ def format_conversations(turns: DataFrame, definition: str) -> DataFrame:
     shared = turns.sparkSession.sparkContext.broadcast(definition)
     order = ["conv_id", "turn", "role", "text"]
     kind = turns.schema["conv_id"].dataType
+    id_type = to_arrow_type(kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(shared.value)
@@ -111,10 +112,10 @@ def format_conversations(turns: DataFrame, definition: str) -> DataFrame:
             rows.append((conv_id, part, formatted, encoded.ids, offsets[:, 1], loss_mask(offsets, spans)))
             size += len(formatted)
             if size > PART_CHARS:
-                yield _formatted_batch(rows)
+                yield _formatted_batch(rows, id_type)
                 rows, size = [], 0
         if rows:
-            yield _formatted_batch(rows)
+            yield _formatted_batch(rows, id_type)
 
     return (
         turns.select(*order).repartition("conv_id").sortWithinPartitions(*order)
@@ -148,11 +149,11 @@ def _parts(turns: Iterable[tuple]) -> Iterator[tuple[object, int, str, np.ndarra
         yield conv_id, part, "".join(texts), np.array(spans, np.int64).reshape(-1, 2)
 
 
-def _formatted_batch(rows: list[tuple]) -> pa.RecordBatch:
+def _formatted_batch(rows: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
     conv_ids, parts, texts, ids, ends, loss = zip(*rows)
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(conv_ids), pa.array(parts, pa.int32()), pa.array(texts, pa.string()),
+            pa.array(conv_ids, id_type), pa.array(parts, pa.int32()), pa.array(texts, pa.string()),
             pa.array(ids, pa.list_(pa.int32())), pa.array(ends, pa.list_(pa.int32())), pa.array(loss, pa.list_(pa.bool_())),
         ],
         names=["conv_id", "part", "formatted", "token_ids", "token_ends", "loss"],
@@ -181,7 +182,8 @@ def read_conversations(formatted: DataFrame) -> DataFrame:
     newline, text, newline for each turn), ``loss_chars, loss_sha256`` (of all
     text under the loss mask) and ``formatted_chars``.
     """
-    kind = formatted.schema["conv_id"].dataType.simpleString()
+    kind = formatted.schema["conv_id"].dataType
+    types = [to_arrow_type(kind), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,11 +201,11 @@ def read_conversations(formatted: DataFrame) -> DataFrame:
                     loss_chars += len(stretch)
             rows.append((conv_id, n_turns, turns.hexdigest(), loss_chars, learned.hexdigest(), chars))
             if len(rows) == 10_000:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), types)), names=names)
                 rows = []
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), types)), names=names)
 
     return formatted.mapInArrow(
-        run, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+        run, f"conv_id {kind.simpleString()}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from voltbill.llm.frames import filter_texts, utf8
 
@@ -191,6 +192,8 @@ def contaminated(
     inputs = docs.select(F.col("doc_id"), F.col("text"))
     kinds = inputs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
 
+    item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
+
     def search(block: list[tuple[object, bytes]]) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
@@ -199,9 +202,11 @@ def contaminated(
             for batch in batches:
                 rows = [(k, *m) for k, text in enumerate(utf8(batch.column(1))) for m in passages.matches(text)]
                 at, items, shares, tiles = zip(*rows) if rows else ((), (), (), ())
-                columns = [batch.column(0).take(pa.array(at, pa.int64())), pa.array(items), pa.array(shares, pa.float64()), pa.array(tiles, pa.int32())]
-                if rows:
-                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "item_id", "coverage", "tiles"])
+                columns = [
+                    batch.column(0).take(pa.array(at, pa.int64())), pa.array(items, item_type),
+                    pa.array(shares, pa.float64()), pa.array(tiles, pa.int32()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "item_id", "coverage", "tiles"])
 
         return inputs.mapInArrow(run, f"doc_id {kinds[0]}, item_id {kinds[1]}, coverage double, tiles int")
 

@@ -23,7 +23,7 @@ WINDOW_WORDS = 3
 MEASURES = ("chars_per_token", "fallback_share", "entropy")
 BAND_RANGES = 3.0
 # No band is narrower than this to each side, so that uniform corpora keep their texts.
-LEAST_MARGIN = {"chars_per_token": 0.4, "fallback_share": 0.05, "entropy": 0.08}
+LEAST_MARGIN = {"chars_per_token": 0.1, "fallback_share": 0.05, "entropy": 0.08}
 
 
 def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
