@@ -1,3 +1,5 @@
+import random
+
 from voltbill.llm import byte_bpe, token_fertility
 
 
@@ -20,11 +22,12 @@ def test_counts_equal_plain_ones():
 
 def test_texts_outside_their_language_band_go(docs):
     words = "the house stands near river and people walk along with their dogs every morning before work starts again".split()
-    usual = [(k, " ".join(words[(k * j + j * j) % 18] + ("s" if j % 7 == k % 7 else "") for j in range(70))) for k in range(40)]
+    r = random.Random(7)
+    usual = [(k, " ".join(r.choices(words, k=90))) for k in range(40)]
     odd = [(100, " ".join(f"x{j}%%%q#{j * j}zz" for j in range(70))), (101, None), (102, "short"), (103, "same words here " * 40)]
     ranks = byte_bpe.read_ranks()
     found = {r.doc_id: r for r in token_fertility.quality(docs(*usual, *odd), ranks).collect()}
-    assert [k for k, r in found.items() if r.base_failed and k >= 100] and {k for k in (101, 102, 103) if found[k].base_failed} == {101, 102, 103}
+    assert {k for k, row in found.items() if row.base_failed} == {101, 102, 103}
     assert not found[100].base_failed and not found[100].kept
-    assert all(r.kept != r.base_failed for k, r in found.items() if k < 100)
+    assert all(found[k].kept for k, _ in usual)
     assert token_fertility.quality(docs(), ranks).count() == 0
