@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltbill.session import stage
+
 # Suffixes of two labels under which domains are registered.
 TWO_LABEL_SUFFIXES = (
     "co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "ne.jp", "or.jp",
@@ -70,11 +72,12 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     (or no domain) is known: ``host`` (and ``domain``) is null there.
     """
     host = url_host(F.col("url"))
-    hosts = (
+    counts = stage(
         outcomes.where("good is not null").select(host.alias("host"), F.col("good").cast("double").alias("good"))
-        .groupBy("host").agg(F.count("*").cast("double").alias("n"), F.sum("good").alias("k"))
-        .withColumn("domain", registered_domain(F.col("host"))).withColumn("suffix", public_suffix(F.col("host")))
+        .groupBy("host").agg(F.count("*").cast("double").alias("n"), F.sum("good").alias("k")),
+        "host-outcomes",
     )
+    hosts = counts.withColumn("domain", registered_domain(F.col("host"))).withColumn("suffix", public_suffix(F.col("host")))
     total = hosts.agg(((F.sum("k") + 1) / (F.sum("n") + 2)).alias("above"))
     suffixes = _shrunk(_summed(hosts, "suffix").join(F.broadcast(total)))
     domains = _shrunk(_summed(hosts, "suffix", "domain").join(_prior(suffixes, "suffix"), "suffix"))
@@ -135,7 +138,7 @@ def filter_urls(
     judged = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
     judged = judged.select("*", rule.alias("rule"), verdict.alias("rule_verdict"))
-    known = host_reputation(outcomes)
+    known = stage(host_reputation(outcomes), "reputations")
     hosts = judged.where("rule is null").select("host").distinct().select(
         "host", registered_domain(F.col("host")).alias("domain"), public_suffix(F.col("host")).alias("suffix")
     )
