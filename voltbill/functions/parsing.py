@@ -82,14 +82,14 @@ def date_key_trimmed(t: Column) -> Column:
     """``date_key`` of text that is already trimmed."""
     canon = _canonical_date(t)
     ymd = F.substring_index(F.substring(canon, 2, 64), "|", 1)
-    return F.when(canon.startswith("#"), ymd.try_cast("date"))
+    return F.when(canon.startswith("#") & ~t.startswith("#"), ymd.try_cast("date"))
 
 
 def date_time_hour_trimmed(t: Column) -> Column:
     """``date_time_hour`` of text that is already trimmed."""
     canon = _canonical_date(t)
     h = F.substring_index(canon, "|", -1)
-    return F.when(canon.startswith("#") & (h != ""), h.try_cast("int"))
+    return F.when(canon.startswith("#") & ~t.startswith("#") & (h != ""), h.try_cast("int"))
 
 
 def date_key(c: Column | str) -> Column:

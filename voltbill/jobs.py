@@ -8,6 +8,8 @@ keyword arguments with the documented defaults.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,12 @@ from voltbill.operators import reports as RP
 from voltbill.operators import settlement as S
 from voltbill.operators import sheets as SH
 from voltbill.operators import tariffs as T
+from voltbill.plans import maintenance as MT
 from voltbill.plans import settlement_run as SR
 from voltbill.plans import splitting as SP
 from voltbill.session import fresh_path, stage
 from voltbill.sources import workbooks as WB
+from voltbill.sources.batch_store import BatchStore
 from voltbill.sources import tables as TB
 from voltbill.streaming import incremental as ST
 
@@ -56,9 +60,15 @@ def hour_from_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.hour_from_timestamp(TB.meter_readings(spark, data_dir))
 
 
-def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings that cannot be billed cleanly, with reasons."""
-    return R.reading_quarantine(TB.meter_readings(spark, data_dir))
+def reading_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store clean and quarantined readings apart; those in quarantine, with reasons.
+
+    The tables lie in ``root``, by default a new folder under the session's
+    work root.
+    """
+    root = root or fresh_path(spark, "reading-quarantine")
+    _, bad = MT.write_quarantine(TB.meter_readings(spark, data_dir), root)
+    return bad.select("reading_id", "batch", "source", "row_no", "reasons")
 
 
 # ------------------------------------------------------------------ prices
@@ -68,9 +78,14 @@ def normalize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.normalize_prices(TB.price_rows(spark, data_dir))
 
 
-def price_library_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price library after all imports."""
-    return PR.price_library(TB.price_rows(spark, data_dir))
+def price_library_import(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Import all price workbooks into the stored library; the library afterwards.
+
+    The library lies in ``root``, by default a new folder under the session's
+    work root; importing a set again replaces that set only.
+    """
+    root = root or fresh_path(spark, "price-library")
+    return MT.import_price_library(TB.price_rows(spark, data_dir), root).select(*PR.LIBRARY_COLUMNS)
 
 
 def dedupe_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,7 +459,8 @@ def import_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- pipelines
 
 def settle_and_bill(spark: SparkSession, data_dir: str, price_set: str | None = None,
-                    out_root: str | None = None) -> DataFrame:
+                    out_root: str | None = None, levy: Decimal = B.DEFAULT_LEVY,
+                    margin: Decimal = B.DEFAULT_MARGIN) -> DataFrame:
     """Settle all readings, bill every unit, write lines, summary and audit.
 
     Outputs go to ``out_root``, by default a new folder under the session's
@@ -452,16 +468,19 @@ def settle_and_bill(spark: SparkSession, data_dir: str, price_set: str | None =
     """
     out_root = out_root or fresh_path(spark, "settle-and-bill")
     return SR.settle_and_bill(
-        TB.meter_readings(spark, data_dir), TB.price_rows(spark, data_dir), out_root, price_set
+        TB.meter_readings(spark, data_dir), TB.price_rows(spark, data_dir), out_root, price_set,
+        levy, margin,
     )
 
 
 def resume_settlement(spark: SparkSession, data_dir: str, price_set: str | None = None,
-                      out_root: str | None = None) -> DataFrame:
+                      out_root: str | None = None, levy: Decimal = B.DEFAULT_LEVY,
+                      margin: Decimal = B.DEFAULT_MARGIN) -> DataFrame:
     """Settle and bill batch group by batch group; a rerun skips finished batches."""
     out_root = out_root or fresh_path(spark, "resume-settlement")
     return SR.resume_settlement(
-        TB.meter_readings(spark, data_dir), TB.price_rows(spark, data_dir), out_root, price_set
+        TB.meter_readings(spark, data_dir), TB.price_rows(spark, data_dir), out_root, price_set,
+        levy, margin,
     )
 
 
@@ -538,12 +557,19 @@ def stream_daily_consumption(spark: SparkSession, data_dir: str, lateness_days:
 
 def stream_reading_quarantine(spark: SparkSession, data_dir: str,
                               root: str | None = None) -> DataFrame:
-    """Readings validated as they arrive; bad rows with their reasons."""
+    """Readings validated as they arrive; bad rows with their reasons.
+
+    Clean and quarantined rows are stored in tables of their own under
+    ``root``: ``clean`` and ``quarantine``.
+    """
     root = _stream_root(spark, "stream-quarantine", root)
-    job = _run_file_stream(spark, data_dir, root, ST.quarantine_results)
-    return job.current().where(F.size("reasons") > 0).select(
-        "reading_id", "batch", "source", "row_no", "reasons"
-    )
+    checked = _run_file_stream(spark, data_dir, root, ST.quarantine_results).current()
+    scope = checked.select("batch").distinct()
+    is_bad = F.size("reasons") > 0
+    BatchStore(spark, f"{root}/clean").write(checked.where(~is_bad), scope)
+    quarantine = BatchStore(spark, f"{root}/quarantine")
+    quarantine.write(checked.where(is_bad), scope)
+    return quarantine.read().select("reading_id", "batch", "source", "row_no", "reasons")
 
 
 def stream_payload_rates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

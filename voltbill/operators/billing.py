@@ -131,33 +131,27 @@ def batch_totals(bills: DataFrame) -> DataFrame:
 def with_total_rows(bills: DataFrame) -> DataFrame:
     """Append one total row per batch, summing the rounded unit values.
 
-    The totals come from a window over each batch's unit bills (one row per
-    unit), and each batch's last unit also emits the total row, so the bills
-    are computed once rather than once for the units and again for totals.
+    Each unit's bill gives two rows: itself, and its share of its batch's
+    total row.  One grouped sum then adds the shares up before they are
+    shuffled, so a large batch is never gathered in one task, and the bills
+    are computed once.
     """
-    w = Window.partitionBy("batch")
-    last = Window.partitionBy("batch").orderBy(F.col("subscriber_id").desc_nulls_last())
-    b = bills.select(
-        *BILL_COLUMNS,
-        F.sum("total_mwh").over(w).cast("decimal(18,4)").alias("_t_mwh"),
-        F.sum("amount").over(w).cast("decimal(18,2)").alias("_t_amount"),
-        (F.row_number().over(last) == 1).alias("_emit_total"),
-    )
+    constant = {
+        "subscriber_id": F.lit(TOTAL_ID), "subscriber_name": F.lit(TOTAL_NAME), "is_total": F.lit(True),
+        **{c: F.lit(None) for c in ("avg_price", "levy", "margin_label", "unit_price")},
+    }
+    types = {f.name: f.dataType for f in bills.select(*BILL_COLUMNS).schema}
     unit_row = F.struct(*[F.col(c).alias(c) for c in BILL_COLUMNS])
     total_row = F.struct(
-        F.col("batch").alias("batch"),
-        F.lit(TOTAL_ID).alias("subscriber_id"),
-        F.lit(TOTAL_NAME).alias("subscriber_name"),
-        F.col("_t_mwh").alias("total_mwh"),
-        F.lit(None).cast("decimal(18,2)").alias("avg_price"),
-        F.lit(None).cast("decimal(12,4)").alias("levy"),
-        F.lit(None).cast("string").alias("margin_label"),
-        F.lit(None).cast("decimal(18,2)").alias("unit_price"),
-        F.col("_t_amount").alias("amount"),
-        F.lit(True).alias("is_total"),
+        *[constant.get(c, F.col(c)).cast(types[c]).alias(c) for c in BILL_COLUMNS]
     )
-    rows = F.when(F.col("_emit_total"), F.array(unit_row, total_row)).otherwise(F.array(unit_row))
-    return b.select(F.explode(rows).alias("r")).select("r.*")
+    rows = bills.select(F.explode(F.array(unit_row, total_row)).alias("r")).select("r.*")
+    keys = [*UNIT, "is_total"]
+    sums = {"total_mwh": "decimal(18,4)", "amount": "decimal(18,2)"}
+    return rows.groupBy(*keys).agg(
+        *[F.sum(c).cast(t).alias(c) for c, t in sums.items()],
+        *[F.max(c).alias(c) for c in BILL_COLUMNS if c not in keys and c not in sums],
+    ).select(*BILL_COLUMNS)
 
 
 def subscriber_bills(lines: DataFrame, levy=DEFAULT_LEVY, margin=DEFAULT_MARGIN) -> DataFrame:
@@ -170,39 +164,18 @@ def grand_total(lines: DataFrame, levy=DEFAULT_LEVY, margin=DEFAULT_MARGIN) -> D
     return batch_totals(unit_bills(lines, levy, margin))
 
 
-# Tariff plans are a hand-maintained catalogue; comparing bills under more
-# plans than this at once is refused rather than planned as a huge product.
-MAX_PLANS_COMPARED = 10_000
-
-
 def bills_under_plans(lines: DataFrame, plans: DataFrame) -> DataFrame:
     """Every unit billed under every plan's levy and margin, to compare plans.
 
-    The unit sums are computed once.  The plans' levy and margin (a small,
-    size-checked catalogue) are attached to each unit's single sum row as a
-    literal list and exploded, so the data is read once and no join is
-    needed; output is one row per unit and plan.
+    The result has one row per unit and plan, so each unit's single sum row
+    meets every plan; the readings themselves are reduced before that.
     """
     terms = plans.select(
         "plan_id",
         F.col("yekdem_tahmini").cast("decimal(18,8)").alias("levy"),
         F.col("ilave_katsayi").cast("decimal(18,8)").alias("margin"),
     )
-    rows = terms.limit(MAX_PLANS_COMPARED + 1).collect()
-    if len(rows) > MAX_PLANS_COMPARED:
-        raise ValueError(f"more than {MAX_PLANS_COMPARED} plans to compare")
-    catalogue = F.array(*[
-        F.struct(
-            F.lit(r["plan_id"]).alias("plan_id"),
-            F.lit(r["levy"]).cast("decimal(18,8)").alias("levy"),
-            F.lit(r["margin"]).cast("decimal(18,8)").alias("margin"),
-        )
-        for r in rows
-    ]) if rows else F.array().cast("array<struct<plan_id:string,levy:decimal(18,8),margin:decimal(18,8)>>")
-    sums = _unit_sums(lines).where(F.col("sum_mwh") != 0)
-    per_plan = sums.select("*", F.explode(catalogue).alias("p")).select(
-        "*", "p.plan_id", "p.levy", "p.margin"
-    ).drop("p")
+    per_plan = _unit_sums(lines).where(F.col("sum_mwh") != 0).crossJoin(terms)
     b = price_bill(per_plan, F.col("levy"), F.col("margin"))
     return b.select(
         "plan_id", "batch", "subscriber_id", "total_mwh", "avg_price",

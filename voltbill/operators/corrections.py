@@ -69,7 +69,7 @@ def _corrected_columns(j: DataFrame) -> DataFrame:
         pick("hour", "c_hour").cast("int").alias("hour"),
         pick("kwh", "c_kwh").cast("decimal(18,6)").alias("kwh"),
         F.when(has_line, F.col("price")).cast("decimal(12,4)").alias("price"),
-        F.when(has_line & has_corr & edits, F.col("correction_id")).alias("correction_id"),
+        F.when(edits, F.col("correction_id")).alias("correction_id"),
     )
     return out.withColumn("mwh", energy_mwh()).withColumn("line_cost", line_cost())
 
@@ -176,7 +176,7 @@ SELECT reading_id,
        AS DECIMAL(22,9)) AS mwh,
   CAST(round_even(CAST(CAST(CASE WHEN NOT has_line OR edits THEN c_kwh ELSE kwh END AS DECIMAL(18,6))
        * 0.001 AS DECIMAL(22,9)) * CASE WHEN has_line THEN price END, 2) AS DECIMAL(18,2)) AS line_cost,
-  CASE WHEN has_line AND edits THEN correction_id END AS correction_id
+  CASE WHEN edits THEN correction_id END AS correction_id
 FROM k
 """
 

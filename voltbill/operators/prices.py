@@ -79,7 +79,7 @@ def price_library(raw: DataFrame) -> DataFrame:
     that differ in case or spacing are different sets.
     """
     typed = normalize_prices(raw)
-    current = F.broadcast(latest_imports(typed).select("price_set", "import_id"))
+    current = latest_imports(typed).select("price_set", "import_id")
     kept = typed.join(current, ["price_set", "import_id"], "left_semi")
     return dedupe_prices(kept).select(*LIBRARY_COLUMNS)
 
@@ -285,12 +285,6 @@ def approx_price_quantiles(library: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-def first_by_row(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Keep the first row of each key group in the given order."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
 # Reference SQL (DuckDB dialect) over the stored tables; tests compare the
 # Spark jobs with these.  PRICE_LIBRARY_SQL is the shared building block and
 # DEFAULT_SET_SQL names the first set in code-point order.

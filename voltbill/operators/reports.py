@@ -256,25 +256,27 @@ def consumption_series(typed: DataFrame) -> DataFrame:
     """Each unit's readings numbered in date, hour, source, row order.
 
     Numbering a whole unit in one window would put a very large subscriber
-    in one task.  Instead each unit-day is numbered on its own and shifted
-    by the number of the unit's readings on earlier days (readings without
-    a date come last), computed from a per-day count table.
+    in one task.  Instead each hour of a unit is numbered on its own and
+    shifted by the number of the unit's readings in earlier hours (readings
+    without a date come last), computed from a table of hourly counts, whose
+    size per unit is bounded by the calendar.
     """
     rows = typed.where(F.col("subscriber_id").isNotNull()).select(
         "reading_id", *UNIT, "reading_date", "hour", "kwh", "source", "row_no"
     )
     day_key = F.coalesce(F.unix_date("reading_date"), F.lit(2**31 - 1))
-    rows = rows.withColumn("_day", day_key)
-    per_day = rows.groupBy(*UNIT, "_day").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*UNIT).orderBy("_day").rowsBetween(
+    rows = rows.withColumn("_day", day_key).withColumn("_hour", F.coalesce("hour", F.lit(-1)))
+    slot = [*UNIT, "_day", "_hour"]
+    per_hour = rows.groupBy(*slot).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*UNIT).orderBy("_day", "_hour").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = per_day.select(
-        *UNIT, "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    offsets = per_hour.select(
+        *slot, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    within = Window.partitionBy(*UNIT, "_day").orderBy("hour", "source", "row_no", "reading_id")
+    within = Window.partitionBy(*slot).orderBy("source", "row_no", "reading_id")
     numbered = rows.withColumn("_rn", F.row_number().over(within))
-    return numbered.join(offsets, [*UNIT, "_day"]).select(
+    return numbered.join(offsets, slot).select(
         "reading_id", *UNIT, (F.col("_offset") + F.col("_rn")).cast("bigint").alias("seq"),
         "reading_date", "hour", "kwh",
     )

@@ -34,6 +34,10 @@ UNIT = ["batch", "subscriber_id"]
 FILE = ["batch", "source"]
 
 
+class PriceSetError(ValueError):
+    """Raised when a run's price set doesn't exist or holds no usable hour."""
+
+
 def energy_mwh(kwh: str = "kwh"):
     """kWh to MWh, exactly: decimal(18,6) times 0.001 is decimal(22,9)."""
     return (F.col(kwh) * F.lit(0.001).cast("decimal(3,3)")).cast("decimal(22,9)")
@@ -75,10 +79,13 @@ def settlement_frame(raw_readings: DataFrame, raw_prices: DataFrame,
     in the dates), ``file_no_kwh`` (kWh NULL on every row of the file),
     ``unit_shares_date``, ``unit_bad`` (an unreadable number, or a price
     that was unreadable), ``kept`` (the reading becomes a costed line), and
-    ``mwh`` and ``line_cost``.
+    ``mwh`` and ``line_cost``.  Raises :class:`PriceSetError` when the price
+    set has no usable date or hour.
     """
     library = PR.price_library(raw_prices)
     daily = PR.daily_price_maps(library, price_set)
+    if not daily.limit(1).count():
+        raise PriceSetError(f"price set {price_set!r} has no usable date or hour")
 
     t = typed_readings(raw_readings)
     file_w = Window.partitionBy(*FILE)
@@ -114,10 +121,12 @@ def settlement_frame(raw_readings: DataFrame, raw_prices: DataFrame,
             F.bool_or(bad_row).alias("_bad"),
         )
     )
-    per_unit = per_file.groupBy(*UNIT).agg(
-        F.bool_or("_shares").alias("unit_shares_date"), F.bool_or("_bad").alias("unit_bad")
+    of_unit = Window.partitionBy(*UNIT)
+    flags = per_file.select(
+        *FILE, "subscriber_id",
+        F.bool_or("_shares").over(of_unit).alias("unit_shares_date"),
+        F.bool_or("_bad").over(of_unit).alias("unit_bad"),
     )
-    flags = per_file.select(*FILE, "subscriber_id").join(per_unit, UNIT)
     t = t.join(flags, [*FILE, "subscriber_id"], "left")
     kept = (
         candidate

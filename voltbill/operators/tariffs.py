@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from voltbill.functions import parsing as P
 from voltbill.functions import sql_parsing as Q
-from voltbill.session import bounded_broadcast
 
 # Default rates in TL/kWh, by time-of-use band.
 DEFAULT_RATES = {"day": Decimal("1.50"), "peak": Decimal("2.50"), "night": Decimal("0.80")}
@@ -37,9 +36,6 @@ PLAN_KEYS = list(DEFAULT_RATES) + list(DEFAULT_PARAMS)
 PLAN_VALUE_TYPE = "decimal(18,8)"
 RATE_TYPE = "decimal(14,6)"
 
-# Plans are a catalogue edited by hand; this bounds what is broadcast.
-MAX_PLANS = 100_000
-
 # Time-of-use bands: peak [17:00, 22:00), day [06:00, 17:00), otherwise night.
 PEAK_HOURS = (17, 21)
 DAY_HOURS = (6, 16)
@@ -77,14 +73,15 @@ def update_tariff_plans(plans: DataFrame, changes: DataFrame) -> DataFrame:
 
     A change counts when it names an existing plan and one of the twelve
     keys exactly and its value reads as a number (comma decimals allowed);
-    percentage keys are divided by 100.
+    percentage keys are divided by 100.  A number too large to store doesn't
+    count.
     """
     number = P.decimal_comma("value_text", 28, 10)
     value = F.when(
         F.col("field").isin(*PERCENT_KEYS), number / F.lit(100)
-    ).otherwise(number).cast(PLAN_VALUE_TYPE)
+    ).otherwise(number).try_cast(PLAN_VALUE_TYPE)
     counted = (
-        changes.where(F.col("field").isin(*PLAN_KEYS) & number.isNotNull())
+        changes.where(F.col("field").isin(*PLAN_KEYS) & value.isNotNull())
         .join(plans.select("plan_id"), "plan_id", "left_semi")
         .select("plan_id", "field", "changed_at", "change_id", value.alias("value"))
     )
@@ -163,11 +160,6 @@ def tou_subscriber_costs(readings: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_plans(plans: DataFrame) -> DataFrame:
-    """Plans marked for broadcast after checking the catalogue's size."""
-    return bounded_broadcast(plans, MAX_PLANS)
-
-
 # Reference SQL (DuckDB dialect) over the stored plans and changes; tests
 # compare the Spark jobs with these.
 def _plan_value_sql(section: str, key: str, default) -> str:

@@ -42,11 +42,14 @@ def work_root(spark: SparkSession) -> str:
 
     A cluster names it in ``spark.checkpoint.dir``; that setting is always
     used when present.  Only when it is unset (a local session) is a fresh
-    folder created and registered, so that every later call agrees.
+    folder created and registered, so that every later call agrees; on a cluster,
+    whose machines do not share local folders, that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="voltbill-work-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

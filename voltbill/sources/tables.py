@@ -30,6 +30,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a location is a folder, in whichever file system it lies."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(location) and store.getFileStatus(location).isDirectory()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Load one stored table from ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
