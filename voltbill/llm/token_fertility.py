@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from voltbill.llm.byte_bpe import PATTERN
 from voltbill.llm.frames import map_texts
-from voltbill.session import stage
+from voltbill.session import bounded_broadcast, stage
 
 SYMBOLS = b"#*$%&|<>"
 LEAST_WORDS = 50
@@ -25,6 +25,9 @@ BAND_RANGES = 3.0
 # No band is narrower than this to each side, so that uniform corpora keep their texts.
 LEAST_MARGIN = {"chars_per_token": 0.1, "fallback_share": 0.05, "entropy": 0.08}
 
+# Bands of up to this many languages go to every task; beyond that, texts are dealt by language.
+MOST_LANGUAGES = 10_000
+
 
 def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
     """Words, code points in words, symbols, repeated lines, and words in repeated windows.
@@ -116,6 +119,7 @@ def quality(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     quartiles = measured.where("not base_failed").groupBy("lang").agg(
         *[F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"{m}_q") for m in MEASURES]
     )
+    quartiles = bounded_broadcast(quartiles, MOST_LANGUAGES)
     inside = F.lit(True)
     for m in MEASURES:
         low, high = F.col(f"{m}_q")[0], F.col(f"{m}_q")[1]
