@@ -13,11 +13,10 @@ def test_ids_equal_those_of_the_published_tokenizer(docs):
     texts = ["".join(r.choices(PIECES, k=r.randrange(60))) for _ in range(3000)] + ["a" * 3000, " " * 400 + "x", None]
     ranks = byte_bpe.read_ranks()
     own = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
-    encoded = byte_bpe.encode_texts(docs(*enumerate(texts)), ranks)
-    found = {row.doc_id: row.token_ids for row in encoded.collect()}
-    assert found == {i: own.encode_ordinary(t or "") for i, t in enumerate(texts)}
-    decoded = {row.doc_id: bytes(row.text_bytes).decode() for row in byte_bpe.decode_ids(encoded, ranks).collect()}
-    assert decoded == {i: t or "" for i, t in enumerate(texts)}
+    encoded = byte_bpe.encode_texts(docs(*enumerate(texts)), ranks, with_decoded=True)
+    rows = encoded.collect()
+    assert {row.doc_id: row.token_ids for row in rows} == {i: own.encode_ordinary(t or "") for i, t in enumerate(texts)}
+    assert {row.doc_id: bytes(row.decoded).decode() for row in rows} == {i: t or "" for i, t in enumerate(texts)}
     assert byte_bpe.encode_texts(docs(), ranks).count() == 0
 
 

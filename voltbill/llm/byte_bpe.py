@@ -23,9 +23,9 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # A task remembers the ids of at most this many distinct words.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 500_000
 # Texts are encoded in blocks of about this many characters.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 8_000_000
 
 
 _NONE = np.iinfo(np.int32).max
@@ -203,54 +203,65 @@ class Encoder:
         return [ids[parts[0]] if len(parts) == 1 else [i for part in parts for i in ids[part]] for parts in split]
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id") -> DataFrame:
+class Decoder:
+    """Turns ids back into bytes, for many texts in a few vector operations."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.tape = np.frombuffer(b"".join(tokens), np.uint8)
+        self.sizes = np.array([len(t) for t in tokens], np.int32)
+        self.starts = np.cumsum(self.sizes, dtype=np.int32) - self.sizes
+
+    def decode(self, ids: np.ndarray, cuts: np.ndarray) -> pa.BinaryArray:
+        """The bytes of each text; text ``k`` has the ids from ``cuts[k]`` to ``cuts[k + 1]``."""
+        sizes = self.sizes[ids]
+        ends = np.concatenate([np.zeros(1, np.int32), np.cumsum(sizes, dtype=np.int32)])
+        places = np.repeat(self.starts[ids] - ends[:-1], sizes)
+        places += np.arange(len(places), dtype=np.int32)
+        buffers = [None, pa.py_buffer(ends[cuts]), pa.py_buffer(self.tape[places])]
+        return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+
+
+def encode_texts(
+    docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", with_decoded: bool = False
+) -> DataFrame:
     """``id_col`` and ``token_ids`` (array of int) for each row of ``docs``.
 
     The ids equal those of the published tokenizer without special tokens.  A
-    null text counts as empty and has no ids.  Other columns are ignored.
+    null text counts as empty and has no ids.  Other columns are ignored.  With
+    ``with_decoded``, ``decoded`` holds the bytes that the ids stand for, as a
+    check that nothing was lost.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     inputs = docs.select(F.col(id_col).alias("id_"), "text")
+    names = [id_col, "token_ids", "decoded"][: 2 + with_decoded]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(MergeTable(shared.value))
+        decoder = Decoder(shared.value)
         gc.disable()  # millions of lists without cycles
         try:
             for batch in batches:
                 encoded = encoder.encode(text.decode("utf-8", "replace") for text in utf8(batch.column(1)))
                 at = 0
                 for rows in _slices(encoded):
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(at, len(rows)), _lists(rows)], names=[id_col, "token_ids"]
-                    )
+                    cuts = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+                    ids = np.concatenate(rows)
+                    columns = [batch.column(0).slice(at, len(rows)), pa.ListArray.from_arrays(cuts, ids)]
+                    if with_decoded:
+                        columns.append(decoder.decode(ids, cuts))
+                    yield pa.RecordBatch.from_arrays(columns, names=names)
                     at += len(rows)
         finally:
             gc.enable()
 
-    return inputs.mapInArrow(run, f"`{id_col}` {inputs.schema['id_'].dataType.simpleString()}, token_ids array<int>")
+    schema = f"`{id_col}` {inputs.schema['id_'].dataType.simpleString()}, token_ids array<int>"
+    return inputs.mapInArrow(run, schema + ", decoded binary" * with_decoded)
 
 
-def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Replace the last column of ``encoded``, ``token_ids``, with ``text_bytes``, the bytes that the ids stand for.
-
-    The columns before it are kept.
-    """
-    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
-    *kept, _ = encoded.schema.fields
-    names = [*(field.name for field in kept), "text_bytes"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: token for token, rank in shared.value.items()}.__getitem__
-        for batch in batches:
-            *rest, ids = batch.columns
-            texts = [b"".join(map(token, row.values.to_pylist() if row.is_valid else ())) for row in ids]
-            yield pa.RecordBatch.from_arrays([*rest, pa.array(texts, pa.binary())], names=names)
-
-    schema = ", ".join([*(f"`{field.name}` {field.dataType.simpleString()}" for field in kept), "text_bytes binary"])
-    return encoded.mapInArrow(run, schema)
-
-
-def _slices(rows: Iterable[list[int]], most: int = 2_000_000) -> Iterator[list[np.ndarray]]:
+def _slices(rows: Iterable[list[int]], most: int = 1_000_000) -> Iterator[list[np.ndarray]]:
     """Rows in groups of about ``most`` ids, so that no Arrow batch gets too large."""
     group: list[np.ndarray] = []
     size = 0
@@ -263,7 +274,3 @@ def _slices(rows: Iterable[list[int]], most: int = 2_000_000) -> Iterator[list[n
     if group:
         yield group
 
-
-def _lists(rows: list[np.ndarray]) -> pa.ListArray:
-    offsets = np.concatenate([[0], np.cumsum([len(row) for row in rows])])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(rows)))

@@ -78,14 +78,13 @@ def recurring_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    ranks = byte_bpe.read_ranks()
-    encoded = byte_bpe.encode_texts(documents(spark, data_dir), ranks)
+    encoded = byte_bpe.encode_texts(documents(spark, data_dir), byte_bpe.read_ranks(), with_decoded=True)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    digests = encoded.select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), "token_ids"
-    )
-    return byte_bpe.decode_ids(digests, ranks).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text_bytes", 256).alias("decoded_sha256")
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
