@@ -144,3 +144,34 @@ def test_streams_read_a_table_of_one_file_or_of_a_folder(spark, tmp_path, data_r
     assert found[0] == found[1] and found[0]
     clean = SR.BatchStore(spark, str(root / "1" / "clean")).read()
     assert clean.count() > 0 and clean.where("size(reasons) > 0").count() == 0
+
+
+def test_monthly_revenue_adds_up(spark, data_root):
+    import os
+
+    data = os.path.join(data_root, "sf0.001")
+    rows = jobs.monthly_settlement_summary(spark, data).collect()
+    assert rows and len({r.month for r in rows}) == len(rows)
+    for r in rows:
+        parts = r.market_cost + r.levy_revenue + r.margin_revenue
+        assert abs(parts - r.amount) <= D("0.005") * r.n_bills + D("0.01")
+
+
+def test_stored_lines_are_billed_after_edits(spark, readings, prices, tmp_path):
+    import datetime as dt
+
+    at = dt.datetime(2024, 3, 1)
+    edits = spark.createDataFrame([
+        (1, 1, "update", at, "b1", "a.xlsx", "S1", "02.01.2024", "0", "500"),
+        (2, 9, "insert", at, "b1", "a.xlsx", "S1", "02.01.2024", "1", "500"),
+        (3, 10, "insert", at, "b1", "a.xlsx", "S9", "02.01.2024", "1", "1000"),
+        (4, 11, "insert", at, "b1", "a.xlsx", None, "02.01.2024", "1", "1000"),
+    ], CORRECTIONS)
+    removals = spark.createDataFrame([(1, "b2", "S2", at)], "removal_id long, batch string, subscriber_id string, requested_at timestamp_ntz")
+    lines, out = S.settle_spot(readings, prices, "p"), str(tmp_path / "out")
+    none = SR.rebill_stored_lines(lines, edits.limit(0), removals.limit(0), out)
+    assert sorted(none.collect(), key=str) == sorted(B.subscriber_bills(lines).collect(), key=str)
+    found = SR.rebill_stored_lines(lines, edits, removals, out, D(0), D(0)).collect()
+    assert {(r.batch, r.subscriber_id, r.subscriber_name, r.total_mwh, r.amount) for r in found} == {
+        ("b1", "S1", "A", 1, 500), ("b1", "S9", "Bilinmiyor", 1, 0), ("b1", "TOPLAM", "-", 2, 500)
+    }

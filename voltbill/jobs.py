@@ -484,6 +484,29 @@ def resume_settlement(spark: SparkSession, data_dir: str, price_set: str | None
     )
 
 
+def monthly_settlement_summary(spark: SparkSession, data_dir: str, price_set: str | None = None) -> DataFrame:
+    """Energy, market cost, levy and margin revenue of all bills per month, for finance.
+
+    The price set defaults to that of the newest import.
+    """
+    price_set = price_set or PR.newest_set_name(TB.price_rows(spark, data_dir))
+    return B.monthly_summary(settle_spot(spark, data_dir, price_set))
+
+
+def rebill_stored_lines(spark: SparkSession, data_dir: str, price_set: str | None = None,
+                        out_root: str | None = None) -> DataFrame:
+    """Final bills from stored costed lines, after corrections and removals.
+
+    The price set defaults to that of the newest import, ``out_root`` to a new
+    folder under the session's work root.
+    """
+    price_set = price_set or PR.newest_set_name(TB.price_rows(spark, data_dir))
+    return SR.rebill_stored_lines(
+        settle_spot(spark, data_dir, price_set), TB.reading_corrections(spark, data_dir),
+        TB.subscriber_removals(spark, data_dir), out_root or fresh_path(spark, "rebill"),
+    )
+
+
 # --------------------------------------------------------------- streaming
 
 def _stream_root(spark: SparkSession, label: str, root: str | None) -> str:

@@ -48,7 +48,10 @@ def subscriber_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def first_name(order_cols=("source", "row_no", "reading_id")) -> Column:
+NAME_ORDER = ("source", "row_no", "reading_id")
+
+
+def first_name(order_cols=NAME_ORDER) -> Column:
     """The name on a unit's first row (even NULL there), or the unknown label."""
     first = F.min_by("subscriber_name", F.struct(*order_cols))
     return F.when(F.count("subscriber_name") == 0, F.lit(UNKNOWN_NAME)).otherwise(first)
@@ -66,11 +69,11 @@ def subscriber_identity(readings: DataFrame) -> DataFrame:
     )
 
 
-def _unit_sums(lines: DataFrame) -> DataFrame:
+def _unit_sums(lines: DataFrame, name_order=NAME_ORDER) -> DataFrame:
     return lines.groupBy(*UNIT).agg(
         F.coalesce(F.sum("mwh"), F.lit(0)).cast("decimal(20,9)").alias("sum_mwh"),
         F.coalesce(F.sum("line_cost"), F.lit(0)).cast("decimal(20,2)").alias("sum_cost"),
-        first_name().alias("subscriber_name"),
+        first_name(name_order).alias("subscriber_name"),
     )
 
 
@@ -105,11 +108,11 @@ def margin_label(margin: Column) -> Column:
     return F.concat(F.lit("%"), pct.cast("string"))
 
 
-def unit_bills(lines: DataFrame, levy=DEFAULT_LEVY, margin=DEFAULT_MARGIN) -> DataFrame:
+def unit_bills(lines: DataFrame, levy=DEFAULT_LEVY, margin=DEFAULT_MARGIN, name_order=NAME_ORDER) -> DataFrame:
     """One bill per unit whose energy sum is not zero (no total rows)."""
     levy_c = F.lit(levy).cast("decimal(16,8)")
     margin_c = F.lit(margin).cast("decimal(16,8)")
-    sums = _unit_sums(lines).where(F.col("sum_mwh") != 0)
+    sums = _unit_sums(lines, name_order).where(F.col("sum_mwh") != 0)
     b = price_bill(sums, levy_c, margin_c)
     return b.select(
         "batch", "subscriber_id", "subscriber_name", "total_mwh", "avg_price",
@@ -159,6 +162,30 @@ def subscriber_bills(lines: DataFrame, levy=DEFAULT_LEVY, margin=DEFAULT_MARGIN)
     return with_total_rows(unit_bills(lines, levy, margin))
 
 
+def monthly_summary(lines: DataFrame, levy=DEFAULT_LEVY, margin=DEFAULT_MARGIN) -> DataFrame:
+    """What all bills of a month bring in: energy, market cost, levy and margin.
+
+    The month is the start of the batch's name, NULL where that is no month.
+    Revenues come from exact sums and are rounded once.
+    """
+    levy_c, margin_c = F.lit(levy).cast("decimal(12,4)"), F.lit(margin).cast("decimal(5,4)")
+    bills = price_bill(_unit_sums(lines).where(F.col("sum_mwh") != 0), levy_c, margin_c)
+    start = F.regexp_extract("batch", r"^([0-9]{4}-(0[1-9]|1[0-2]))", 1)
+    sums = bills.groupBy(F.when(start != "", start).alias("month")).agg(
+        F.count(F.lit(1)).alias("n_bills"), F.sum("sum_mwh").alias("mwh"),
+        F.sum("sum_cost").cast("decimal(28,2)").alias("market_cost"),
+        F.sum("amount").cast("decimal(28,2)").alias("amount"),
+    )
+    levied = F.col("mwh").cast("decimal(19,9)") * levy_c
+    before_margin = (F.col("market_cost").cast("decimal(20,2)") + levied).cast("decimal(32,13)")
+    return sums.select(
+        "month", "n_bills", F.col("mwh").cast("decimal(28,9)").alias("total_mwh"), "market_cost",
+        F.bround(levied, 2).cast("decimal(28,2)").alias("levy_revenue"),
+        F.bround(before_margin * margin_c, 2).cast("decimal(28,2)").alias("margin_revenue"),
+        "amount",
+    )
+
+
 def grand_total(lines: DataFrame, levy=DEFAULT_LEVY, margin=DEFAULT_MARGIN) -> DataFrame:
     """Per batch: bill count and sums of the rounded energy and amounts."""
     return batch_totals(unit_bills(lines, levy, margin))

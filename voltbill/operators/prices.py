@@ -89,6 +89,12 @@ def default_set_name(library: DataFrame) -> DataFrame:
     return library.agg(F.min("price_set").alias("price_set"))
 
 
+def newest_set_name(raw: DataFrame) -> str | None:
+    """The set that the newest import belongs to; the greatest import id breaks ties."""
+    newest = raw.orderBy(F.desc("imported_at"), F.desc("import_id")).select("price_set").first()
+    return newest and newest[0]
+
+
 def select_price_set(library: DataFrame, name: str | None = None) -> DataFrame:
     """Rows of one set: by exact name, or the first set when no name is given."""
     if name is not None:
