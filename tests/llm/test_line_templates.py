@@ -40,3 +40,21 @@ def test_whole_copies_are_left_to_another_step(docs):
 def test_a_line_repeated_in_one_document_does_not_recur(docs):
     rows = [(1, "again and again\n" * 9), (2, "something else")]
     assert texts(line_templates.drop_recurring_lines(docs(*rows))) == set(rows)
+
+
+def test_passages_are_found_inside_of_lines(docs):
+    """A passage pasted into long lines, at another place in each; the words are made up."""
+    passage = ", ".join(" ".join(f"part{chr(97 + k)}{chr(97 + n)}" for n in range(10)) for k in range(6))
+    own = lambda w, n: " ".join(f"{w}{chr(97 + k)}" for k in range(n))
+    rows = [
+        (k, f"{own(w, 9 + k)}, {passage}, yes, {own(w + 'x', 20 - k)}. {own(w + 'y', 12)}")
+        for k, w in enumerate(["ant", "bee", "cat", "dog"])
+    ]
+    rows += [(9, f"{own('elk', 30)}, parta" + passage[5:70])]
+    found = texts(line_templates.drop_recurring_lines(docs(*rows)))
+    assert found == {(k, t.replace(f"{passage}, ", "") if 0 < k < 9 else t) for k, t in rows}
+
+
+def test_parts_of_a_line_join_to_the_line():
+    for line in [b"", b" ", b"a, b. c", b", . , " * 30, b"one, two. " * 20, b"five words and a comma, then  more. " * 5]:
+        assert b"".join(part for part, _ in line_templates.parse_clauses(line)) == line

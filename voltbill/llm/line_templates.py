@@ -4,12 +4,16 @@ Lines are parsed by a tree of fixed depth: first by their number of words, then
 by their leading words.  Within a leaf, lines that agree on most positions share
 a template, and the positions where they differ are its variable fields.  A
 template that enough documents use stays in one of them only.
+
+Long lines are cut into clauses first, and the tree parses these, so a passage
+is recognised wherever in a line it was pasted.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,13 @@ LEADING_WORDS = 3
 # Share of positions that a line must have in common with a template.
 SIMILARITY = 0.8
 MIN_DOCUMENTS = 3
+# Lines of this many words are cut into clauses.  Of such a line, runs of
+# recurring clauses with this many words in all are dropped.
+PASSAGE_WORDS = 20
+# Shorter clauses say too little to recur by themselves; they go with their neighbours.
+CLAUSE_WORDS = 4
+# A document of which this share of words recurs is a copy as a whole.
+COPY_SHARE = 0.9
 FIELD = b"<*>"
 
 # Slots of the filter that spares most lines the second pass; always this many.
@@ -31,18 +42,49 @@ _SLOT_BITS = 25
 _HAS_DIGIT = re.compile(rb"\d")
 
 
-def parse_line(line: bytes) -> tuple[int, int, list[bytes]] | None:
+Parsed = tuple[int, int, list[bytes]]
+
+
+def parse_line(line: bytes, least: int = 1) -> Parsed | None:
     """The leaf and the key of a line, and its words with numbers made fields.
 
-    None for a line without words.
+    None for a line of under ``least`` words.
     """
     words = line.split()
-    if not words:
+    if len(words) < least:
         return None
     if _HAS_DIGIT.search(line):
         words = [FIELD if _HAS_DIGIT.search(w) else w for w in words]
     leaf = xxhash.xxh64_intdigest(b" ".join([b"%d" % len(words), *words[:LEADING_WORDS]]))
-    return leaf, xxhash.xxh64_intdigest(b" ".join(words)), words
+    return _signed(leaf), _signed(xxhash.xxh64_intdigest(b" ".join(words))), words
+
+
+def parse_clauses(line: bytes) -> list[tuple[bytes, Parsed | None]]:
+    """The parts of a line, which joined give the line again, each parsed.
+
+    A long line is cut after full stops and commas.  A short one, and one
+    without any clause of ``CLAUSE_WORDS``, is a single part.
+    """
+    if line.count(b" ") >= PASSAGE_WORDS:
+        cut = line.replace(b". ", b". \n").replace(b", ", b", \n").split(b"\n")
+        clauses = [(clause, parse_line(clause, CLAUSE_WORDS)) for clause in cut]
+        if any(parsed for _, parsed in clauses):
+            return clauses
+    return [(line, parse_line(line))]
+
+
+def recurring_runs(parts: list[Parsed | None], recurs: Callable[[Parsed], bool]) -> Iterator[range]:
+    """The stretches of a line that recur: all of it, or ``PASSAGE_WORDS`` at least."""
+    at = 0
+    for found, run in groupby([parsed is None or recurs(parsed) for parsed in parts]):
+        start, at = at, at + sum(1 for _ in run)
+        own = [i for i in range(start, at) if parts[i]] if found else []
+        if not own:
+            continue
+        if at - start == len(parts):
+            yield range(len(parts))
+        elif sum(len(parts[i][2]) for i in own) >= PASSAGE_WORDS:
+            yield range(own[0], own[-1] + 1)
 
 
 def merge_lines(lines: Iterator[tuple[int, int, list[bytes]]]) -> Iterator[tuple[int, int, bytes]]:
@@ -78,7 +120,7 @@ def _finished(templates: list[tuple[list[bytes], list[int]]]) -> Iterator[tuple[
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """The lines of ``docs`` whose template recurs in ``min_documents`` documents.
+    """The lines and clauses of ``docs`` whose template recurs in ``min_documents`` documents.
 
     Returns ``row_key`` (a hash of the id and text of a row), ``doc_id``,
     ``line_key``, ``template`` and ``kept``: true in the document that keeps the
@@ -89,14 +131,25 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     filled = _frequent_leaves(keyed, min_documents)
     shared = docs.sparkSession.sparkContext.broadcast(filled)
 
+    def frequent(parsed: Parsed) -> bool:
+        slot = parsed[0] >> (64 - _SLOT_BITS) & ((1 << _SLOT_BITS) - 1)
+        return bool(shared.value[slot >> 3] >> (slot & 7) & 1)
+
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()  # one row of a key has to carry its text, not all
         for batch in batches:
             rows = []
             for k, text in enumerate(utf8(batch.column(1))):
-                for key, (leaf, words) in _distinct_lines(text).items():
-                    slot = leaf >> (64 - _SLOT_BITS)
-                    if shared.value[slot >> 3] >> (slot & 7) & 1:
-                        rows.append((k, _signed(leaf), _signed(key), b" ".join(words)))
+                own = {}
+                for line in text.split(b"\n"):
+                    parts = [parsed for _, parsed in parse_clauses(line)]
+                    for run in recurring_runs(parts, frequent):
+                        own.update((parts[i][1], parts[i]) for i in run if parts[i])
+                for leaf, key, words in own.values():
+                    rows.append((k, leaf, key, None if key in sent else b" ".join(words)))
+                    sent.add(key)
+            if len(sent) > 500_000:
+                sent.clear()
             at, *columns = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [
@@ -148,10 +201,11 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
 def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``docs`` without the lines whose template recurs across documents.
 
-    The document with the smallest id keeps its line.  A document in which
-    every line recurs is a copy as a whole, not a page with boilerplate, and
-    stays as it is: finding copies is another step's work.  Null texts stay
-    null, blank lines and all other columns stay, and the order of lines does.
+    Of long lines, the passages that recur go and the rest stays.  The document
+    with the smallest id keeps its line.  A document of which nearly every word
+    recurs is a copy as a whole, not a page with boilerplate, and stays as it
+    is: finding copies is another step's work.  Null texts stay null, blank
+    lines and all other columns stay, and the order of lines does.
     """
     key, all_, drops = (free_name(docs, base) for base in ("row_key_", "recurring_", "drops_"))
     found = (
@@ -179,21 +233,17 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
 
 
 def _without(text: str, recurring: list[int], dropped: list[int]) -> str:
-    lines = [(line, _line_key(line)) for line in text.split("\n")]
-    if {key for _, key in lines if key is not None} <= set(recurring):
+    lines = [parse_clauses(line) for line in text.encode().split(b"\n")]
+    known, gone = set(recurring), set(dropped)
+    sizes = [(len(p[2]), p[1] in known) for line in lines for _, p in line if p]
+    if sum(n for n, found in sizes if found) >= COPY_SHARE * sum(n for n, _ in sizes):
         return text
-    gone = set(dropped)
-    return "\n".join(line for line, key in lines if key not in gone)
-
-
-def _line_key(line: str) -> int | None:
-    parsed = parse_line(line.encode())
-    return parsed and _signed(parsed[1])
-
-
-def _distinct_lines(text: bytes) -> dict[int, tuple[int, list[bytes]]]:
-    parsed = filter(None, map(parse_line, text.split(b"\n")))
-    return {key: (leaf, words) for leaf, key, words in parsed}
+    kept = []
+    for line in lines:
+        out = {i for run in recurring_runs([p for _, p in line], lambda p: p[1] in gone) for i in run}
+        if len(out) < len(line):
+            kept.append(b"".join(part for i, (part, _) in enumerate(line) if i not in out))
+    return b"\n".join(kept).decode()
 
 
 def _frequent_leaves(keyed: DataFrame, min_documents: int) -> bytes:
@@ -205,7 +255,10 @@ def _frequent_leaves(keyed: DataFrame, min_documents: int) -> bytes:
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_signed(leaf) for text in utf8(batch.column(0)) for leaf, _ in _distinct_lines(text).values()]
+            found = []
+            for text in utf8(batch.column(0)):
+                parts = (parsed for line in text.split(b"\n") for _, parsed in parse_clauses(line) if parsed)
+                found.extend({key: leaf for leaf, key, _ in parts}.values())
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["leaf"])
 
     slot = F.shiftrightunsigned("leaf", 64 - _SLOT_BITS)
