@@ -35,9 +35,14 @@ from voltbill.streaming import incremental as ST
 
 # ---------------------------------------------------------------- readings
 
-def normalize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed meter readings with their issues."""
-    return R.normalize_readings(TB.meter_readings(spark, data_dir))
+def normalize_readings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store typed meter readings with their issues, by batch; the stored readings.
+
+    The table lies in ``root``, by default a new folder under the session's
+    work root; loading a batch again replaces its earlier rows.
+    """
+    root = root or fresh_path(spark, "typed-readings")
+    return MT.write_typed_readings(TB.meter_readings(spark, data_dir), root).select(*R.READING_COLUMNS)
 
 
 def date_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,10 +273,12 @@ def band_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.band_averages(TB.price_payloads(spark, data_dir))
 
 
-def refresh_rates_from_market(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
-    """Plans with rates refreshed from a day's market response."""
+def refresh_rates_from_market(spark: SparkSession, data_dir: str, day=None,
+                              root: str | None = None) -> DataFrame:
+    """Store plans with rates refreshed from a day's market response; the stored plans."""
     plans = T.load_tariff_plans(TB.tariff_plans(spark, data_dir))
-    return M.refresh_rates_from_market(plans, TB.price_payloads(spark, data_dir), day)
+    refreshed = M.refresh_rates_from_market(plans, TB.price_payloads(spark, data_dir), day)
+    return MT.write_plans(refreshed, root or fresh_path(spark, "refreshed-plans"))
 
 
 # ----------------------------------------------------------------- tariffs
@@ -281,10 +288,11 @@ def load_tariff_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.load_tariff_plans(TB.tariff_plans(spark, data_dir))
 
 
-def update_tariff_plans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plans after their partial changes."""
+def update_tariff_plans(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store plans after their partial changes; the stored plans."""
     plans = T.load_tariff_plans(TB.tariff_plans(spark, data_dir))
-    return T.update_tariff_plans(plans, TB.plan_changes(spark, data_dir))
+    updated = T.update_tariff_plans(plans, TB.plan_changes(spark, data_dir))
+    return MT.write_plans(updated, root or fresh_path(spark, "updated-plans"))
 
 
 def tou_unit_price(spark: SparkSession, data_dir: str, plan_id: str | None = None) -> DataFrame:
@@ -395,15 +403,12 @@ def partition_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- corrections
 
-def corrected_lines(spark: SparkSession, data_dir: str, price_set: str | None = None) -> DataFrame:
-    return C.apply_corrections(
-        settle_spot(spark, data_dir, price_set), TB.reading_corrections(spark, data_dir)
-    )
-
-
-def apply_corrections(spark: SparkSession, data_dir: str, price_set: str | None = None) -> DataFrame:
-    """Costed lines after the latest correction of each reading."""
-    return corrected_lines(spark, data_dir, price_set).select(*C.CORRECTED_COLUMNS)
+def apply_corrections(spark: SparkSession, data_dir: str, price_set: str | None = None,
+                      root: str | None = None) -> DataFrame:
+    """Store costed lines, then rewrite the batches that corrections touch; all lines as corrected."""
+    store = BatchStore(spark, root or fresh_path(spark, "corrected-lines"))
+    store.write(settle_spot(spark, data_dir, price_set))
+    return MT.apply_corrections(store, TB.reading_corrections(spark, data_dir)).select(*C.CORRECTED_COLUMNS)
 
 
 def corrected_bill_delta(spark: SparkSession, data_dir: str, price_set: str | None = None) -> DataFrame:
@@ -413,10 +418,11 @@ def corrected_bill_delta(spark: SparkSession, data_dir: str, price_set: str | No
     return C.corrected_bill_delta(lines, fixed)
 
 
-def remove_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings removed by each removal request."""
-    readings = R.distinct_readings(TB.meter_readings(spark, data_dir))
-    return C.removal_counts(readings, TB.subscriber_removals(spark, data_dir))
+def remove_subscribers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store typed readings, then rewrite batches without removed subscribers; rows removed per request."""
+    root = root or fresh_path(spark, "remaining-readings")
+    MT.write_typed_readings(TB.meter_readings(spark, data_dir), root)
+    return MT.remove_subscribers(BatchStore(spark, root), TB.subscriber_removals(spark, data_dir))
 
 
 # ------------------------------------------------------------------ sheets
@@ -446,14 +452,15 @@ def prune_noise_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return SH.prune_noise_columns(TB.sheet_rows(spark, data_dir))
 
 
-def require_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Workbooks accepted or rejected for missing date or hour columns."""
-    return SH.require_key_columns(TB.sheet_rows(spark, data_dir))
+def require_key_columns(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Workbooks accepted, or rejected and audited, for missing date or hour columns."""
+    return SP.require_key_columns(TB.sheet_rows(spark, data_dir), root or fresh_path(spark, "key-columns"))
 
 
-def import_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean per-subscriber rows of raw multi-subscriber workbooks."""
-    return SH.import_and_split(TB.sheet_rows(spark, data_dir))
+def import_and_split(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store clean per-subscriber rows of raw workbooks, and the import audit; the stored rows."""
+    root = root or fresh_path(spark, "import-and-split")
+    return SP.import_and_split(TB.sheet_rows(spark, data_dir), root).select(*SH.SPLIT_COLUMNS)
 
 
 # --------------------------------------------------------------- pipelines

@@ -79,7 +79,9 @@ class BatchStore:
             schema = df.schema.add("version", T.StringType())
             self.spark.createDataFrame([(schema.json(),)], "s string").coalesce(1) \
                 .write.mode("overwrite").text(self.schema_path)
-        counts = df.groupBy(self.key).agg(F.count(F.lit(1)).alias("n_rows"))
+        # Counted from the files just written, so that ``df`` is computed once.
+        written = self._all_versions().where(F.col("version") == version)
+        counts = written.groupBy(self.key).agg(F.count(F.lit(1)).alias("n_rows"))
         keys = scope.select(self.key).distinct() if scope is not None else counts.select(self.key)
         manifest = keys.join(counts, self.key, "left").select(
             F.col(self.key).cast("string").alias("key"),
@@ -104,12 +106,14 @@ class BatchStore:
             F.max("committed_at").alias("committed_at"),
         )
 
-    def read(self) -> DataFrame:
-        """Rows of every partition's latest committed version."""
+    def _all_versions(self) -> DataFrame:
         schema_json = self.spark.read.text(self.schema_path).first()[0]
         schema = T.StructType.fromJson(json.loads(schema_json))
-        data = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(
+        return self.spark.read.schema(schema).option("basePath", self.data_path).parquet(
             self.data_path
         )
+
+    def read(self) -> DataFrame:
+        """Rows of every partition's latest committed version."""
         latest = self.committed().select(F.col("key").alias(self.key), "version")
-        return data.join(latest, [self.key, "version"], "left_semi").drop("version")
+        return self._all_versions().join(latest, [self.key, "version"], "left_semi").drop("version")
