@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from voltbill.operators import analytics as AN
 from voltbill.operators import billing as B
 from voltbill.operators import corrections as C
+from voltbill.operators import gaps as G
 from voltbill.operators import market as M
+from voltbill.operators import offers as OF
 from voltbill.operators import prices as PR
 from voltbill.operators import readings as R
 from voltbill.operators import reports as RP
@@ -514,6 +516,54 @@ def rebill_stored_lines(spark: SparkSession, data_dir: str, price_set: str | Non
     )
 
 
+def bill_latest_deliveries(spark: SparkSession, data_dir: str, price_set: str | None = None,
+                           out_root: str | None = None) -> DataFrame:
+    """Bills that count each meter file once, in its latest delivery.
+
+    The price set defaults to that of the newest import, ``out_root`` to a new
+    folder under the session's work root.
+    """
+    raw_prices = TB.price_rows(spark, data_dir)
+    return SR.bill_latest_deliveries(
+        TB.meter_readings(spark, data_dir), raw_prices, out_root or fresh_path(spark, "latest-bills"),
+        price_set or PR.newest_set_name(raw_prices),
+    )
+
+
+def price_true_up(spark: SparkSession, data_dir: str, final_set: str | None = None,
+                  provisional_set: str | None = None) -> DataFrame:
+    """Credit or debit of each unit when final prices replace provisional ones.
+
+    The final set defaults to the one imported last, the provisional set to the
+    one before it; without such a set there is nothing to adjust.
+    """
+    names = PR.newest_set_names(TB.price_rows(spark, data_dir), 2)
+    final_set = final_set or next(iter(names), None)
+    provisional = provisional_set or (names[1] if len(names) > 1 else final_set)
+    found = B.price_true_up(settle_spot(spark, data_dir, provisional), settle_spot(spark, data_dir, final_set))
+    return found if provisional_set or len(names) > 1 else found.limit(0)
+
+
+def recommend_tariff(spark: SparkSession, data_dir: str, price_set: str | None = None) -> DataFrame:
+    """Each subscriber's cheapest offer among all plans; prices default to the newest import."""
+    price_set = price_set or PR.newest_set_name(TB.price_rows(spark, data_dir))
+    plans = T.load_tariff_plans(TB.tariff_plans(spark, data_dir))
+    plans = T.update_tariff_plans(plans, TB.plan_changes(spark, data_dir))
+    return OF.recommend_tariff(settle_spot(spark, data_dir, price_set), plans)
+
+
+def tou_band_shift(spark: SparkSession, data_dir: str, price_set: str | None = None,
+                   rates: dict[str, Decimal] = T.DEFAULT_RATES) -> DataFrame:
+    """Energy each subscriber would have to move off peak; prices default to the newest import."""
+    price_set = price_set or PR.newest_set_name(TB.price_rows(spark, data_dir))
+    return OF.tou_band_shift(settle_spot(spark, data_dir, price_set), rates)
+
+
+def fill_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly series of every meter file with missing hours estimated."""
+    return G.fill_missing_hours(_typed(spark, data_dir))
+
+
 # --------------------------------------------------------------- streaming
 
 def _stream_root(spark: SparkSession, label: str, root: str | None) -> str:
@@ -617,6 +667,19 @@ def export_subscriber_workbooks(spark: SparkSession, data_dir: str, base: str |
     return stage(written, "workbook-listing")
 
 
+def export_summary_workbooks(spark: SparkSession, data_dir: str, price_set: str | None = None,
+                             base: str | None = None) -> DataFrame:
+    """Write each batch's bills as a report workbook; the rows that the files hold.
+
+    The price set defaults to that of the newest import, ``base`` to a new
+    folder under the session's work root.
+    """
+    base = base or fresh_path(spark, "summary-workbooks")
+    price_set = price_set or PR.newest_set_name(TB.price_rows(spark, data_dir))
+    written = stage(SR.write_summary_workbooks(subscriber_bills(spark, data_dir, price_set), base), "report-listing")
+    return SR.read_summary_workbooks(written, base)
+
+
 def split_by_subscriber(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Store typed readings partitioned by subscriber; report the partitions."""
     out_path = out_path or fresh_path(spark, "split-by-subscriber")

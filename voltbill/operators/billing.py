@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltbill.functions import sql_parsing as Q
+from voltbill.operators.prices import newest_set_sql
 from voltbill.operators.readings import TYPED_READINGS_SQL
 from voltbill.operators.settlement import SETTLE_SPOT_SQL
 from voltbill.operators.tariffs import LOAD_TARIFF_PLANS_SQL
@@ -162,6 +163,18 @@ def subscriber_bills(lines: DataFrame, levy=DEFAULT_LEVY, margin=DEFAULT_MARGIN)
     return with_total_rows(unit_bills(lines, levy, margin))
 
 
+def price_true_up(provisional: DataFrame, final: DataFrame, levy=DEFAULT_LEVY, margin=DEFAULT_MARGIN) -> DataFrame:
+    """What each unit billed at provisional prices owes, or gets back, at final ones.
+
+    Takes the costed lines of both settlements.  A unit without a final bill
+    has no adjustment.
+    """
+    bills = unit_bills(provisional, levy, margin).select(*UNIT, "total_mwh", F.col("amount").alias("provisional_amount"))
+    finals = unit_bills(final, levy, margin).select(*UNIT, F.col("amount").alias("final_amount"))
+    owed = (F.col("final_amount") - F.col("provisional_amount")).cast("decimal(18,2)")
+    return bills.join(finals, UNIT, "left").withColumn("adjustment", owed)
+
+
 def monthly_summary(lines: DataFrame, levy=DEFAULT_LEVY, margin=DEFAULT_MARGIN) -> DataFrame:
     """What all bills of a month bring in: energy, market cost, levy and margin.
 
@@ -271,6 +284,13 @@ SELECT batch, 'TOPLAM', '-', CAST(sum(total_mwh) AS DECIMAL(18,4)), NULL, NULL,
 FROM b GROUP BY batch
 """
 
+# From the second newest price set to the newest.
+PRICE_TRUE_UP_SQL = f"""
+SELECT p.batch, p.subscriber_id, p.total_mwh, p.amount AS provisional_amount, f.amount AS final_amount,
+  CAST(f.amount - p.amount AS DECIMAL(18,2)) AS adjustment
+FROM ({newest_set_sql(UNIT_BILLS_SQL, 2)}) p LEFT JOIN ({newest_set_sql(UNIT_BILLS_SQL)}) f USING (batch, subscriber_id)
+"""
+
 GRAND_TOTAL_SQL = f"""
 SELECT batch, count(*) AS n_bills, CAST(sum(total_mwh) AS DECIMAL(18,4)) AS total_mwh,
        CAST(sum(amount) AS DECIMAL(18,2)) AS amount
@@ -318,10 +338,12 @@ REPORT_HEADINGS = [
 ]
 REPORT_FILE_NAME = "SKT_Genel_Ozet_Raporu"
 
-_REPORT_FIELDS = [
-    "subscriber_id", "subscriber_name", "total_mwh", "avg_price", "levy",
-    "margin_label", "unit_price", "amount",
-]
+# What the report's cells hold, in column order.
+REPORT_FIELDS = {
+    "subscriber_id": "string", "subscriber_name": "string", "total_mwh": "decimal(18,4)",
+    "avg_price": "decimal(18,2)", "levy": "decimal(12,4)", "margin_label": "string",
+    "unit_price": "decimal(18,2)", "amount": "decimal(18,2)",
+}
 
 
 def summary_report(bills: DataFrame) -> DataFrame:

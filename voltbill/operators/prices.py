@@ -95,6 +95,12 @@ def newest_set_name(raw: DataFrame) -> str | None:
     return newest and newest[0]
 
 
+def newest_set_names(raw: DataFrame, count: int) -> list[str]:
+    """The ``count`` sets that were imported last, the newest first."""
+    latest = raw.groupBy("price_set").agg(F.max(F.struct("imported_at", "import_id")).alias("latest"))
+    return [row[0] for row in latest.orderBy(F.desc("latest")).limit(count).collect()]
+
+
 def select_price_set(library: DataFrame, name: str | None = None) -> DataFrame:
     """Rows of one set: by exact name, or the first set when no name is given."""
     if name is not None:
@@ -334,6 +340,14 @@ WHERE import_id IN (
 
 DEFAULT_SET_SQL = "(SELECT min(price_set) FROM price_rows)"
 
+
+def newest_set_sql(sql: str, rank: int = 1) -> str:
+    """``sql`` for the price set of the newest import, or of a later rank, in place of the default set."""
+    latest = "SELECT price_set, max((imported_at, import_id)) AS latest FROM price_rows GROUP BY price_set"
+    chosen = f"(SELECT price_set FROM ({latest}) ORDER BY latest DESC LIMIT 1 OFFSET {rank - 1})"
+    return sql.replace(DEFAULT_SET_SQL, chosen)
+
+
 PRICE_LIBRARY_SELECT_SQL = f"""
 SELECT price_set, reading_date, hour, price, price_ok FROM ({PRICE_LIBRARY_SQL})
 WHERE price_set = {DEFAULT_SET_SQL}
