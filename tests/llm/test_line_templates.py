@@ -55,6 +55,18 @@ def test_passages_are_found_inside_of_lines(docs):
     assert found == {(k, t.replace(f"{passage}, ", "") if 0 < k < 9 else t) for k, t in rows}
 
 
+def test_passages_without_full_stops_or_commas_are_found_inside_of_lines(docs):
+    """The words are made up."""
+    names = ["ant", "bee", "cat", "dog"]
+    own = lambda w, n: " ".join(f"{w}{chr(97 + k)}" for k in range(n))
+    rows = [(k, f"{own(w, 17 + k)} {PASSAGE} {own(w + 'x', 20 - k)}") for k, w in enumerate(names)]
+    found = dict(texts(line_templates.drop_recurring_lines(docs(*rows))))
+    assert found[0] == rows[0][1]
+    for k, w in enumerate(names[1:], 1):
+        assert found[k].startswith(own(w, 17 + k)) and found[k].endswith(own(w + "x", 20 - k))
+        assert found[k].count("shared") <= 20
+
+
 def test_parts_of_a_line_join_to_the_line():
-    for line in [b"", b" ", b"a, b. c", b", . , " * 30, b"one, two. " * 20, b"five words and a comma, then  more. " * 5]:
+    for line in [b"", b" ", b"a, b. c", b", . , " * 30, b"one, two. " * 20, b"five words and a comma, then  more. " * 5, b"no  stop at 1 \t" * 20]:
         assert b"".join(part for part, _ in line_templates.parse_clauses(line)) == line

@@ -5,15 +5,17 @@ by their leading words.  Within a leaf, lines that agree on most positions share
 a template, and the positions where they differ are its variable fields.  A
 template that enough documents use stays in one of them only.
 
-Long lines are cut into clauses first, and the tree parses these, so a passage
-is recognised wherever in a line it was pasted.
+Long lines are cut into clauses first, and long clauses at words that their own
+hashes choose.  The tree parses these pieces, so a passage is recognised wherever
+in a line it was pasted and however it is punctuated.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,8 @@ MIN_DOCUMENTS = 3
 PASSAGE_WORDS = 20
 # Shorter clauses say too little to recur by themselves; they go with their neighbours.
 CLAUSE_WORDS = 4
+# Clauses of this many words are cut into pieces of ``CLAUSE_WORDS`` or more.
+LONG_CLAUSE_WORDS = 12
 # A document of which this share of words recurs is a copy as a whole.
 COPY_SHARE = 0.9
 FIELD = b"<*>"
@@ -40,39 +44,65 @@ FIELD = b"<*>"
 # Slots of the filter that spares most lines the second pass; always this many.
 _SLOT_BITS = 25
 _HAS_DIGIT = re.compile(rb"\d")
+_DIGITS = b"0123456789"
 
 
-Parsed = tuple[int, int, list[bytes]]
+Parsed = tuple[int, list[bytes]]
 
 
 def parse_line(line: bytes, least: int = 1) -> Parsed | None:
-    """The leaf and the key of a line, and its words with numbers made fields.
+    """The leaf of a line, and its words with numbers made fields.
 
     None for a line of under ``least`` words.
     """
     words = line.split()
     if len(words) < least:
         return None
-    if _HAS_DIGIT.search(line):
-        words = [FIELD if _HAS_DIGIT.search(w) else w for w in words]
-    leaf = xxhash.xxh64_intdigest(b" ".join([b"%d" % len(words), *words[:LEADING_WORDS]]))
-    return _signed(leaf), _signed(xxhash.xxh64_intdigest(b" ".join(words))), words
+    if len(line.translate(None, _DIGITS)) < len(line):
+        words = _with_fields(words)
+    return _signed(xxhash.xxh64_intdigest(b" ".join(words[:LEADING_WORDS]), len(words))), words
+
+
+def line_key(words: list[bytes]) -> int:
+    """The same for lines that differ in numbers only."""
+    return _signed(xxhash.xxh64_intdigest(b" ".join(words)))
 
 
 def parse_clauses(line: bytes) -> list[tuple[bytes, Parsed | None]]:
     """The parts of a line, which joined give the line again, each parsed.
 
-    A long line is cut after full stops and commas.  A short one, and one
-    without any clause of ``CLAUSE_WORDS``, is a single part.
+    A long line is cut after full stops and commas, and its clauses into pieces.
+    A short one, and one without any clause of ``CLAUSE_WORDS``, is a single part.
     """
     if line.count(b" ") >= PASSAGE_WORDS:
         cut = line.replace(b". ", b". \n").replace(b", ", b", \n").split(b"\n")
-        clauses = [(clause, parse_line(clause, CLAUSE_WORDS)) for clause in cut]
+        clauses = [(piece, parse_line(piece, CLAUSE_WORDS)) for clause in cut for piece in cut_clause(clause)]
         if any(parsed for _, parsed in clauses):
             return clauses
     return [(line, parse_line(line))]
 
 
+def cut_clause(clause: bytes) -> list[bytes]:
+    """The pieces of a clause; those of a long one are under twice ``CLAUSE_WORDS`` long.
+
+    Words are taken by their hashes, smallest first, and the clause is cut before
+    each that leaves ``CLAUSE_WORDS`` to both sides.  So only nearby words decide
+    on a cut, and the same passage is cut alike in any surroundings.
+    """
+    if clause.count(b" ") < LONG_CLAUSE_WORDS:
+        return [clause]
+    words = clause.split(b" ")
+    ranks = list(map(crc32, _with_fields(words) if len(clause.translate(None, _DIGITS)) < len(clause) else words))
+    taken, bounds = bytearray(len(words)), [0]
+    for i in sorted(range(CLAUSE_WORDS, len(words) - CLAUSE_WORDS + 1), key=ranks.__getitem__):
+        if taken.find(1, i - CLAUSE_WORDS + 1, i + CLAUSE_WORDS) < 0:
+            taken[i] = 1
+            bounds.append(i)
+    bounds.sort()
+    pieces = [b" ".join(words[a:b]) + b" " for a, b in pairwise(bounds)]
+    return [*pieces, b" ".join(words[bounds[-1] :])]
+
+
 def recurring_runs(parts: list[Parsed | None], recurs: Callable[[Parsed], bool]) -> Iterator[range]:
     """The stretches of a line that recur: all of it, or ``PASSAGE_WORDS`` at least."""
     at = 0
@@ -83,7 +113,7 @@ def recurring_runs(parts: list[Parsed | None], recurs: Callable[[Parsed], bool])
             continue
         if at - start == len(parts):
             yield range(len(parts))
-        elif sum(len(parts[i][2]) for i in own) >= PASSAGE_WORDS:
+        elif sum(len(parts[i][1]) for i in own) >= PASSAGE_WORDS:
             yield range(own[0], own[-1] + 1)
 
 
@@ -144,8 +174,8 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
                 for line in text.split(b"\n"):
                     parts = [parsed for _, parsed in parse_clauses(line)]
                     for run in recurring_runs(parts, frequent):
-                        own.update((parts[i][1], parts[i]) for i in run if parts[i])
-                for leaf, key, words in own.values():
+                        own.update((line_key(parts[i][1]), parts[i]) for i in run if parts[i])
+                for key, (leaf, words) in own.items():
                     rows.append((k, leaf, key, None if key in sent else b" ".join(words)))
                     sent.add(key)
             if len(sent) > 500_000:
@@ -235,12 +265,12 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
 def _without(text: str, recurring: list[int], dropped: list[int]) -> str:
     lines = [parse_clauses(line) for line in text.encode().split(b"\n")]
     known, gone = set(recurring), set(dropped)
-    sizes = [(len(p[2]), p[1] in known) for line in lines for _, p in line if p]
+    sizes = [(len(p[1]), line_key(p[1]) in known) for line in lines for _, p in line if p]
     if sum(n for n, found in sizes if found) >= COPY_SHARE * sum(n for n, _ in sizes):
         return text
     kept = []
     for line in lines:
-        out = {i for run in recurring_runs([p for _, p in line], lambda p: p[1] in gone) for i in run}
+        out = {i for run in recurring_runs([p for _, p in line], lambda p: line_key(p[1]) in gone) for i in run}
         if len(out) < len(line):
             kept.append(b"".join(part for i, (part, _) in enumerate(line) if i not in out))
     return b"\n".join(kept).decode()
@@ -257,8 +287,8 @@ def _frequent_leaves(keyed: DataFrame, min_documents: int) -> bytes:
         for batch in batches:
             found = []
             for text in utf8(batch.column(0)):
-                parts = (parsed for line in text.split(b"\n") for _, parsed in parse_clauses(line) if parsed)
-                found.extend({key: leaf for leaf, key, _ in parts}.values())
+                parts = (part for line in text.split(b"\n") for part in parse_clauses(line))
+                found.extend({piece: parsed[0] for piece, parsed in parts if parsed}.values())
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["leaf"])
 
     slot = F.shiftrightunsigned("leaf", 64 - _SLOT_BITS)
@@ -288,3 +318,7 @@ def _row_key() -> Column:
 
 def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
+
+
+def _with_fields(words: list[bytes]) -> list[bytes]:
+    return [FIELD if _HAS_DIGIT.search(w) else w for w in words]
