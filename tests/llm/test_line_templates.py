@@ -31,6 +31,14 @@ def test_fields_are_found_where_lines_differ(docs):
     assert {(r.doc_id, r.template, r.kept) for r in found} == {(k, same.format("<*>"), k == 0) for k in range(3)}
 
 
+def test_fields_do_not_make_a_template_fit_other_lines():
+    ends = ["good idea", "good plan", "bad plan", "wide river", "red house", "<*> <*>"]
+    lines = [(7, k, f"this is a {end}".encode().split()) for k, end in enumerate(ends)]
+    found = {key: (first, template) for key, first, template in line_templates.merge_lines(iter(lines))}
+    assert found[0] == found[1] == (0, b"this is a good <*>")
+    assert [found[k] for k in range(2, 6)] == [(k, b" ".join(lines[k][2])) for k in range(2, 6)]
+
+
 def test_whole_copies_are_left_to_another_step(docs):
     rows = [(k, "first line of it\nsecond line of it") for k in range(5)] + [(0, "first line of it\nsecond line of it")]
     assert texts(line_templates.drop_recurring_lines(docs(*rows))) == set(rows)

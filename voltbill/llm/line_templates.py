@@ -122,6 +122,8 @@ def merge_lines(lines: Iterator[tuple[int, int, list[bytes]]]) -> Iterator[tuple
 
     Only the templates of one leaf are held at a time.  A line joins the
     template that it resembles most; positions that differ become fields.
+    Fields don't count as common, so they never exceed the rest that
+    ``SIMILARITY`` leaves, however many lines join.
     """
     at, templates = None, []
     for leaf, key, words in lines:
@@ -132,7 +134,7 @@ def merge_lines(lines: Iterator[tuple[int, int, list[bytes]]]) -> Iterator[tuple
         best, most = None, 0
         if len(words) - 1 >= least:
             for template in templates:
-                same = sum(a == b or a == FIELD for a, b in zip(template[0], words, strict=True))
+                same = sum(a == b != FIELD for a, b in zip(template[0], words, strict=True))
                 if same >= least and same > most:
                     best, most = template, same
         if best is None:
