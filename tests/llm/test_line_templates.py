@@ -1,3 +1,5 @@
+from itertools import combinations
+
 from voltbill.llm import line_templates
 
 PASSAGE = " ".join(f"shared{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60))
@@ -45,6 +47,17 @@ def test_whole_copies_are_left_to_another_step(docs):
     assert line_templates.drop_recurring_lines(docs()).count() == 0
 
 
+def test_pages_made_of_shared_notices_are_no_copies(docs):
+    """Every word of each page recurs, but no other page has them all."""
+    notices = [" ".join(f"{w}{chr(97 + k)}" for k in range(12)) for w in ["ant", "bee", "cat", "dog"]]
+    rows = [(k, "\n".join(pair)) for k, pair in enumerate(combinations(notices, 2))]
+    kept = [rows[0][1], notices[2], notices[3], "", "", ""]
+    assert texts(line_templates.drop_recurring_lines(docs(*rows))) == set(enumerate(kept))
+    copies = [(10, rows[5][1]), (11, f"{rows[4][1]}\nown")]
+    expected = {*enumerate(kept[:4]), rows[4], rows[5], *copies}
+    assert texts(line_templates.drop_recurring_lines(docs(*rows, *copies))) == expected
+
+
 def test_a_line_repeated_in_one_document_does_not_recur(docs):
     rows = [(1, "again and again\n" * 9), (2, "something else")]
     assert texts(line_templates.drop_recurring_lines(docs(*rows))) == set(rows)

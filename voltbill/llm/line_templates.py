@@ -13,6 +13,7 @@ in a line it was pasted and however it is punctuated.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
 from zlib import crc32
@@ -37,8 +38,11 @@ PASSAGE_WORDS = 20
 CLAUSE_WORDS = 4
 # Clauses of this many words are cut into pieces of ``CLAUSE_WORDS`` or more.
 LONG_CLAUSE_WORDS = 12
-# A document of which this share of words recurs is a copy as a whole.
-COPY_SHARE = 0.9
+# A document is a copy as a whole if one other holds this percentage of its words.
+COPY_PERCENT = 90
+# Documents are compared with those that share this percentage of their words as
+# the first or last to use a template: 20 at most.
+CANDIDATE_PERCENT = 10
 FIELD = b"<*>"
 
 # Slots of the filter that spares most lines the second pass; always this many.
@@ -159,6 +163,17 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     template, the one with the smallest id.  Rows with equal ids and texts count
     as one document and share their result.
     """
+    return _recurring(docs, min_documents).select(
+        "row_key", "doc_id", "line_key", "template", (F.col("row_key") == F.col("first")).alias("kept")
+    )
+
+
+def _recurring(docs: DataFrame, min_documents: int) -> DataFrame:
+    """As ``recurring_lines``, with what it takes to tell copies.
+
+    ``words`` of the document that the line makes up, of ``all_words``, and the
+    ``first`` and ``last`` row that use the template.
+    """
     keyed = docs.select("doc_id", "text", _row_key().alias("row_key"))
     filled = _frequent_leaves(keyed, min_documents)
     shared = docs.sparkSession.sparkContext.broadcast(filled)
@@ -172,29 +187,33 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
         for batch in batches:
             rows = []
             for k, text in enumerate(utf8(batch.column(1))):
-                own = {}
+                own, times, total = {}, Counter(), 0
                 for line in text.split(b"\n"):
                     parts = [parsed for _, parsed in parse_clauses(line)]
+                    total += sum(len(parsed[1]) for parsed in parts if parsed)
                     for run in recurring_runs(parts, frequent):
-                        own.update((line_key(parts[i][1]), parts[i]) for i in run if parts[i])
+                        found = [(line_key(parts[i][1]), parts[i]) for i in run if parts[i]]
+                        own.update(found)
+                        times.update(key for key, _ in found)
                 for key, (leaf, words) in own.items():
-                    rows.append((k, leaf, key, None if key in sent else b" ".join(words)))
+                    line = None if key in sent else b" ".join(words)
+                    rows.append((k, leaf, key, line, times[key] * len(words), total))
                     sent.add(key)
             if len(sent) > 500_000:
                 sent.clear()
-            at, *columns = zip(*rows) if rows else ((), (), (), ())
+            at, *columns = zip(*rows) if rows else ((),) * 6
+            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
                     *(batch.column(c).take(pa.array(at, pa.int64())) for c in (0, 2)),
-                    *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()), strict=True)),
+                    *(pa.array(c, t) for c, t in zip(columns, kinds, strict=True)),
                 ],
-                names=["doc_id", "row_key", "leaf", "line_key", "line"],
+                names=["doc_id", "row_key", "leaf", "line_key", "line", "words", "all_words"],
             )
 
     id_kind = docs.schema["doc_id"].dataType.simpleString()
-    lines = stage(
-        keyed.mapInArrow(candidates, f"doc_id {id_kind}, row_key long, leaf long, line_key long, line binary"), "lines"
-    )
+    kinds = "row_key long, leaf long, line_key long, line binary, words long, all_words long"
+    lines = stage(keyed.mapInArrow(candidates, f"doc_id {id_kind}, {kinds}"), "lines")
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parsed = (
@@ -218,58 +237,101 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     templates = stage(templates, "templates")
     placed = lines.select("doc_id", "row_key", "line_key").join(templates.select("line_key", "template_key"), "line_key")
     used = placed.groupBy("template_key", "row_key").agg(F.min("doc_id").alias("doc_id"))
+    user = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     recurring = (
-        used.groupBy("template_key")
-        .agg(F.count("*").alias("n"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("keeper"))
+        used.groupBy("template_key").agg(F.count("*").alias("n"), F.min(user).alias("first"), F.max(user).alias("last"))
         .where(F.col("n") >= min_documents)
-        .select("template_key", F.col("keeper.row_key").alias("keeper"))
-    )
-    wanted = templates.join(recurring, "template_key").select("line_key", "template", "keeper")
-    return lines.select("doc_id", "row_key", "line_key").join(wanted, "line_key").select(
-        "row_key", "doc_id", "line_key", "template", (F.col("row_key") == F.col("keeper")).alias("kept")
+        .select("template_key", F.col("first.row_key").alias("first"), F.col("last.row_key").alias("last"))
     )
+    wanted = templates.join(recurring, "template_key")
+    return lines.select("doc_id", "row_key", "line_key", "words", "all_words").join(wanted, "line_key")
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``docs`` without the lines whose template recurs across documents.
 
     Of long lines, the passages that recur go and the rest stays.  The document
-    with the smallest id keeps its line.  A document of which nearly every word
-    recurs is a copy as a whole, not a page with boilerplate, and stays as it
-    is: finding copies is another step's work.  Null texts stay null, blank
+    with the smallest id keeps its line.  A document of which one other holds
+    nearly every word is a copy as a whole, not a page with boilerplate, and stays
+    as it is: finding copies is another step's work.  Null texts stay null, blank
     lines and all other columns stay, and the order of lines does.
     """
-    key, all_, drops = (free_name(docs, base) for base in ("row_key_", "recurring_", "drops_"))
+    key, drops = (free_name(docs, base) for base in ("row_key_", "drops_"))
+    line = F.struct("line_key", "template_key", "words", "first", "last")
+    found = stage(
+        _recurring(docs, min_documents).groupBy("row_key")
+        .agg(F.collect_set(line).alias("lines"), F.max("all_words").alias("all_words")),
+        "recurring",
+    )
+    dropped = F.transform(F.filter("lines", lambda x: x["first"] != F.col("row_key")), lambda x: x["line_key"])
     found = (
-        recurring_lines(docs, min_documents).groupBy(F.col("row_key").alias(key))
-        .agg(
-            F.collect_set("line_key").alias(all_),
-            F.collect_set(F.when(~F.col("kept"), F.col("line_key"))).alias(drops),
-        )
-        .where(F.size(drops) > 0)
+        found.join(whole_copies(found), "row_key", "left_anti")
+        .select(F.col("row_key").alias(key), dropped.alias(drops)).where(F.size(drops) > 0)
     )
     joined = docs.withColumn(key, _row_key()).join(found, key, "left").select(
-        *[F.col(f"`{c}`") for c in docs.columns], all_, drops
+        *[F.col(f"`{c}`") for c in docs.columns], drops
     )
     names, at = docs.columns, docs.columns.index("text")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *columns, recurring, dropped = batch.columns
-            rows = zip(columns[at].to_pylist(), recurring.to_pylist(), dropped.to_pylist(), strict=True)
-            texts = [_without(*row) if row[0] and row[2] else row[0] for row in rows]
+            *columns, dropped = batch.columns
+            rows = zip(columns[at].to_pylist(), dropped.to_pylist(), strict=True)
+            texts = [_without(text, keys) if text and keys else text for text, keys in rows]
             columns[at] = pa.array(texts, columns[at].type)
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return joined.mapInArrow(strip, docs.schema)
 
 
-def _without(text: str, recurring: list[int], dropped: list[int]) -> str:
+def whole_copies(found: DataFrame) -> DataFrame:
+    """The ``row_key`` of documents of which one other holds ``COPY_PERCENT`` of the words.
+
+    ``found`` has the recurring ``lines`` of each document.  The other is one with
+    the same templates, or one that is often the first or last to use them.
+    """
+    template_keys = F.array_sort(F.array_distinct(F.col("lines.template_key")))
+    recurring = F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["words"])
+    near = found.where(100 * recurring >= COPY_PERCENT * F.col("all_words"))
+    alike = found.groupBy(F.xxhash64(template_keys).alias("alike")).count().where("count > 1").select("alike")
+    same = near.select("row_key", F.xxhash64(template_keys).alias("alike")).join(alike, "alike").select("row_key")
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                shared = Counter()
+                for line in row["lines"]:
+                    for other in {line["first"], line["last"]} - {row["row_key"]}:
+                        shared[other] += line["words"]
+                least = CANDIDATE_PERCENT * row["all_words"]
+                rows.extend((row["row_key"], other) for other, n in shared.items() if 100 * n >= least)
+            a, b = zip(*rows) if rows else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["row_key", "other"])
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = []
+            for row in batch.to_pylist():
+                others = set(row["others"])
+                words = sum(line["words"] for line in row["lines"] if line["template_key"] in others)
+                if 100 * words >= COPY_PERCENT * row["all_words"]:
+                    keys.append(row["row_key"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64())], names=["row_key"])
+
+    rest = near.join(same, "row_key", "left_anti")
+    compared = (
+        rest.mapInArrow(pairs, "row_key long, other long")
+        .join(found.select(F.col("row_key").alias("other"), template_keys.alias("others")), "other")
+        .join(near.select("row_key", "lines", "all_words"), "row_key")
+        .select("row_key", "all_words", "lines", "others")
+    )
+    return same.union(compared.mapInArrow(held, "row_key long")).distinct()
+
+
+def _without(text: str, dropped: list[int]) -> str:
     lines = [parse_clauses(line) for line in text.encode().split(b"\n")]
-    known, gone = set(recurring), set(dropped)
-    sizes = [(len(p[1]), line_key(p[1]) in known) for line in lines for _, p in line if p]
-    if sum(n for n, found in sizes if found) >= COPY_SHARE * sum(n for n, _ in sizes):
-        return text
+    gone = set(dropped)
     kept = []
     for line in lines:
         out = {i for run in recurring_runs([p for _, p in line], lambda p: line_key(p[1]) in gone) for i in run}
