@@ -15,6 +15,7 @@ from voltbill.llm import (
     host_reputation,
     licenses,
     line_templates,
+    ngram_join,
     simhash,
     string_tiling,
     token_fertility,
@@ -43,6 +44,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(documents(spark, data_dir))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of word n-grams and group of documents that share most of them, for every document."""
+    return ngram_join.similar_documents(documents(spark, data_dir))
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document; a quarter of the ids is held out from learning."""
     docs = documents(spark, data_dir)
