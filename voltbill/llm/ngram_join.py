@@ -19,11 +19,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltbill.llm.components import connected_components
 from voltbill.llm.frames import utf8
+from voltbill.llm.slot_filter import filled_slots, may_hold
 from voltbill.session import stage
 
 SHINGLE_WORDS = 5
@@ -142,13 +144,15 @@ def _slot_batch(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=["block", "counts"])
 
 
-def prefix_grams(sets: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
+def prefix_grams(
+    sets: DataFrame, frequencies: Broadcast, min_percent: int = MIN_PERCENT, wanted: Broadcast | None = None
+) -> DataFrame:
     """The rarest n-grams of each set: ``gram``, ``set_key``, ``size`` and ``at``.
 
     Enough of them that sets which share ``min_percent`` have one in common.
-    ``at`` is the position in the order from rare to frequent.
+    ``at`` is the position in the order from rare to frequent.  ``wanted`` may hold a
+    filter of the n-grams to return.
     """
-    frequencies = sets.sparkSession.sparkContext.broadcast(slot_frequencies(sets))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[int] = set()
@@ -169,16 +173,16 @@ def prefix_grams(sets: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
                 places.append(prefix)
             if len(known) > 1_000_000:
                 known.clear()
-            at = [np.arange(p) for p in places]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate(grams) if grams else [], pa.int64()),
-                    pa.array(np.repeat(np.array(keys, np.int64), places), pa.int64()),
-                    pa.array(np.repeat(np.array(sizes, np.int32), places), pa.int32()),
-                    pa.array(np.concatenate(at).astype(np.int32) if at else [], pa.int32()),
-                ],
-                names=["gram", "set_key", "size", "at"],
-            )
+            columns = [
+                np.concatenate([*grams, np.empty(0, np.int64)]),
+                np.repeat(np.array(keys, np.int64), places),
+                np.repeat(np.array(sizes, np.int32), places),
+                np.concatenate([*map(np.arange, places), np.empty(0, np.int64)]).astype(np.int32),
+            ]
+            if wanted:
+                passing = may_hold(wanted.value, columns[0])
+                columns = [column[passing] for column in columns]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "set_key", "size", "at"])
 
     return sets.select("set_key", "shingles").mapInArrow(run, "gram long, set_key long, size int, at int")
 
@@ -200,11 +204,17 @@ def linked_sets(sets: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     First every set is compared with two others at each of its rare n-grams.  Then
     the sets that still aren't connected, but meet, are compared pair by pair.
     """
-    grams = prefix_grams(sets, min_percent)
-    shared = grams.groupBy("gram").agg(F.min("set_key").alias("lo"), F.max("set_key").alias("hi")).where("lo <> hi")
-    grams = stage(grams.join(stage(shared.select("gram"), "shared"), "gram").dropDuplicates(["gram", "set_key"]), "grams")
+    send = sets.sparkSession.sparkContext.broadcast
+    frequencies = send(slot_frequencies(sets))
+    met = (
+        prefix_grams(sets, frequencies, min_percent).groupBy("gram")
+        .agg(F.min("set_key").alias("lo"), F.max("set_key").alias("hi")).where("lo <> hi").select("gram")
+    )
+    met = stage(met, "met")
+    grams = prefix_grams(sets, frequencies, min_percent, send(filled_slots(met)))
+    grams = stage(grams.join(met, "gram").dropDuplicates(["gram", "set_key"]), "grams")
     keys = stage(grams.select("set_key").distinct(), "keys")
-    sets = stage(sets.select("set_key", "shingles").join(keys, "set_key").dropDuplicates(["set_key"]), "sets")
+    sets = stage(_of_keys(sets, send(filled_slots(keys))).join(keys, "set_key").dropDuplicates(["set_key"]), "sets")
 
     own = F.struct("set_key", "size", "at")
     ends = grams.groupBy("gram").agg(F.min(own).alias("first"), F.max(own).alias("last"))
@@ -230,6 +240,14 @@ def linked_sets(sets: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     return found.unionByName(verified(stage(rest, "pairs"), sets, min_percent))
 
 
+def _of_keys(sets: DataFrame, wanted: Broadcast) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(wanted.value, batch.column(0).to_numpy())))
+
+    return sets.select("set_key", "shingles").mapInArrow(run, "set_key long, shingles array<long>")
+
+
 def _distinct_pairs(met: DataFrame) -> DataFrame:
     a, b = F.col("a.set_key"), F.col("b.set_key")
     return stage(met.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), "pairs")

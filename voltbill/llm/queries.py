@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from voltbill.llm import (
     byte_bpe,
     chat_format,
+    collocations,
     host_reputation,
     licenses,
     line_templates,
     ngram_join,
+    periodic_runs,
     simhash,
     string_tiling,
     token_fertility,
@@ -49,6 +51,11 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngram_join.similar_documents(documents(spark, data_dir))
 
 
+def collocated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return collocations.collocations(documents(spark, data_dir))
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document; a quarter of the ids is held out from learning."""
     docs = documents(spark, data_dir)
@@ -125,3 +132,22 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Format conversations for training and read turns and learned texts back."""
     return chat_format.read_conversations(chat_format.format_conversations(turns, chat_format.read_definition()))
+
+
+def repetitive_documents(docs: DataFrame) -> DataFrame:
+    """Stretches of each document that repeat themselves, the longest one in full."""
+    found = periodic_runs.periodic_runs(docs)
+    longest = F.expr("""
+        array_max(transform(runs, r -> struct(r.length, -r.start as start, -r.period as period)))
+    """)
+    listed = F.expr("array_join(transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\n'), '')")
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
