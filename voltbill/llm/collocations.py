@@ -16,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,38 +96,37 @@ class Shard:
         self.pieces.append(np.array(found, np.int64))
         self.size += len(found)
 
-    def phrases(self, max_words: int, wanted: np.ndarray | None, salt: int) -> Iterator[tuple[Phrases, np.ndarray]]:
+    def phrases(
+        self, max_words: int, salt: int, wanted: np.ndarray | None = None, known: int = 0
+    ) -> Iterator[tuple[Phrases, np.ndarray]]:
         """Phrases by length, with their keys.
 
-        A filter of keys may say which words and pairs of words to return; longer
-        phrases are then only sought where all their pairs pass.
+        ``wanted`` may hold a filter of the keys of phrases with up to ``known`` words;
+        others of these lengths are left out, and so are longer ones that end in them.
         """
         sequence = np.concatenate(self.pieces)
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.numbers), np.uint64, len(self.numbers))
         hashes = np.concatenate([np.zeros(1, np.uint64), hashes])
-
-        def passing(words: np.ndarray) -> np.ndarray:
-            return may_hold(wanted, phrase_keys(hashes[words], salt))
-
         counts = np.bincount(sequence)
         first = (np.cumsum(counts) - counts)[1:]
         level = Phrases(np.arange(1, len(counts))[:, None], counts[1:], first, first)
-        forward = Index(sequence, max_words)
+        forward = Index(sequence, max_words) if max_words > 1 else None
         backward = Index(sequence[::-1], max_words) if max_words > 2 else None
         for length in range(1, max_words + 1):
-            if wanted is not None and length <= 2:
-                level = Phrases(*(c[passing(level.words)] for c in level))
-            yield level, phrase_keys(hashes[level.words], salt)
-            if length == 1 and max_words > 1:
+            if length == 2:
                 owner, words, times, rows, smaller = forward.extend(level.forward, level.counts)
                 longer = np.column_stack([words, level.words[owner]])
                 level = Phrases(longer, times, rows, level.backward[owner] + smaller)
-            elif length < max_words:
+            elif length > 2:
                 owner, words, times, rows, smaller = backward.extend(level.backward, level.counts)
                 longer = np.column_stack([level.words[owner], words])
                 level = Phrases(longer, times, level.forward[owner] + smaller, rows)
-                if wanted is not None:
-                    level = Phrases(*(c[passing(longer[:, -2:])] for c in level))
+            keys = phrase_keys(hashes[level.words], salt)
+            if wanted is not None:
+                asked = keys if length <= known else phrase_keys(hashes[level.words[:, -known:]], salt)
+                passing = may_hold(wanted, asked)
+                level, keys = Phrases(*(c[passing] for c in level)), keys[passing]
+            yield level, keys
 
 
 def phrase_keys(hashes: np.ndarray, salt: int) -> np.ndarray:
@@ -155,31 +155,26 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Shard]]:
 def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
     """``lang``, ``phrase``, ``words`` and ``times`` of all phrases with ``min_count`` occurrences.
 
-    One more row for each language has no words and all word occurrences.  Words are
-    counted first, and pairs of words; longer phrases only where all their pairs may be
-    frequent enough.
+    One more row for each language has no words and all word occurrences.  Phrases are
+    counted by their keys first, length by length, and longer ones only where their
+    parts are frequent enough; then those that may be frequent are spelled out.
     """
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for language, shard in _shards(batches):
-            for phrases, found in shard.phrases(2, None, _salt(language)):
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(phrases.counts)], names=["key", "times"])
-
-    sums = texts.mapInArrow(keys, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
-    frequent = sums.where(F.col("times") >= min_count).select("key")
-    wanted = docs.sparkSession.sparkContext.broadcast(filled_slots(frequent))
+    send, wanted = docs.sparkSession.sparkContext.broadcast, None
+    for length in range(2, max(2, max_words) + 1):
+        found = filled_slots(_frequent_keys(texts, length, min_count, wanted))
+        wanted = send(found if wanted is None else found | wanted.value)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, shard in _shards(batches):
             total = sum(int((piece != _BREAK).sum()) for piece in shard.pieces)
             yield _counted(language, [""], 0, [total])
             words = ["", *(w.decode() for w in shard.numbers)]
-            for phrases, _ in shard.phrases(max_words, wanted.value, _salt(language)):
+            for phrases, _ in shard.phrases(max_words, _salt(language), wanted.value, max_words):
                 for at in range(0, len(phrases.counts), 100_000):
                     chosen = phrases.words[at : at + 100_000]
-                    texts = [" ".join([words[i] for i in row]) for row in chosen.tolist()]
-                    yield _counted(language, texts, chosen.shape[1], phrases.counts[at : at + 100_000])
+                    spelled = [" ".join([words[i] for i in row]) for row in chosen.tolist()]
+                    yield _counted(language, spelled, chosen.shape[1], phrases.counts[at : at + 100_000])
 
     return (
         texts.mapInArrow(spell, "lang string, phrase string, words int, times long")
@@ -188,6 +183,19 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
     )
 
 
+def _frequent_keys(texts: DataFrame, length: int, min_count: int, wanted: Broadcast | None) -> DataFrame:
+    """The keys of frequent phrases of one length; single words come with the pairs."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for language, shard in _shards(batches):
+            for phrases, found in shard.phrases(length, _salt(language), wanted and wanted.value, length - 1):
+                if length == 2 or phrases.words.shape[1] == length:
+                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(phrases.counts)], names=["key", "times"])
+
+    sums = texts.mapInArrow(keys, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
+    return sums.where(F.col("times") >= min_count).select("key")
+
+
 def _counted(language: str, phrases: list[str], words: int, times: np.ndarray | list[int]) -> pa.RecordBatch:
     n = len(phrases)
     columns = [pa.repeat(language, n), pa.array(phrases, pa.string()), pa.repeat(pa.scalar(words, pa.int32()), n)]

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -75,27 +76,32 @@ def shingle_set(text: bytes, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(grams.view(np.int64))
 
 
-def shingle_sets(docs: DataFrame, id_col: str = "doc_id", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``id_col``, ``n_shingles``, ``set_key`` and ``shingles`` for each row of ``docs``.
+class Texts(NamedTuple):
+    """Documents, to be read as sets of n-grams as often as an operator needs them.
 
-    ``set_key`` is equal for equal sets.
+    That costs less than to store all n-grams, which take more room than the texts.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, sets, held, sent = batch.column(0), [], 0, 0
-            for text in utf8(batch.column(1)):
-                sets.append(shingle_set(text, shingle_words))
-                held += len(sets[-1])
-                if held > _BATCH_GRAMS:
-                    yield _set_batch(ids.slice(sent, len(sets)), sets, names)
-                    sets, held, sent = [], 0, sent + len(sets)
-            yield _set_batch(ids.slice(sent), sets, names)
+    docs: DataFrame
+    id_col: str
+    shingle_words: int
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    names = [id_col, "n_shingles", "set_key", "shingles"]
-    schema = f"`{id_col}` {kind}, n_shingles long, set_key long, shingles array<long>"
-    return docs.select(id_col, "text").mapInArrow(run, schema)
+    def map_sets(self, then: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        """Apply ``then`` to batches of id, ``n_shingles``, ``set_key`` (equal for equal sets) and ``shingles``."""
+        words, names = self.shingle_words, [self.id_col, "n_shingles", "set_key", "shingles"]
+
+        def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids, found, held, sent = batch.column(0), [], 0, 0
+                for text in utf8(batch.column(1)):
+                    found.append(shingle_set(text, words))
+                    held += len(found[-1])
+                    if held > _BATCH_GRAMS:
+                        yield _set_batch(ids.slice(sent, len(found)), found, names)
+                        found, held, sent = [], 0, sent + len(found)
+                yield _set_batch(ids.slice(sent), found, names)
+
+        return self.docs.select(self.id_col, "text").mapInArrow(lambda batches: then(sets(batches)), schema)
 
 
 def _set_batch(ids: pa.Array, sets: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
@@ -107,13 +113,13 @@ def _set_batch(ids: pa.Array, sets: list[np.ndarray], names: list[str]) -> pa.Re
     return pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(keys), shingles], names=names)
 
 
-def slot_frequencies(sets: DataFrame) -> np.ndarray:
+def slot_frequencies(texts: Texts) -> np.ndarray:
     """How often the n-grams of each slot occur, on a logarithmic scale; of fixed size."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_SLOTS, np.int64)
         for batch in batches:
-            np.add.at(counts, _slots(batch.column(0).flatten().to_numpy()), 1)
+            np.add.at(counts, _slots(batch.column(3).values.to_numpy()), 1)
         yield _slot_batch(dict(enumerate(counts.reshape(-1, _SLOT_BLOCK))))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +131,7 @@ def slot_frequencies(sets: DataFrame) -> np.ndarray:
         yield _slot_batch(sums)
 
     schema = "block int, counts binary"
-    sums = sets.select("shingles").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema)
+    sums = texts.map_sets(count, schema).repartition("block").mapInArrow(add, schema)
     found = np.zeros(_SLOTS, np.uint8)
     for row in sums.toLocalIterator():
         counts = np.frombuffer(zlib.decompress(row["counts"]), np.int64)
@@ -145,7 +151,7 @@ def _slot_batch(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
 
 
 def prefix_grams(
-    sets: DataFrame, frequencies: Broadcast, min_percent: int = MIN_PERCENT, wanted: Broadcast | None = None
+    texts: Texts, frequencies: Broadcast, min_percent: int = MIN_PERCENT, wanted: Broadcast | None = None
 ) -> DataFrame:
     """The rarest n-grams of each set: ``gram``, ``set_key``, ``size`` and ``at``.
 
@@ -157,10 +163,10 @@ def prefix_grams(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[int] = set()
         for batch in batches:
-            ends, values = batch.column(1).offsets.to_numpy(), batch.column(1).values.to_numpy()
+            ends, values = batch.column(3).offsets.to_numpy(), batch.column(3).values.to_numpy()
             classes = frequencies.value[_slots(values)]
             grams, keys, sizes, places = [], [], [], []
-            for key, start, end in zip(batch.column(0).to_numpy(), ends[:-1], ends[1:], strict=True):
+            for key, start, end in zip(batch.column(2).to_numpy(), ends[:-1], ends[1:], strict=True):
                 if start == end or key in known:
                     continue
                 known.add(key)
@@ -184,7 +190,7 @@ def prefix_grams(
                 columns = [column[passing] for column in columns]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "set_key", "size", "at"])
 
-    return sets.select("set_key", "shingles").mapInArrow(run, "gram long, set_key long, size int, at int")
+    return texts.map_sets(run, "gram long, set_key long, size int, at int")
 
 
 def may_link(a: str, b: str, min_percent: int) -> Column:
@@ -198,23 +204,23 @@ def may_link(a: str, b: str, min_percent: int) -> Column:
     return near & (left.cast("long") * (100 + min_percent) >= (size.cast("long") + other) * min_percent)
 
 
-def linked_sets(sets: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
+def linked_sets(texts: Texts, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Edges ``a, b`` that connect the keys of all sets which share ``min_percent``.
 
     First every set is compared with two others at each of its rare n-grams.  Then
     the sets that still aren't connected, but meet, are compared pair by pair.
     """
-    send = sets.sparkSession.sparkContext.broadcast
-    frequencies = send(slot_frequencies(sets))
+    send = texts.docs.sparkSession.sparkContext.broadcast
+    frequencies = send(slot_frequencies(texts))
     met = (
-        prefix_grams(sets, frequencies, min_percent).groupBy("gram")
+        prefix_grams(texts, frequencies, min_percent).groupBy("gram")
         .agg(F.min("set_key").alias("lo"), F.max("set_key").alias("hi")).where("lo <> hi").select("gram")
     )
     met = stage(met, "met")
-    grams = prefix_grams(sets, frequencies, min_percent, send(filled_slots(met)))
+    grams = prefix_grams(texts, frequencies, min_percent, send(filled_slots(met)))
     grams = stage(grams.join(met, "gram").dropDuplicates(["gram", "set_key"]), "grams")
     keys = stage(grams.select("set_key").distinct(), "keys")
-    sets = stage(_of_keys(sets, send(filled_slots(keys))).join(keys, "set_key").dropDuplicates(["set_key"]), "sets")
+    sets = stage(_of_keys(texts, send(filled_slots(keys))).join(keys, "set_key").dropDuplicates(["set_key"]), "sets")
 
     own = F.struct("set_key", "size", "at")
     ends = grams.groupBy("gram").agg(F.min(own).alias("first"), F.max(own).alias("last"))
@@ -240,12 +246,15 @@ def linked_sets(sets: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     return found.unionByName(verified(stage(rest, "pairs"), sets, min_percent))
 
 
-def _of_keys(sets: DataFrame, wanted: Broadcast) -> DataFrame:
+def _of_keys(texts: Texts, wanted: Broadcast) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(may_hold(wanted.value, batch.column(0).to_numpy())))
+            keys = batch.column(2).to_numpy()
+            # Copies within a batch are sent once.
+            first = np.unique(keys, return_index=True)[1]
+            yield batch.select([2, 3]).take(pa.array(first[may_hold(wanted.value, keys[first])]))
 
-    return sets.select("set_key", "shingles").mapInArrow(run, "set_key long, shingles array<long>")
+    return texts.map_sets(run, "set_key long, shingles array<long>")
 
 
 def _distinct_pairs(met: DataFrame) -> DataFrame:
@@ -317,10 +326,17 @@ def similar_documents(
     texts and texts without words have no n-grams and are linked with nothing.  Rows
     with a null id are grouped like others but never name a group unless it has no
     other id.  Repeated rows each come back.  Other columns of ``docs`` are ignored.
-    Hashes of 64 bits stand for n-grams and sets.
+    Hashes of 64 bits stand for n-grams and sets.  ``docs`` is read several times, so
+    store what is costly to compute first.
     """
-    sets = stage(shingle_sets(docs, id_col, shingle_words), "shingles")
-    roots = connected_components(linked_sets(sets, min_percent)).withColumnRenamed("node", "set_key")
+    texts = Texts(docs, id_col, shingle_words)
+    kind = docs.schema[id_col].dataType.simpleString()
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.select([0, 1, 2]) for batch in batches)
+
+    sets = stage(texts.map_sets(sizes, f"`{id_col}` {kind}, n_shingles long, set_key long"), "sizes")
+    roots = connected_components(linked_sets(texts, min_percent)).withColumnRenamed("node", "set_key")
     firsts = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min(id_col).alias("first_id"))
     rooted = firsts.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
