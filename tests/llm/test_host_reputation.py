@@ -47,3 +47,10 @@ def test_hosts_without_a_rule_go_by_reputation(spark):
     pages = spark.createDataFrame([(1, "http://good.org/x"), (2, "http://a.bad.org/"), (2, "http://a.bad.org/")], "page_id int, url string")
     found = host_reputation.filter_urls(pages, outcomes, URL_RULES).collect()
     assert sorted((r.page_id, r.verdict) for r in found) == [(1, "allow"), (2, "block"), (2, "block")]
+
+
+def test_one_outcome_a_host_and_no_pages(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/1"), (2, "http://b.org/1")], "page_id int, url string")
+    outcomes = spark.createDataFrame([("http://a.org/9", 1), ("http://b.org/9", 0)], "url string, good int")
+    assert host_reputation.filter_urls(pages, outcomes, URL_RULES).count() == 2
+    assert host_reputation.filter_urls(pages.limit(0), outcomes.limit(0), URL_RULES).count() == 0

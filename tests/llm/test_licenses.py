@@ -28,6 +28,12 @@ def test_base_columns_equal_a_plain_search(docs):
     assert found == {k: slow_scan(t) for k, t in enumerate(TEXTS)}
 
 
+def test_names_end_at_punctuation_and_notices_need_no_title(docs):
+    notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    texts = ["SPDX-License-Identifier: MIT,Apache-2.0\nmit license", 'x = "SPDX-License-Identifier: MIT"', notice]
+    assert [r.labels for r in licenses.scan_licenses(docs(*enumerate(texts))).orderBy("doc_id").collect()] == ["mit"] * 3
+
+
 def test_labels_hold_notices_and_expressions(docs):
     rows = {r.doc_id: r for r in licenses.scan_licenses(docs(*enumerate(TEXTS), (None, "isc license"))).collect()}
     assert rows[11].labels == "bsd-3-clause,gpl-2.0-only,mit"

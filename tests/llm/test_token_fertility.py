@@ -31,3 +31,9 @@ def test_texts_outside_their_language_band_go(docs):
     assert not found[100].base_failed and not found[100].kept
     assert all(found[k].kept for k, _ in usual)
     assert token_fertility.quality(docs(), ranks).count() == 0
+
+
+def test_very_long_white_space():
+    measure = token_fertility.Fertility(byte_bpe.read_ranks())
+    assert measure.encode("a" + " " * 60_000 + "b") == measure.quick("a" + " " * 60_000 + "b")
+    assert measure.measure(b" " * 1_000_000)[0] >= 1

@@ -23,9 +23,9 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # A task remembers the ids of at most this many distinct words.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 # Texts are encoded in blocks of about this many characters.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 2_000_000
 
 
 _NONE = np.iinfo(np.int32).max
@@ -240,7 +240,7 @@ def encode_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(MergeTable(shared.value))
-        decoder = Decoder(shared.value)
+        decoder = Decoder(shared.value) if with_decoded else None
         gc.disable()  # millions of lists without cycles
         try:
             for batch in batches:
@@ -250,7 +250,7 @@ def encode_texts(
                     cuts = np.cumsum([0, *map(len, rows)], dtype=np.int32)
                     ids = np.concatenate(rows)
                     columns = [batch.column(0).slice(at, len(rows)), pa.ListArray.from_arrays(cuts, ids)]
-                    if with_decoded:
+                    if decoder:
                         columns.append(decoder.decode(ids, cuts))
                     yield pa.RecordBatch.from_arrays(columns, names=names)
                     at += len(rows)

@@ -110,7 +110,8 @@ def _shrunk(level: DataFrame) -> DataFrame:
     moments = level.agg(
         F.sum(spread).alias("beyond"), F.sum(F.col("n") * (F.col("n") - 1) * chance).alias("possible")
     )
-    likeness = F.col("beyond") / F.col("possible")  # of two pages of one host, between 0 and 1
+    # Of two pages of one host, between 0 and 1; unknown where no host has two.
+    likeness = F.try_divide("beyond", "possible")
     strength = F.when(likeness > 0, 1 / likeness - 1).otherwise(MOST_STRENGTH)
     strength = F.greatest(F.lit(LEAST_STRENGTH), F.least(F.lit(MOST_STRENGTH), strength))
     moments = moments.select(F.coalesce(strength, F.lit(MOST_STRENGTH)).alias("strength"))

@@ -40,6 +40,14 @@ NOTICE_PHRASES = {
     "cc by nc sa 4 0": "cc-by-nc-sa-4.0",
     "cc by nd 4 0": "cc-by-nd-4.0",
     "all rights reserved": "proprietary",
+    # From the texts of notices that are often pasted without their titles.
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee": "isc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "licensed under the apache license version 2 0": "apache-2.0",
+    "either version 2 of the license or at your option any later version": "gpl-2.0",
+    "either version 3 of the license or at your option any later version": "gpl-3.0",
 }
 
 # The words of the tag that introduces an expression such as "MIT OR Apache-2.0".
@@ -56,7 +64,7 @@ UNKNOWN_OPENNESS = 0.5
 
 # All ASCII but digits and lower-case letters parts words.
 _PARTING = bytes(c if c > 127 or chr(c).isdigit() or chr(c).islower() else 32 for c in range(256))
-_LEXEMES = re.compile(r"[()]|[^\s()]+")
+_LEXEMES = re.compile(r"[()]|[a-z0-9][a-z0-9.+-]*")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
 
@@ -107,14 +115,14 @@ def parse_expression(text: str) -> tuple[set[str], float] | None:
             operators.append(word)
             expect_name = True
         elif expect_name and word not in _BINDS and word not in "()":
-            values.append(({word.rstrip(".,;*/")}, openness(word)))
+            values.append(({word.rstrip(".-")}, openness(word)))
             expect_name = False
         else:
             break
     while operators:
         if not apply():
             return None
-    return values[0] if len(values) == 1 and values[0][0] != {""} else None
+    return values[0] if len(values) == 1 else None
 
 
 def _automaton() -> ahocorasick.Automaton:

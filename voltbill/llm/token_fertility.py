@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -9,11 +10,12 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltbill.llm.byte_bpe import PATTERN
+from voltbill.llm.byte_bpe import PATTERN, Encoder, MergeTable
 from voltbill.llm.frames import map_texts
 from voltbill.session import bounded_broadcast, stage
 
 SYMBOLS = b"#*$%&|<>"
+_LONG_SPACE = re.compile(r"\s{50000}")
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 WINDOW_WORDS = 3
@@ -65,10 +67,22 @@ class Fertility:
     """Measures how a vocabulary splits texts."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.ranks, self.patient = ranks, None
+        self.quick = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.partial = np.zeros(max(ranks.values()) + 1, bool)
         self.partial[[rank for token, rank in ranks.items() if not _is_text(token)]] = True
 
+    def encode(self, text: str) -> list[int]:
+        """The ids of a text.
+
+        The library's own splitting fails on very long white space, so such a text is
+        encoded by merge replay, which gives the same ids.
+        """
+        if not _LONG_SPACE.search(text):
+            return self.quick(text)
+        self.patient = self.patient or Encoder(MergeTable(self.ranks))
+        return next(self.patient.encode([text]))
+
     def measure(self, text: bytes) -> tuple[float, float, float]:
         """Characters per token, the share of tokens that are pieces of a
         character, and the tokens' entropy as a share of the most possible."""

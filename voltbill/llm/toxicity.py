@@ -24,8 +24,6 @@ from voltbill.llm.frames import filter_texts, map_texts, utf8
 
 # At most this many labelled rows are used to learn the grammar.
 TRAINING_ROWS = 12_000
-# At most this many stems are kept, those with most support first.
-MAX_STEMS = 5_000
 # A stem needs this many toxic texts with a neighbourhood of their own, so that
 # copies of one text count once, and this many times the clean texts' rate.
 MIN_SUPPORT = 5
@@ -161,7 +159,7 @@ def _learn_stems(texts: DataFrame, odds: float) -> frozenset[str]:
         by_word.select(F.explode(stems).alias("stem"), "bad", "good").groupBy("stem")
         .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
         .where((F.col("bad") >= MIN_SUPPORT) & (F.col("bad") >= MIN_RATE * odds * (F.col("good") + 0.5)))
-        .orderBy(F.desc("bad"), "stem").limit(MAX_STEMS).collect()
+        .collect()  # the labelled rows bound the number of stems
     )
     support = {r["stem"]: r["bad"] for r in rows}
     # A stem gives way to a longer one that has nearly all of its support.
