@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "meter_readings", "sheet_rows", "price_rows", "price_payloads", "tariff_plans",
-    "plan_changes", "reading_corrections", "subscriber_removals",
+    "plan_changes", "reading_corrections", "subscriber_removals", "price_sheet_rows",
 ]
 
 

@@ -9,7 +9,7 @@ def _plan(df) -> str:
 
 
 def test_settlement_broadcasts_prices_and_stays_in_the_jvm(spark, sf001):
-    plan = _plan(jobs.settle_spot(spark, sf001))
+    plan = _plan(jobs.costed_lines(spark, sf001))
     assert "BroadcastHashJoin" in plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInArrow"):
         assert python_node not in plan

@@ -190,11 +190,22 @@ def settlement_frame(spark: SparkSession, data_dir: str, price_set: str | None =
     )
 
 
-def settle_spot(spark: SparkSession, data_dir: str, price_set: str | None = None) -> DataFrame:
-    """Costed lines of a settlement run."""
+def costed_lines(spark: SparkSession, data_dir: str, price_set: str | None = None) -> DataFrame:
+    """Costed lines of a settlement run, not stored."""
     return S.costed_lines(settlement_frame(spark, data_dir, price_set))
 
 
+def settle_spot(spark: SparkSession, data_dir: str, price_set: str | None = None,
+                out_root: str | None = None) -> DataFrame:
+    """Store the costed lines of every batch and the run's audit; the stored lines.
+
+    They lie in ``out_root``, by default a new folder under the session's work root.
+    """
+    out_root = out_root or fresh_path(spark, "settle-spot")
+    SR.store_settlement(settlement_frame(spark, data_dir, price_set), out_root)
+    return SR.read_costed_lines(spark, out_root).select(*S.LINE_COLUMNS)
+
+
 def run_audit(spark: SparkSession, data_dir: str, price_set: str | None = None) -> DataFrame:
     """Status and counts of every billing unit of a settlement run."""
     return S.run_audit(settlement_frame(spark, data_dir, price_set))
@@ -217,7 +228,7 @@ def system_hourly_load(spark: SparkSession, data_dir: str, price_set: str | None
 def subscriber_lines(spark: SparkSession, data_dir: str, subscriber_id: str | None = None,
                      price_set: str | None = None) -> DataFrame:
     """One subscriber's costed lines; by default the first subscriber id."""
-    lines = settle_spot(spark, data_dir, price_set)
+    lines = costed_lines(spark, data_dir, price_set)
     if subscriber_id is not None:
         picked = lines.where(F.col("subscriber_id") == F.lit(subscriber_id))
     else:
@@ -233,7 +244,7 @@ def subscriber_lines(spark: SparkSession, data_dir: str, subscriber_id: str | No
 
 def subscriber_totals(spark: SparkSession, data_dir: str, price_set: str | None = None) -> DataFrame:
     """Exact energy and cost sums per unit."""
-    return B.subscriber_totals(settle_spot(spark, data_dir, price_set))
+    return B.subscriber_totals(costed_lines(spark, data_dir, price_set))
 
 
 def subscriber_identity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,20 +253,25 @@ def subscriber_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscriber_bills(spark: SparkSession, data_dir: str, price_set: str | None = None,
-                     levy=B.DEFAULT_LEVY, margin=B.DEFAULT_MARGIN) -> DataFrame:
-    """Supply bills per unit plus a total row per batch."""
-    return B.subscriber_bills(settle_spot(spark, data_dir, price_set), levy, margin)
+                     levy=B.DEFAULT_LEVY, margin=B.DEFAULT_MARGIN, out_root: str | None = None) -> DataFrame:
+    """Store supply bills per unit plus a total row per batch; the stored bills.
+
+    They lie in ``out_root``, by default a new folder under the session's work root.
+    """
+    out_root = out_root or fresh_path(spark, "subscriber-bills")
+    bills = B.subscriber_bills(costed_lines(spark, data_dir, price_set), levy, margin)
+    return SR.store_bills(bills, TB.meter_readings(spark, data_dir).select("batch").distinct(), out_root)
 
 
 def grand_total(spark: SparkSession, data_dir: str, price_set: str | None = None) -> DataFrame:
     """Per batch totals of the rounded bills."""
-    return B.grand_total(settle_spot(spark, data_dir, price_set))
+    return B.grand_total(costed_lines(spark, data_dir, price_set))
 
 
 def bills_under_plans(spark: SparkSession, data_dir: str, price_set: str | None = None) -> DataFrame:
     """Every unit billed under every tariff plan."""
     plans = T.load_tariff_plans(TB.tariff_plans(spark, data_dir))
-    return B.bills_under_plans(settle_spot(spark, data_dir, price_set), plans)
+    return B.bills_under_plans(costed_lines(spark, data_dir, price_set), plans)
 
 
 # ------------------------------------------------------------------ market
@@ -380,12 +396,12 @@ def approx_consumption_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def consumption_kpis(spark: SparkSession, data_dir: str, price_set: str | None = None) -> DataFrame:
     """Consumption, market cost and time-of-use cost per unit."""
-    return RP.consumption_kpis(settle_spot(spark, data_dir, price_set))
+    return RP.consumption_kpis(costed_lines(spark, data_dir, price_set))
 
 
 def spot_vs_tou(spark: SparkSession, data_dir: str, price_set: str | None = None) -> DataFrame:
     """Market bill against time-of-use cost per unit."""
-    return RP.spot_vs_tou(settle_spot(spark, data_dir, price_set))
+    return RP.spot_vs_tou(costed_lines(spark, data_dir, price_set))
 
 
 def consumption_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -409,13 +425,13 @@ def apply_corrections(spark: SparkSession, data_dir: str, price_set: str | None
                       root: str | None = None) -> DataFrame:
     """Store costed lines, then rewrite the batches that corrections touch; all lines as corrected."""
     store = BatchStore(spark, root or fresh_path(spark, "corrected-lines"))
-    store.write(settle_spot(spark, data_dir, price_set))
+    store.write(costed_lines(spark, data_dir, price_set))
     return MT.apply_corrections(store, TB.reading_corrections(spark, data_dir)).select(*C.CORRECTED_COLUMNS)
 
 
 def corrected_bill_delta(spark: SparkSession, data_dir: str, price_set: str | None = None) -> DataFrame:
     """How corrections change each unit's bill."""
-    lines = settle_spot(spark, data_dir, price_set)
+    lines = costed_lines(spark, data_dir, price_set)
     fixed = C.apply_corrections(lines, TB.reading_corrections(spark, data_dir))
     return C.corrected_bill_delta(lines, fixed)
 
@@ -465,8 +481,28 @@ def import_and_split(spark: SparkSession, data_dir: str, root: str | None = None
     return SP.import_and_split(TB.sheet_rows(spark, data_dir), root).select(*SH.SPLIT_COLUMNS)
 
 
+def import_price_workbooks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store raw market price workbooks in the price library, a set for each; the stored sets."""
+    root = root or fresh_path(spark, "price-workbooks")
+    found = MT.import_price_workbooks(TB.price_sheet_rows(spark, data_dir), root)
+    return found.select("price_set", "reading_date", "hour", "price", "price_ok", "n_rows", "row_no")
+
+
 # --------------------------------------------------------------- pipelines
 
+def bill_workbooks(spark: SparkSession, data_dir: str, price_set: str | None = None,
+                   out_root: str | None = None, levy: Decimal = B.DEFAULT_LEVY,
+                   margin: Decimal = B.DEFAULT_MARGIN) -> DataFrame:
+    """Import raw meter and price workbooks, settle and bill every subscriber in them.
+
+    Outputs go to ``out_root``, by default a new folder under the session's work root.
+    """
+    return SR.bill_workbooks(
+        TB.sheet_rows(spark, data_dir), TB.price_sheet_rows(spark, data_dir),
+        out_root or fresh_path(spark, "bill-workbooks"), price_set, levy, margin,
+    )
+
+
 def settle_and_bill(spark: SparkSession, data_dir: str, price_set: str | None = None,
                     out_root: str | None = None, levy: Decimal = B.DEFAULT_LEVY,
                     margin: Decimal = B.DEFAULT_MARGIN) -> DataFrame:
@@ -499,7 +535,7 @@ def monthly_settlement_summary(spark: SparkSession, data_dir: str, price_set: st
     The price set defaults to that of the newest import.
     """
     price_set = price_set or PR.newest_set_name(TB.price_rows(spark, data_dir))
-    return B.monthly_summary(settle_spot(spark, data_dir, price_set))
+    return B.monthly_summary(costed_lines(spark, data_dir, price_set))
 
 
 def rebill_stored_lines(spark: SparkSession, data_dir: str, price_set: str | None = None,
@@ -511,7 +547,7 @@ def rebill_stored_lines(spark: SparkSession, data_dir: str, price_set: str | Non
     """
     price_set = price_set or PR.newest_set_name(TB.price_rows(spark, data_dir))
     return SR.rebill_stored_lines(
-        settle_spot(spark, data_dir, price_set), TB.reading_corrections(spark, data_dir),
+        costed_lines(spark, data_dir, price_set), TB.reading_corrections(spark, data_dir),
         TB.subscriber_removals(spark, data_dir), out_root or fresh_path(spark, "rebill"),
     )
 
@@ -540,7 +576,7 @@ def price_true_up(spark: SparkSession, data_dir: str, final_set: str | None = No
     names = PR.newest_set_names(TB.price_rows(spark, data_dir), 2)
     final_set = final_set or next(iter(names), None)
     provisional = provisional_set or (names[1] if len(names) > 1 else final_set)
-    found = B.price_true_up(settle_spot(spark, data_dir, provisional), settle_spot(spark, data_dir, final_set))
+    found = B.price_true_up(costed_lines(spark, data_dir, provisional), costed_lines(spark, data_dir, final_set))
     return found if provisional_set or len(names) > 1 else found.limit(0)
 
 
@@ -549,14 +585,14 @@ def recommend_tariff(spark: SparkSession, data_dir: str, price_set: str | None =
     price_set = price_set or PR.newest_set_name(TB.price_rows(spark, data_dir))
     plans = T.load_tariff_plans(TB.tariff_plans(spark, data_dir))
     plans = T.update_tariff_plans(plans, TB.plan_changes(spark, data_dir))
-    return OF.recommend_tariff(settle_spot(spark, data_dir, price_set), plans)
+    return OF.recommend_tariff(costed_lines(spark, data_dir, price_set), plans)
 
 
 def tou_band_shift(spark: SparkSession, data_dir: str, price_set: str | None = None,
                    rates: dict[str, Decimal] = T.DEFAULT_RATES) -> DataFrame:
     """Energy each subscriber would have to move off peak; prices default to the newest import."""
     price_set = price_set or PR.newest_set_name(TB.price_rows(spark, data_dir))
-    return OF.tou_band_shift(settle_spot(spark, data_dir, price_set), rates)
+    return OF.tou_band_shift(costed_lines(spark, data_dir, price_set), rates)
 
 
 def fill_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltbill.functions import sql_parsing as Q
+from voltbill.operators.price_sheets import PRICE_SHEET_ROWS_SQL
 from voltbill.operators.prices import newest_set_sql
 from voltbill.operators.readings import TYPED_READINGS_SQL
 from voltbill.operators.settlement import SETTLE_SPOT_SQL
+from voltbill.operators.sheets import IMPORT_AND_SPLIT_SQL
 from voltbill.operators.tariffs import LOAD_TARIFF_PLANS_SQL
 
 DEFAULT_LEVY = Decimal("284.87")  # renewable support levy (YEKDEM), TL/MWh
@@ -284,6 +286,19 @@ SELECT batch, 'TOPLAM', '-', CAST(sum(total_mwh) AS DECIMAL(18,4)), NULL, NULL,
 FROM b GROUP BY batch
 """
 
+# Over the imported rows of raw workbooks: a file for each subscriber of a workbook.
+BILL_WORKBOOKS_SQL = f"""
+WITH meter_readings AS (
+  SELECT row_number() OVER () AS reading_id, batch, source || chr(1) || subscriber_id AS source, row_no,
+         subscriber_id, subscriber_name, date_text, hour_text, kwh_text, NULL::TIMESTAMP AS loaded_at
+  FROM ({IMPORT_AND_SPLIT_SQL})
+),
+price_rows AS (
+  SELECT * REPLACE (dense_rank() OVER (ORDER BY price_set) AS import_id) FROM ({PRICE_SHEET_ROWS_SQL})
+)
+SELECT * FROM ({SUBSCRIBER_BILLS_SQL})
+"""
+
 # From the second newest price set to the newest.
 PRICE_TRUE_UP_SQL = f"""
 SELECT p.batch, p.subscriber_id, p.total_mwh, p.amount AS provisional_amount, f.amount AS final_amount,

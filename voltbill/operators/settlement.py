@@ -188,7 +188,7 @@ def run_audit(frame: DataFrame) -> DataFrame:
     per_file = frame.groupBy("batch", "subscriber_id", "source").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.first("file_rejected").alias("rejected"),
-        F.count(F.when(remaining, F.col("kwh"))).alias("n_kwh_remaining"),
+        F.max((remaining & ~F.col("file_no_kwh")).cast("int")).alias("has_kwh"),
         F.sum(F.when(F.col("kept"), 1).otherwise(0)).alias("n_lines"),
         F.sum(F.when(F.col("kept") & F.col("price").isNull(), 1).otherwise(0)).alias("n_unpriced"),
         F.sum(F.when(F.col("kept"), F.col("mwh"))).alias("sum_mwh"),
@@ -200,7 +200,7 @@ def run_audit(frame: DataFrame) -> DataFrame:
         F.sum("n_rows").alias("n_rows"),
         F.count(F.lit(1)).alias("n_files"),
         F.sum(F.col("rejected").cast("int")).alias("n_files_rejected"),
-        F.sum("n_kwh_remaining").alias("n_kwh_remaining"),
+        F.max("has_kwh").alias("has_kwh"),
         F.sum("n_lines").alias("n_lines"),
         F.sum("n_unpriced").alias("n_unpriced"),
         F.sum("sum_mwh").alias("sum_mwh"),
@@ -213,7 +213,7 @@ def run_audit(frame: DataFrame) -> DataFrame:
         .when(F.col("n_files_rejected") == F.col("n_files"), "missing_columns")
         .when(~F.col("shares"), "no_date_overlap")
         .when(F.col("bad"), "bad_number")
-        .when(F.col("n_kwh_remaining") == 0, "no_consumption_column")
+        .when(F.col("has_kwh") == 0, "no_consumption_column")
         .when(F.coalesce(F.col("sum_mwh"), F.lit(0)) == 0, "zero_consumption")
         .otherwise("ok")
     )
@@ -344,7 +344,7 @@ SELECT batch, subscriber_id,
          THEN 'missing_columns'
        WHEN NOT coalesce(bool_or(unit_shares_date), false) THEN 'no_date_overlap'
        WHEN coalesce(bool_or(unit_bad), false) THEN 'bad_number'
-       WHEN count(CASE WHEN NOT file_rejected THEN kwh END) = 0 THEN 'no_consumption_column'
+       WHEN count(CASE WHEN NOT file_rejected AND NOT file_no_kwh THEN 1 END) = 0 THEN 'no_consumption_column'
        WHEN coalesce(sum(CASE WHEN kept THEN mwh END), 0) = 0 THEN 'zero_consumption'
        ELSE 'ok' END AS status,
   count(*) AS n_rows, count(DISTINCT source) AS n_files,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 METER_READINGS = "meter_readings"
 SHEET_ROWS = "sheet_rows"
 PRICE_ROWS = "price_rows"
+PRICE_SHEET_ROWS = "price_sheet_rows"
 PRICE_PAYLOADS = "price_payloads"
 TARIFF_PLANS = "tariff_plans"
 PLAN_CHANGES = "plan_changes"
@@ -54,6 +55,10 @@ def price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PRICE_ROWS)
 
 
+def price_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, PRICE_SHEET_ROWS)
+
+
 def price_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PRICE_PAYLOADS)
 
