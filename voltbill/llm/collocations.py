@@ -31,7 +31,7 @@ COVERED_PERCENT = 50
 TOP = 2000
 NO_LANGUAGE = "und"
 
-_SHARD_WORDS = 1 << 20
+_SHARD_WORDS = 1 << 19
 _TO_PIECES = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
 _BREAK = 0
 

@@ -207,7 +207,7 @@ def may_link(a: str, b: str, min_percent: int) -> Column:
 def linked_sets(texts: Texts, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Edges ``a, b`` that connect the keys of all sets which share ``min_percent``.
 
-    First every set is compared with two others at each of its rare n-grams.  Then
+    First every set is compared with up to four others at each of its rare n-grams.  Then
     the sets that still aren't connected, but meet, are compared pair by pair.
     """
     send = texts.docs.sparkSession.sparkContext.broadcast
@@ -219,18 +219,18 @@ def linked_sets(texts: Texts, min_percent: int = MIN_PERCENT) -> DataFrame:
     met = stage(met, "met")
     grams = prefix_grams(texts, frequencies, min_percent, send(filled_slots(met)))
     grams = stage(grams.join(met, "gram").dropDuplicates(["gram", "set_key"]), "grams")
-    keys = stage(grams.select("set_key").distinct(), "keys")
-    sets = stage(_of_keys(texts, send(filled_slots(keys))).join(keys, "set_key").dropDuplicates(["set_key"]), "sets")
 
     own = F.struct("set_key", "size", "at")
-    ends = grams.groupBy("gram").agg(F.min(own).alias("first"), F.max(own).alias("last"))
+    # The same few sets are chosen at most n-grams of a group of near copies.
+    chosen = [choose(own, order) for order in ("set_key", F.xxhash64("set_key")) for choose in (F.min_by, F.max_by)]
+    ends = grams.groupBy("gram").agg(F.array(*chosen).alias("ends"))
     stars = (
         grams.select("gram", own.alias("a")).join(ends, "gram")
-        .select("a", F.explode(F.array("first", "last")).alias("b"))
+        .select("a", F.explode("ends").alias("b"))
         .where(F.col("a.set_key") != F.col("b.set_key")).where(may_link("a", "b", min_percent))
     )
     tested = _distinct_pairs(stars)
-    found = stage(verified(tested, sets, min_percent), "links")
+    found = stage(verified(tested, texts, min_percent), "links")
 
     roots = connected_components(found).withColumnRenamed("node", "set_key")
     rooted = grams.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
@@ -243,7 +243,7 @@ def linked_sets(texts: Texts, min_percent: int = MIN_PERCENT) -> DataFrame:
     apart = F.col("a.root") < F.col("b.root")
     rest = a.join(b, ["gram", "slice"]).where(apart & may_link("a", "b", min_percent))
     rest = _distinct_pairs(rest).join(tested, ["a", "b"], "left_anti")
-    return found.unionByName(verified(stage(rest, "pairs"), sets, min_percent))
+    return found.unionByName(verified(stage(rest, "pairs"), texts, min_percent))
 
 
 def _of_keys(texts: Texts, wanted: Broadcast) -> DataFrame:
@@ -262,13 +262,17 @@ def _distinct_pairs(met: DataFrame) -> DataFrame:
     return stage(met.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), "pairs")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """The pairs ``a, b`` whose sets share ``min_percent`` of their union.
+def verified(pairs: DataFrame, texts: Texts, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """Edges that connect the pairs ``a, b`` whose sets share ``min_percent`` of their union.
 
     Pairs are dealt to cells by both keys, so a set travels once for each cell it is
-    needed in, not for each pair, and a task holds the sets of one cell at a time.
+    needed in, not for each pair, and a task holds the sets of one cell at a time.  A
+    cell has fewer edges than sets: pairs that are connected there already are skipped.
     """
-    side = max(1, -(-sets.count() // _CELL_SETS))
+    keys = stage(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), "keys")
+    wanted_keys = texts.docs.sparkSession.sparkContext.broadcast(filled_slots(keys))
+    sets = _of_keys(texts, wanted_keys).join(keys, "set_key").dropDuplicates(["set_key"])
+    side = max(1, -(-keys.count() // _CELL_SETS))
     row, column = (F.pmod(F.xxhash64(c), F.lit(side)) for c in "ab")
     dealt = pairs.withColumn("cell", row * side + column)
     partners = dealt.select("cell", F.col("a").alias("set_key"), F.col("b").alias("partner")).unionByName(
@@ -299,15 +303,26 @@ def _links(
     sets: dict[int, np.ndarray], waiting: list[tuple[int, list[int]]], min_percent: int
 ) -> Iterator[tuple[int, int]]:
     spread = {key: np.diff(np.searchsorted(own, _CUTS), prepend=0, append=len(own)) for key, own in sets.items()}
+    parent = {key: key for key in sets}
+
+    def root(key: int) -> int:
+        while parent[key] != key:
+            parent[key] = key = parent[parent[key]]
+        return key
+
     for key, partners in waiting:
         own = sets[key]
         total = np.array([len(own) + len(sets[p]) for p in partners])
         # No more can be common than the smaller number between any two cuts.
         most = np.minimum(spread[key], np.stack([spread[p] for p in partners])).sum(axis=1)
         for k in np.flatnonzero(most * (100 + min_percent) >= total * min_percent):
+            a, b = root(key), root(partners[k])
+            if a == b:
+                continue
             other = sets[partners[k]]
             common = int((own[np.minimum(np.searchsorted(own, other), len(own) - 1)] == other).sum())
             if 100 * common >= min_percent * (total[k] - common):
+                parent[a] = b
                 yield key, partners[k]
 
 
