@@ -116,6 +116,19 @@ def price_library_select(spark: SparkSession, data_dir: str, name: str | None =
     )
 
 
+def complete_price_set(spark: SparkSession, data_dir: str, price_set: str | None = None,
+                       root: str | None = None) -> DataFrame:
+    """Store a price set with gaps filled from market responses; its hours and their origin.
+
+    The set defaults to that of the newest import.
+    """
+    raw_prices = TB.price_rows(spark, data_dir)
+    return MT.complete_price_set(
+        raw_prices, TB.price_payloads(spark, data_dir), root or fresh_path(spark, "completed-prices"),
+        price_set or PR.newest_set_name(raw_prices),
+    )
+
+
 def complete_price_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of each set and whether all 24 hours are priced."""
     return PR.complete_price_days(PR.price_library(TB.price_rows(spark, data_dir)))
@@ -716,6 +729,20 @@ def export_summary_workbooks(spark: SparkSession, data_dir: str, price_set: str
     return SR.read_summary_workbooks(written, base)
 
 
+def export_costed_workbooks(spark: SparkSession, data_dir: str, price_set: str | None = None,
+                            base: str | None = None) -> DataFrame:
+    """Write each meter file again with price and cost per reading; the rows the files hold.
+
+    The price set defaults to that of the newest import, ``base`` to a new
+    folder under the session's work root.
+    """
+    raw_prices = TB.price_rows(spark, data_dir)
+    return SR.export_costed_workbooks(
+        TB.meter_readings(spark, data_dir), raw_prices, base or fresh_path(spark, "costed-workbooks"),
+        price_set or PR.newest_set_name(raw_prices),
+    )
+
+
 def split_by_subscriber(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Store typed readings partitioned by subscriber; report the partitions."""
     out_path = out_path or fresh_path(spark, "split-by-subscriber")
