@@ -1,6 +1,7 @@
 import base64
 import gzip
 from hashlib import sha1
+from types import SimpleNamespace
 
 from voltbill.llm import warc_archive
 
@@ -45,3 +46,22 @@ def test_no_pages(spark, tmp_path):
     archives = warc_archive.write_archives(pages, root=str(tmp_path))
     assert archives.files == []
     assert warc_archive.look_up(pages, archives, str(tmp_path)).count() == 0
+
+
+def test_reads_are_split_by_the_size_of_the_records(spark, tmp_path, monkeypatch):
+    rows = [(k, f"http://h.org/{k}", f"{k} " * 500, "own") for k in range(50)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, size string")
+    archives = warc_archive.write_archives(pages, root=str(tmp_path))
+    total = archives.captures.agg({"size": "sum"}).first()[0]
+    monkeypatch.setattr(warc_archive, "READ_BYTES", total // 5)
+    found = warc_archive.read_captures(warc_archive.look_up(pages, archives, str(tmp_path)), str(tmp_path))
+    assert found.rdd.getNumPartitions() >= 5
+    assert sorted(int(r.record_id) for r in found.collect()) == list(range(50))
+
+
+def test_spark_names_for_object_stores(monkeypatch):
+    asked = []
+    monkeypatch.setattr(warc_archive, "fs", SimpleNamespace(FileSystem=SimpleNamespace(from_uri=asked.append)))
+    for uri in ("s3a://bucket/a", "s3://bucket/a", "file:/tmp/a", "/tmp/a"):
+        warc_archive.open_store(uri)
+    assert asked == ["s3://bucket/a", "s3://bucket/a", "/tmp/a", "/tmp/a"]

@@ -34,6 +34,8 @@ from voltbill.session import fresh_path, stage
 # An archive is closed once it has this many bytes.
 ARCHIVE_BYTES = 1_000_000_000
 BLOCK_LINES = 2_000
+# Compressed records that one task reads.
+READ_BYTES = 32_000_000
 _FOOTER = "<QQ"  # where the directory starts, and its size
 _WARC_DATE = "1970-01-01T00:00:00Z"
 
@@ -47,9 +49,14 @@ class Archives:
 
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a location; a plain path is a local one."""
+    """The file system and path of a location; a plain path is a local one.
+
+    Spark's schemes for object stores, ``s3a`` and ``s3n``, mean ``s3`` here.
+    """
     if uri.startswith("file:"):
         uri = "/" + uri[5:].lstrip("/")
+    elif uri.startswith(("s3a:", "s3n:")):
+        uri = "s3" + uri[3:]
     return fs.FileSystem.from_uri(uri)
 
 
@@ -248,7 +255,7 @@ def look_up(wanted: DataFrame, archives: Archives, root_of: str) -> DataFrame:
 
 
 def read_captures(found: DataFrame, root_of: str) -> DataFrame:
-    """Read records by range, in the order of their archives.
+    """Read records by range, in the order of their archives, in tasks of about ``READ_BYTES``.
 
     Returns ``record_id, record_type, refers_to`` (page numbers as text; null if
     empty), ``url``, ``payload`` (null for a revisit), ``payload_bytes`` and
@@ -284,7 +291,10 @@ def read_captures(found: DataFrame, root_of: str) -> DataFrame:
             if rows:
                 yield _batch(rows, names)
 
-    return found.repartitionByRange("path", "start").sortWithinPartitions("path", "start").mapInArrow(
+    # The pointers are small, whatever they point to, so the number of tasks is set here.
+    found = stage(found, "found")
+    tasks = -(-(found.agg(F.sum("size")).first()[0] or 0) // READ_BYTES)
+    return found.repartitionByRange(max(1, tasks), "path", "start").sortWithinPartitions("path", "start").mapInArrow(
         read,
         "record_id string, record_type string, refers_to string, url string, payload binary,"
         " payload_bytes long, payload_digest string",
