@@ -665,23 +665,14 @@ def stream_daily_consumption(spark: SparkSession, data_dir: str, lateness_days:
     """Daily consumption per unit from readings that arrived before the day closed.
 
     A day closes ``lateness_days`` days after it ends; later readings never
-    count.  With ``closed_only`` only days already closed by the latest load
-    time seen are returned (final figures); otherwise every day so far.
+    count.  Days are appended to ``<root>/state/closed`` as they close, and again
+    when they change.  With ``closed_only`` those days are returned as last
+    emitted; otherwise every day so far.
     """
     root = _stream_root(spark, "stream-daily-consumption", root)
-    job = _run_file_stream(spark, data_dir, root, ST.daily_partials(lateness_days))
-    days = job.current().groupBy("batch", "subscriber_id", "reading_date").agg(
-        F.coalesce(F.sum("kwh"), F.lit(0)).cast("decimal(28,6)").alias("kwh"),
-        F.sum("n_readings").cast("bigint").alias("n_readings"),
-        F.count_distinct("hour").alias("n_hours"),
-    )
-    if not closed_only:
-        return days
-    seen = job.raw_rows().agg(F.max("loaded_at")).first()[0]
-    closes = F.timestamp_add(
-        "DAY", F.lit(1 + int(lateness_days)), F.col("reading_date").cast("timestamp_ntz")
-    )
-    return days.where(closes <= F.lit(seen).cast("timestamp_ntz"))
+    job = ST.ClosedDays(spark, f"{root}/state", lateness_days)
+    job.run(ST.meter_reading_stream(spark, data_dir), f"{root}/checkpoint")
+    return job.closed() if closed_only else job.days()
 
 
 def stream_reading_quarantine(spark: SparkSession, data_dir: str,
