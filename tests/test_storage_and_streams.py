@@ -173,3 +173,12 @@ def test_export_gives_colliding_ids_their_own_files(spark, tmp_path):
     scanned = WB.scan_workbooks(spark, os.path.dirname(paths["A/7"])).collect()
     headers = {r.source: r.cells for r in scanned if r.row_no == 0}
     assert all(h == ["Abone No", "Tarih", "Saat", "Aktif Çekiş"] for h in headers.values())
+
+
+def test_a_new_default_price_set_bills_finished_batches_again(spark, tmp_path):
+    readings = meter_frame(spark, [(1, "b", "f", 2, "7", None, "01.03.2024", "0", "1000")])
+    first = price_frame(spark, [("01.03.2024", "0", "100")], "m")
+    both = first.unionByName(price_frame(spark, [("01.03.2024", "0", "300")], "a", 2))
+    for prices, expected in ((first, 100), (both, 300)):
+        bills = SR.resume_settlement(readings, prices, str(tmp_path), levy=0, margin=0)
+        assert [int(b.amount) for b in bills.where("subscriber_id = '7'").collect()] == [expected]

@@ -168,11 +168,10 @@ def reading_quarantine(raw: DataFrame) -> DataFrame:
     )
 
 
-def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split typed readings into (clean rows, quarantined rows with reasons)."""
-    q = quarantine_reasons(typed_readings(raw))
-    clean = q.where(F.size("reasons") == 0).select(*READING_COLUMNS)
-    bad = q.where(F.size("reasons") > 0).select(
+def split_quarantine(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split readings with reasons into (clean rows, quarantined rows with reasons)."""
+    clean = checked.where(F.size("reasons") == 0).select(*READING_COLUMNS)
+    bad = checked.where(F.size("reasons") > 0).select(
         "reading_id", "batch", "source", "row_no", "reasons"
     )
     return clean, bad
