@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltbill.operators import analytics as AN
+from voltbill.operators import bill_changes as BC
 from voltbill.operators import billing as B
 from voltbill.operators import corrections as C
+from voltbill.operators import daily_meters as DM
+from voltbill.operators import deliveries as DL
 from voltbill.operators import gaps as G
 from voltbill.operators import market as M
 from voltbill.operators import offers as OF
@@ -593,6 +596,27 @@ def price_true_up(spark: SparkSession, data_dir: str, final_set: str | None = No
     return found if provisional_set or len(names) > 1 else found.limit(0)
 
 
+def bill_change_drivers(spark: SparkSession, data_dir: str, price_set: str | None = None,
+                        levy=B.DEFAULT_LEVY, margin=B.DEFAULT_MARGIN) -> DataFrame:
+    """Why each subscriber's monthly bill changed: energy, market level or hours of use.
+
+    Counts each meter file once, in its latest delivery; prices default to the newest import.
+    """
+    raw_prices = TB.price_rows(spark, data_dir)
+    price_set = price_set or PR.newest_set_name(raw_prices)
+    lines = S.settle_spot(DL.latest_deliveries(TB.meter_readings(spark, data_dir)), raw_prices, price_set)
+    return BC.bill_change_drivers(BC.monthly_use(lines, PR.price_library(raw_prices), price_set), levy, margin)
+
+
+def bill_daily_meters(spark: SparkSession, data_dir: str, price_set: str | None = None,
+                      levy=B.DEFAULT_LEVY, margin=B.DEFAULT_MARGIN) -> DataFrame:
+    """Bills for meters that deliver daily totals; prices default to the newest import."""
+    raw_prices = TB.price_rows(spark, data_dir)
+    return DM.bill_daily_meters(
+        _typed(spark, data_dir), PR.price_library(raw_prices), price_set or PR.newest_set_name(raw_prices), levy, margin,
+    )
+
+
 def recommend_tariff(spark: SparkSession, data_dir: str, price_set: str | None = None) -> DataFrame:
     """Each subscriber's cheapest offer among all plans; prices default to the newest import."""
     price_set = price_set or PR.newest_set_name(TB.price_rows(spark, data_dir))
