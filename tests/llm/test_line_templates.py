@@ -1,6 +1,8 @@
 from itertools import combinations
 
-from voltbill.llm import line_templates
+import numpy as np
+
+from voltbill.llm import line_pieces, line_templates
 
 PASSAGE = " ".join(f"shared{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60))
 
@@ -88,6 +90,23 @@ def test_passages_without_full_stops_or_commas_are_found_inside_of_lines(docs):
         assert found[k].count("shared") <= 20
 
 
-def test_parts_of_a_line_join_to_the_line():
-    for line in [b"", b" ", b"a, b. c", b", . , " * 30, b"one, two. " * 20, b"five words and a comma, then  more. " * 5, b"no  stop at 1 \t" * 20]:
-        assert b"".join(part for part, _ in line_templates.parse_clauses(line)) == line
+def test_pieces_cover_all_words_and_are_cut_alike_anywhere():
+    lines = [b"", b" ", b"a, b. c", b", . , " * 30, b"one, two. " * 20, b"five words and a comma, then  more. " * 5, b"no  stop at 1 \t" * 20, b"a " * 9_000]
+    pieces = line_pieces.cut_texts(lines)
+    found = [pieces.data[a:b].tobytes().split() for a, b in zip(pieces.start, pieces.end)]
+    for k, line in enumerate(lines):
+        assert [w for words, text in zip(found, pieces.text) if text == k for w in words] == line.split()
+    assert [len(words) for words in found] == pieces.words.tolist()
+    assert line_pieces.without(pieces, pieces.own & False, pieces.own & False, lines) == lines
+    passage = PASSAGE.encode()
+    one, other = (set(line_pieces.cut_texts([b"x " * n + passage + b" y" * n]).key.tolist()) for n in (30, 47))
+    assert len(one & other) >= 8
+
+
+def test_cuts_take_the_smallest_rank_first():
+    ranks = np.random.default_rng(1).integers(0, 40, 500).astype(np.uint64)
+    taken = []
+    for i in np.argsort(ranks, kind="stable"):
+        if all(abs(i - other) >= line_pieces.CLAUSE_WORDS for other in taken):
+            taken.append(i)
+    assert np.flatnonzero(line_pieces._cuts(ranks)).tolist() == sorted(taken)

@@ -14,30 +14,20 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
-from itertools import groupby, pairwise
-from zlib import crc32
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltbill.llm.frames import free_name, utf8
+from voltbill.llm.line_pieces import blocks, cut_texts, recurring_runs, without
 from voltbill.session import stage
 
-LEADING_WORDS = 3
 # Share of positions that a line must have in common with a template.
 SIMILARITY = 0.8
 MIN_DOCUMENTS = 3
-# Lines of this many words are cut into clauses.  Of such a line, runs of
-# recurring clauses with this many words in all are dropped.
-PASSAGE_WORDS = 20
-# Shorter clauses say too little to recur by themselves; they go with their neighbours.
-CLAUSE_WORDS = 4
-# Clauses of this many words are cut into pieces of ``CLAUSE_WORDS`` or more.
-LONG_CLAUSE_WORDS = 12
 # A document is a copy as a whole if one other holds this percentage of its words.
 COPY_PERCENT = 90
 # Documents are compared with those that share this percentage of their words as
@@ -48,77 +38,6 @@ FIELD = b"<*>"
 # Slots of the filter that spares most lines the second pass; always this many.
 _SLOT_BITS = 25
 _HAS_DIGIT = re.compile(rb"\d")
-_DIGITS = b"0123456789"
-
-
-Parsed = tuple[int, list[bytes]]
-
-
-def parse_line(line: bytes, least: int = 1) -> Parsed | None:
-    """The leaf of a line, and its words with numbers made fields.
-
-    None for a line of under ``least`` words.
-    """
-    words = line.split()
-    if len(words) < least:
-        return None
-    if len(line.translate(None, _DIGITS)) < len(line):
-        words = _with_fields(words)
-    return _signed(xxhash.xxh64_intdigest(b" ".join(words[:LEADING_WORDS]), len(words))), words
-
-
-def line_key(words: list[bytes]) -> int:
-    """The same for lines that differ in numbers only."""
-    return _signed(xxhash.xxh64_intdigest(b" ".join(words)))
-
-
-def parse_clauses(line: bytes) -> list[tuple[bytes, Parsed | None]]:
-    """The parts of a line, which joined give the line again, each parsed.
-
-    A long line is cut after full stops and commas, and its clauses into pieces.
-    A short one, and one without any clause of ``CLAUSE_WORDS``, is a single part.
-    """
-    if line.count(b" ") >= PASSAGE_WORDS:
-        cut = line.replace(b". ", b". \n").replace(b", ", b", \n").split(b"\n")
-        clauses = [(piece, parse_line(piece, CLAUSE_WORDS)) for clause in cut for piece in cut_clause(clause)]
-        if any(parsed for _, parsed in clauses):
-            return clauses
-    return [(line, parse_line(line))]
-
-
-def cut_clause(clause: bytes) -> list[bytes]:
-    """The pieces of a clause; those of a long one are under twice ``CLAUSE_WORDS`` long.
-
-    Words are taken by their hashes, smallest first, and the clause is cut before
-    each that leaves ``CLAUSE_WORDS`` to both sides.  So only nearby words decide
-    on a cut, and the same passage is cut alike in any surroundings.
-    """
-    if clause.count(b" ") < LONG_CLAUSE_WORDS:
-        return [clause]
-    words = clause.split(b" ")
-    ranks = list(map(crc32, _with_fields(words) if len(clause.translate(None, _DIGITS)) < len(clause) else words))
-    taken, bounds = bytearray(len(words)), [0]
-    for i in sorted(range(CLAUSE_WORDS, len(words) - CLAUSE_WORDS + 1), key=ranks.__getitem__):
-        if taken.find(1, i - CLAUSE_WORDS + 1, i + CLAUSE_WORDS) < 0:
-            taken[i] = 1
-            bounds.append(i)
-    bounds.sort()
-    pieces = [b" ".join(words[a:b]) + b" " for a, b in pairwise(bounds)]
-    return [*pieces, b" ".join(words[bounds[-1] :])]
-
-
-def recurring_runs(parts: list[Parsed | None], recurs: Callable[[Parsed], bool]) -> Iterator[range]:
-    """The stretches of a line that recur: all of it, or ``PASSAGE_WORDS`` at least."""
-    at = 0
-    for found, run in groupby([parsed is None or recurs(parsed) for parsed in parts]):
-        start, at = at, at + sum(1 for _ in run)
-        own = [i for i in range(start, at) if parts[i]] if found else []
-        if not own:
-            continue
-        if at - start == len(parts):
-            yield range(len(parts))
-        elif sum(len(parts[i][1]) for i in own) >= PASSAGE_WORDS:
-            yield range(own[0], own[-1] + 1)
 
 
 def merge_lines(lines: Iterator[tuple[int, int, list[bytes]]]) -> Iterator[tuple[int, int, bytes]]:
@@ -178,38 +97,36 @@ def _recurring(docs: DataFrame, min_documents: int) -> DataFrame:
     filled = _frequent_leaves(keyed, min_documents)
     shared = docs.sparkSession.sparkContext.broadcast(filled)
 
-    def frequent(parsed: Parsed) -> bool:
-        slot = parsed[0] >> (64 - _SLOT_BITS) & ((1 << _SLOT_BITS) - 1)
-        return bool(shared.value[slot >> 3] >> (slot & 7) & 1)
-
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filter_bits = np.frombuffer(shared.value, np.uint8)
         sent: set[int] = set()  # one row of a key has to carry its text, not all
         for batch in batches:
-            rows = []
-            for k, text in enumerate(utf8(batch.column(1))):
-                own, times, total = {}, Counter(), 0
-                for line in text.split(b"\n"):
-                    parts = [parsed for _, parsed in parse_clauses(line)]
-                    total += sum(len(parsed[1]) for parsed in parts if parsed)
-                    for run in recurring_runs(parts, frequent):
-                        found = [(line_key(parts[i][1]), parts[i]) for i in run if parts[i]]
-                        own.update(found)
-                        times.update(key for key, _ in found)
-                for key, (leaf, words) in own.items():
-                    line = None if key in sent else b" ".join(words)
-                    rows.append((k, leaf, key, line, times[key] * len(words), total))
+            done = 0
+            for texts in blocks(utf8(batch.column(1))):
+                pieces = cut_texts(texts)
+                slot = pieces.leaf.view(np.uint64) >> np.uint64(64 - _SLOT_BITS)
+                frequent = (filter_bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                inside, _ = recurring_runs(pieces, frequent)
+                at = np.flatnonzero(inside & pieces.own)
+                at = at[np.lexsort((pieces.key[at], pieces.text[at]))]
+                new = (np.diff(pieces.key[at], prepend=0) != 0) | (np.diff(pieces.text[at], prepend=-1) != 0)
+                times, at = np.diff(np.flatnonzero(new), append=len(new)), at[new]
+                total = np.bincount(pieces.text, pieces.words * pieces.own, len(texts)).astype(np.int64)
+                lines = []
+                for key, a, b in zip(pieces.key[at].tolist(), pieces.start[at].tolist(), pieces.end[at].tolist(), strict=True):
+                    lines.append(None if key in sent else _with_fields(pieces.data[a:b].tobytes()))
                     sent.add(key)
-            if len(sent) > 500_000:
-                sent.clear()
-            at, *columns = zip(*rows) if rows else ((),) * 6
-            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *(batch.column(c).take(pa.array(at, pa.int64())) for c in (0, 2)),
-                    *(pa.array(c, t) for c, t in zip(columns, kinds, strict=True)),
-                ],
-                names=["doc_id", "row_key", "leaf", "line_key", "line", "words", "all_words"],
-            )
+                if len(sent) > 500_000:
+                    sent.clear()
+                rows = pa.array(done + pieces.text[at])
+                done += len(texts)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(rows), batch.column(2).take(rows), pa.array(pieces.leaf[at]), pa.array(pieces.key[at]),
+                        pa.array(lines, pa.binary()), pa.array(times * pieces.words[at]), pa.array(total[pieces.text[at]]),
+                    ],
+                    names=["doc_id", "row_key", "leaf", "line_key", "line", "words", "all_words"],
+                )
 
     id_kind = docs.schema["doc_id"].dataType.simpleString()
     kinds = "row_key long, leaf long, line_key long, line binary, words long, all_words long"
@@ -276,8 +193,15 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *columns, dropped = batch.columns
-            rows = zip(columns[at].to_pylist(), dropped.to_pylist(), strict=True)
-            texts = [_without(text, keys) if text and keys else text for text, keys in rows]
+            texts = columns[at].to_pylist()
+            drops = dropped.to_pylist()
+            shortened = [k for k, keys in enumerate(drops) if keys and texts[k]]
+            done = 0
+            for block in blocks(texts[k].encode() for k in shortened):
+                rows = shortened[done : done + len(block)]
+                done += len(block)
+                for k, text in zip(rows, without_lines(block, [drops[k] for k in rows]), strict=True):
+                    texts[k] = text.decode()
             columns[at] = pa.array(texts, columns[at].type)
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
@@ -329,15 +253,14 @@ def whole_copies(found: DataFrame) -> DataFrame:
     return same.union(compared.mapInArrow(held, "row_key long")).distinct()
 
 
-def _without(text: str, dropped: list[int]) -> str:
-    lines = [parse_clauses(line) for line in text.encode().split(b"\n")]
-    gone = set(dropped)
-    kept = []
-    for line in lines:
-        out = {i for run in recurring_runs([p for _, p in line], lambda p: line_key(p[1]) in gone) for i in run}
-        if len(out) < len(line):
-            kept.append(b"".join(part for i, (part, _) in enumerate(line) if i not in out))
-    return b"\n".join(kept).decode()
+def without_lines(texts: list[bytes], dropped: list[list[int]]) -> list[bytes]:
+    """Each text without the stretches that its own ``dropped`` line keys make up."""
+    pieces = cut_texts(texts)
+    # Keys count for one text only, so the text's number goes into them.
+    apart = np.arange(len(texts)) * 0x2545F4914F6CDD1D
+    gone = np.concatenate([np.array(keys, np.int64) ^ mark for keys, mark in zip(dropped, apart, strict=True)])
+    inside, whole = recurring_runs(pieces, np.isin(pieces.key ^ apart[pieces.text], gone))
+    return without(pieces, inside, whole, texts)
 
 
 def _frequent_leaves(keyed: DataFrame, min_documents: int) -> bytes:
@@ -349,11 +272,9 @@ def _frequent_leaves(keyed: DataFrame, min_documents: int) -> bytes:
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for text in utf8(batch.column(0)):
-                parts = (part for line in text.split(b"\n") for part in parse_clauses(line))
-                found.extend({piece: parsed[0] for piece, parsed in parts if parsed}.values())
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["leaf"])
+            for texts in blocks(utf8(batch.column(0))):
+                pieces = cut_texts(texts)
+                yield pa.RecordBatch.from_arrays([pa.array(pieces.leaf[pieces.own])], names=["leaf"])
 
     slot = F.shiftrightunsigned("leaf", 64 - _SLOT_BITS)
     frequent = (
@@ -380,9 +301,6 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _signed(value: int) -> int:
-    return value - (1 << 64) if value >> 63 else value
-
-
-def _with_fields(words: list[bytes]) -> list[bytes]:
-    return [FIELD if _HAS_DIGIT.search(w) else w for w in words]
+def _with_fields(line: bytes) -> bytes:
+    words = line.split()
+    return b" ".join([FIELD if _HAS_DIGIT.search(w) else w for w in words] if _HAS_DIGIT.search(line) else words)
