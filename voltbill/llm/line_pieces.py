@@ -8,6 +8,7 @@ cut, so the same passage is cut alike in any surroundings.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -22,7 +23,7 @@ CLAUSE_WORDS = 4
 # Clauses of this many words are cut into pieces of ``CLAUSE_WORDS`` or more.
 LONG_CLAUSE_WORDS = 12
 # Texts are cut in blocks of this many bytes; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 # Ordinary clauses need under ten rounds of cuts; one word repeated for long needs more.
 _CUT_ROUNDS = 32
 
@@ -146,7 +147,7 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
             continue
         low, high = starts[a], starts[b] if b < len(starts) else len(data)
         own = starts[a:b] - low
-        sums = np.add.reduceat(_CODES[data[low:high]] * _powers(_BASE, high - low), own)
+        sums = np.add.reduceat(_CODES[data[low:high]] * _powers(_BASE, int(high - low)), own)
         hashes[a:b] = sums * _powers(pow(_BASE, -1, 1 << 64), int(own[-1]) + 1)[own]
     hashes = _mixed(hashes)
     digits = np.flatnonzero((data >= 48) & (data <= 57))
@@ -159,24 +160,31 @@ def _cuts(ranks: np.ndarray) -> np.ndarray:
 
     Each round takes all words that come before their neighbours, the left one of equals.
     """
-    n, reach = len(ranks), CLAUSE_WORDS - 1
+    reach = CLAUSE_WORDS - 1
     padded = np.pad(ranks, reach, constant_values=_NEVER)
     near = np.arange(-reach, reach + 1)
-    taken = np.zeros(n, bool)
+    taken = np.zeros(len(ranks), bool)
+    rest = np.flatnonzero(padded != _NEVER)
     for _ in range(_CUT_ROUNDS):
-        own = padded[reach : reach + n]
-        first = own != _NEVER
-        for k in range(1, reach + 1):
-            first &= (own < padded[reach - k : reach - k + n]) & (own <= padded[reach + k : reach + k + n])
-        at = np.flatnonzero(first)
-        if not len(at):
+        if not len(rest):
             break
-        taken[at] = True
-        padded[(at[:, None] + reach + near).ravel()] = _NEVER
+        own = padded[rest]
+        first = np.ones(len(rest), bool)
+        for k in range(1, reach + 1):
+            first &= (own < padded[rest - k]) & (own <= padded[rest + k])
+        at = rest[first]
+        taken[at - reach] = True
+        padded[(at[:, None] + near).ravel()] = _NEVER
+        rest = rest[padded[rest] != _NEVER]
     return taken
 
 
 def _powers(base: int, count: int) -> np.ndarray:
+    return _power_table(base, max(2 * BLOCK_BYTES, 1 << count.bit_length()))[:count]
+
+
+@lru_cache(maxsize=2)
+def _power_table(base: int, count: int) -> np.ndarray:
     powers = np.full(count, base, np.uint64)
     powers[0] = 1
     return np.cumprod(powers, dtype=np.uint64)
