@@ -60,6 +60,17 @@ def test_pages_made_of_shared_notices_are_no_copies(docs):
     assert texts(line_templates.drop_recurring_lines(docs(*rows, *copies))) == expected
 
 
+def test_copies_are_found_whoever_else_uses_their_lines(docs):
+    """Smaller and larger ids use each line too, one each; the words are made up."""
+    words = lambda mark: " ".join(f"{mark}{chr(97 + k)}" for k in range(10))
+    shared = [words(f"line{chr(97 + k)}") for k in range(12)]
+    users = [(base + k, f"{line}\n{words(f'own{chr(97 + k)}{side}')}") for base, side in ((0, 'low'), (100, 'high')) for k, line in enumerate(shared)]
+    copies = [(50, "\n".join(shared)), (51, "\n".join([*shared[:11], words("other")]))]
+    found = dict(texts(line_templates.drop_recurring_lines(docs(*users, *copies))))
+    assert found[50] == copies[0][1] and found[51] == copies[1][1]
+    assert found[0] == users[0][1] and found[100] == users[12][1].split("\n")[1]
+
+
 def test_a_line_repeated_in_one_document_does_not_recur(docs):
     rows = [(1, "again and again\n" * 9), (2, "something else")]
     assert texts(line_templates.drop_recurring_lines(docs(*rows))) == set(rows)

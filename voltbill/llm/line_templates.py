@@ -30,8 +30,9 @@ SIMILARITY = 0.8
 MIN_DOCUMENTS = 3
 # A document is a copy as a whole if one other holds this percentage of its words.
 COPY_PERCENT = 90
-# Documents are compared with those that share this percentage of their words as
-# the first or last to use a template: 20 at most.
+# Documents are first compared with those that share this percentage of their words as
+# the first or last to use a template, 20 at most; where none is a copy, with all others
+# that can be one.
 CANDIDATE_PERCENT = 10
 FIELD = b"<*>"
 
@@ -90,8 +91,8 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
 def _recurring(docs: DataFrame, min_documents: int) -> DataFrame:
     """As ``recurring_lines``, with what it takes to tell copies.
 
-    ``words`` of the document that the line makes up, of ``all_words``, and the
-    ``first`` and ``last`` row that use the template.
+    ``words`` of the document that the line makes up, of ``all_words``, the
+    ``first`` and ``last`` row that use the template, and the number of its ``users``.
     """
     keyed = docs.select("doc_id", "text", _row_key().alias("row_key"))
     filled = _frequent_leaves(keyed, min_documents)
@@ -158,7 +159,7 @@ def _recurring(docs: DataFrame, min_documents: int) -> DataFrame:
     recurring = (
         used.groupBy("template_key").agg(F.count("*").alias("n"), F.min(user).alias("first"), F.max(user).alias("last"))
         .where(F.col("n") >= min_documents)
-        .select("template_key", F.col("first.row_key").alias("first"), F.col("last.row_key").alias("last"))
+        .select("template_key", F.col("first.row_key").alias("first"), F.col("last.row_key").alias("last"), F.col("n").alias("users"))
     )
     wanted = templates.join(recurring, "template_key")
     return lines.select("doc_id", "row_key", "line_key", "words", "all_words").join(wanted, "line_key")
@@ -174,7 +175,7 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     lines and all other columns stay, and the order of lines does.
     """
     key, drops = (free_name(docs, base) for base in ("row_key_", "drops_"))
-    line = F.struct("line_key", "template_key", "words", "first", "last")
+    line = F.struct("line_key", "template_key", "words", "first", "last", "users")
     found = stage(
         _recurring(docs, min_documents).groupBy("row_key")
         .agg(F.collect_set(line).alias("lines"), F.max("all_words").alias("all_words")),
@@ -211,8 +212,10 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
 def whole_copies(found: DataFrame) -> DataFrame:
     """The ``row_key`` of documents of which one other holds ``COPY_PERCENT`` of the words.
 
-    ``found`` has the recurring ``lines`` of each document.  The other is one with
-    the same templates, or one that is often the first or last to use them.
+    ``found`` has the recurring ``lines`` of each document.  Most copies have the same
+    templates as another, or show against the first and last users of their templates.
+    For the rest every user of their rarest templates is tried, as many templates as
+    a copy can't do without, so none is overlooked.
     """
     template_keys = F.array_sort(F.array_distinct(F.col("lines.template_key")))
     recurring = F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["words"])
@@ -243,14 +246,40 @@ def whole_copies(found: DataFrame) -> DataFrame:
                     keys.append(row["row_key"])
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64())], names=["row_key"])
 
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rarest templates of each document; whoever has none of them lacks too many words."""
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                lacking = row["all_words"] - sum(line["words"] for line in row["lines"])
+                for line in sorted(row["lines"], key=lambda x: (x["users"], x["template_key"])):
+                    if 100 * lacking > (100 - COPY_PERCENT) * row["all_words"]:
+                        break
+                    lacking += line["words"]
+                    rows.append((row["row_key"], line["template_key"]))
+            a, b = zip(*rows) if rows else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["row_key", "template_key"])
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        both = (
+            pairs.join(found.select(F.col("row_key").alias("other"), template_keys.alias("others")), "other")
+            .join(near.select("row_key", "lines", "all_words"), "row_key")
+            .select("row_key", "all_words", "lines", "others")
+        )
+        return both.mapInArrow(held, "row_key long").distinct()
+
     rest = near.join(same, "row_key", "left_anti")
-    compared = (
-        rest.mapInArrow(pairs, "row_key long, other long")
-        .join(found.select(F.col("row_key").alias("other"), template_keys.alias("others")), "other")
-        .join(near.select("row_key", "lines", "all_words"), "row_key")
-        .select("row_key", "all_words", "lines", "others")
+    copies = stage(same.union(compared(rest.mapInArrow(pairs, "row_key long, other long"))).distinct(), "copies")
+    # Documents with equal templates are one candidate.
+    holders = (
+        found.groupBy(F.xxhash64(template_keys)).agg(F.min_by(F.struct("row_key", template_keys.alias("keys")), "row_key").alias("one"))
+        .select(F.col("one.row_key").alias("other"), F.explode("one.keys").alias("template_key"))
+    )
+    others = (
+        near.join(copies, "row_key", "left_anti").mapInArrow(needed, "row_key long, template_key long")
+        .join(holders, "template_key").where("row_key != other").select("row_key", "other").distinct()
     )
-    return same.union(compared.mapInArrow(held, "row_key long")).distinct()
+    return copies.union(compared(others))
 
 
 def without_lines(texts: list[bytes], dropped: list[list[int]]) -> list[bytes]:
