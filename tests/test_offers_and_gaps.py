@@ -111,3 +111,8 @@ def test_estimates_beat_the_plain_mean(spark, sf001):
         F.avg(F.abs(F.col("mean") - F.col("truth"))).alias("plain"), F.count("*").alias("n"),
     ).first()
     assert errors.n > 500 and errors.own < errors.plain
+
+
+def test_missing_hours_need_no_frame_to_the_end_of_a_series(spark, sf001):
+    plan = jobs.fill_missing_hours(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "currentrow$(), unboundedfollowing$()" not in plan

@@ -34,19 +34,23 @@ def fill_missing_hours(typed: DataFrame) -> DataFrame:
         "batch", "source", "subscriber_id", F.trunc("reading_date", "month").alias("month"), at.alias("at")
     ).agg(F.sum("kwh").cast("decimal(28,6)").alias("measured_kwh"))
 
+    measured = F.col("measured_kwh")
     in_order = Window.partitionBy(*FILE_SERIES).orderBy("at")
-    following = F.coalesce(F.lead("at").over(in_order) - 1, F.col("at"))
-    slots = hours.withColumn("until", following).withColumn("slot", F.explode(F.sequence("at", "until"))).select(
-        *FILE_SERIES, "slot", F.pmod("slot", F.lit(24)).cast("int").alias("hour"),
-        F.when(F.col("slot") == F.col("at"), F.col("measured_kwh")).alias("measured_kwh"),
+    backwards = Window.partitionBy(*FILE_SERIES).orderBy(F.desc("at"))
+    # The nearest measurement after an hour is the last one seen going backwards: a frame
+    # that reaches to the end of a series would be read anew for each of its hours.
+    hours = hours.select(
+        "*", F.coalesce(F.lead("at").over(in_order) - 1, F.col("at")).alias("until"),
+        F.last(measured, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("before"),
+        F.last(measured, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1)).alias("after"),
+    )
+    slots = hours.withColumn("slot", F.explode(F.sequence("at", "until"))).select(
+        *FILE_SERIES, "slot", F.pmod("slot", F.lit(24)).cast("int").alias("hour"), "before", "after",
+        F.when(F.col("slot") == F.col("at"), measured).alias("measured_kwh"),
     )
 
-    measured = F.col("measured_kwh")
-    by_slot = Window.partitionBy(*FILE_SERIES).orderBy("slot")
-    before = F.last(measured, ignorenulls=True).over(by_slot.rowsBetween(Window.unboundedPreceding, 0))
-    after = F.first(measured, ignorenulls=True).over(by_slot.rowsBetween(0, Window.unboundedFollowing))
     at_hour = F.avg(measured).over(Window.partitionBy(*FILE_SERIES, "hour"))
-    near = (F.coalesce(before, after) + F.coalesce(after, before)) / 2
+    near = (F.coalesce("before", "after") + F.coalesce("after", "before")) / 2
     estimate = F.bround(F.coalesce(at_hour, near), 6).cast("decimal(28,6)")
     return slots.withColumn("estimate", estimate).select(
         "batch", "source", "subscriber_id",
