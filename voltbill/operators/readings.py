@@ -30,7 +30,7 @@ _RAW_COLUMNS = [
 ]
 
 
-def distinct_readings(raw: DataFrame) -> DataFrame:
+def distinct_readings(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``reading_id``; repeated loads of a reading are identical.
 
     Copies of a reading agree in every column, so they share a file; keeping
@@ -40,7 +40,7 @@ def distinct_readings(raw: DataFrame) -> DataFrame:
     """
     first = Window.partitionBy("batch", "source", "reading_id").orderBy("row_no")
     return (
-        raw.select(*_RAW_COLUMNS)
+        raw.select(*_RAW_COLUMNS, *extra)
         .repartition("batch", "source")
         .withColumn("_copy", F.row_number().over(first))
         .where(F.col("_copy") == 1)
@@ -48,33 +48,37 @@ def distinct_readings(raw: DataFrame) -> DataFrame:
     )
 
 
-def typed_readings(raw: DataFrame) -> DataFrame:
+def typed_readings(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Distinct readings with parsed values and the helper columns jobs need.
 
     Besides the columns of :func:`normalize_readings` this keeps the raw
     texts, ``loaded_at``, the hour written in the date (``time_hour``),
     whether the reading's file has any hour text (``file_has_hour``) and
-    whether ``kwh_text`` was blank (``kwh_blank``).
+    whether ``kwh_text`` was blank (``kwh_blank``).  ``extra`` names further columns
+    of ``raw`` to carry along.
 
-    Texts are trimmed once and each is matched against its pattern once;
-    the parsed parts feed the final columns through a second projection.
+    Texts are trimmed once and each is matched against its pattern once.  The
+    parsed parts are computed ahead of the file-level window: Spark moves the
+    conditions that jobs set on them no further down than to that window, where it
+    would otherwise parse every text again for each condition.
     """
-    file_w = Window.partitionBy("batch", "source")
-    df = distinct_readings(raw).select(
-        *_RAW_COLUMNS,
-        F.max(F.col("hour_text").isNotNull()).over(file_w).alias("file_has_hour"),
+    kept = [*_RAW_COLUMNS, *extra]
+    df = distinct_readings(raw, extra).select(
+        *kept,
         P.trim_space("date_text").alias("_dt"),
         P.trim_space("hour_text").alias("_ht"),
-        P.decimal_comma("kwh_text", 18, 6).alias("kwh"),
-        P.is_blank("kwh_text").alias("kwh_blank"),
-    )
-    df = df.select(
-        *_RAW_COLUMNS, "file_has_hour", "kwh", "kwh_blank",
+        P.trim_space("kwh_text").alias("_kt"),
+    ).select(
+        *kept,
+        P.decimal_comma_trimmed(F.col("_kt")).alias("kwh"),
+        (F.col("_kt").isNull() | (F.col("_kt") == "")).alias("kwh_blank"),
         P.date_key_trimmed(F.col("_dt")).alias("reading_date"),
         P.date_time_hour_trimmed(F.col("_dt")).alias("time_hour"),
         P.numeric_hour_trimmed(F.col("_ht")).alias("_num_hour"),
         P.clock_hour_trimmed(F.col("_ht")).alias("_clock_hour"),
     )
+    file_w = Window.partitionBy("batch", "source")
+    df = df.withColumn("file_has_hour", F.max(F.col("hour_text").isNotNull()).over(file_w))
     text_hour = F.coalesce("_num_hour", "_clock_hour")
     hour = F.when(F.col("file_has_hour"), F.coalesce(text_hour, F.lit(0))).otherwise(
         F.coalesce("time_hour", F.lit(0))
@@ -85,7 +89,7 @@ def typed_readings(raw: DataFrame) -> DataFrame:
         bad_number=~F.col("kwh_blank") & F.col("kwh").isNull(),
     )
     return df.select(
-        *_RAW_COLUMNS, "file_has_hour", "reading_date", hour.alias("hour"), "kwh",
+        *kept, "file_has_hour", "reading_date", hour.alias("hour"), "kwh",
         "time_hour", "kwh_blank", issues.alias("issues"),
     )
 
