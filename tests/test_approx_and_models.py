@@ -122,3 +122,16 @@ def test_clusters_assign_every_subscriber(spark, sf001, k):
     assert len({r.subscriber_id for r in got}) == len(got) > 0
     assert all(0 <= r.cluster < k for r in got)
     assert all(abs(r.day_share + r.peak_share + r.night_share - 1) < 1e-9 for r in got)
+
+
+@pytest.mark.parametrize("job", [jobs.load_profile_clusters, jobs.consumption_forecast])
+def test_models_do_not_read_the_meter_rows_again(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("kwh_text") == 0 or plan.count("Relation [") == 1
+
+
+def test_forecast_weighs_recent_days_more(spark):
+    rows = [(d, "b", "f.xlsx", d, "S1", "A", f"{d:02}.01.2024", "5", str(d)) for d in range(1, 10)]
+    found = AN.consumption_forecast(R.typed_readings(meter_frame(spark, rows)), 2).collect()
+    assert [(r.forecast_date, r.hour, r.n_history) for r in found] == [(dt.date(2024, 1, 10), 5, 2)]
+    assert found[0].forecast_kwh == pytest.approx((2 * 9 + 8) / 3)
