@@ -13,3 +13,8 @@ def _plan(df):
 def test_conditions_do_not_parse_texts_again(spark, sf001):
     filters = [line for line in _plan(jobs.missing_reading_hours(spark, sf001)) if "Filter " in line]
     assert filters and not any("regexp_replace" in line for line in filters)
+
+
+def test_settled_readings_keep_their_file_clustering(spark, sf001):
+    joins = [line for line in _plan(jobs.costed_lines(spark, sf001)) if "Join " in line and "source#" in line]
+    assert joins and not any("subscriber_id#" in line for line in joins)

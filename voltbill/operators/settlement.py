@@ -71,7 +71,7 @@ def join_hourly_prices(raw_readings: DataFrame, raw_prices: DataFrame,
 
 
 def settlement_frame(raw_readings: DataFrame, raw_prices: DataFrame,
-                     price_set: str | None = None) -> DataFrame:
+                     price_set: str | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """All distinct readings of a run with their price and every gate flag.
 
     Columns added to the typed readings: ``price``, ``price_ok``,
@@ -79,7 +79,8 @@ def settlement_frame(raw_readings: DataFrame, raw_prices: DataFrame,
     in the dates), ``file_no_kwh`` (kWh NULL on every row of the file),
     ``unit_shares_date``, ``unit_bad`` (an unreadable number, or a price
     that was unreadable), ``kept`` (the reading becomes a costed line), and
-    ``mwh`` and ``line_cost``.  Raises :class:`PriceSetError` when the price
+    ``mwh`` and ``line_cost``.  ``extra`` names further columns of the readings to
+    carry along.  Raises :class:`PriceSetError` when the price
     set has no usable date or hour.
     """
     library = PR.price_library(raw_prices)
@@ -87,7 +88,7 @@ def settlement_frame(raw_readings: DataFrame, raw_prices: DataFrame,
     if not daily.limit(1).count():
         raise PriceSetError(f"price set {price_set!r} has no usable date or hour")
 
-    t = typed_readings(raw_readings)
+    t = typed_readings(raw_readings, extra)
     file_w = Window.partitionBy(*FILE)
     t = t.withColumn(
         "file_rejected",
@@ -107,9 +108,9 @@ def settlement_frame(raw_readings: DataFrame, raw_prices: DataFrame,
     bad_row = F.array_contains("issues", "bad_number") | (
         F.coalesce(~F.col("price_ok"), F.lit(False))
     )
-    # Flags are reduced per file and unit, then per unit, and joined back on
-    # (batch, source, subscriber_id): the readings keep their file
-    # clustering, so no reading moves and a large unit stays spread out.
+    # Flags are reduced per file and unit, then per unit, and joined back as
+    # one map per file: the readings keep their file clustering and order, so
+    # no reading moves or is sorted again, and a large unit stays spread out.
     # The flag side reads the readings a second time but shuffles only its
     # partial aggregates, which is cheaper than moving every reading to its
     # unit and keeps a very large unit from landing in one task.
@@ -124,10 +125,19 @@ def settlement_frame(raw_readings: DataFrame, raw_prices: DataFrame,
     of_unit = Window.partitionBy(*UNIT)
     flags = per_file.select(
         *FILE, "subscriber_id",
-        F.bool_or("_shares").over(of_unit).alias("unit_shares_date"),
-        F.bool_or("_bad").over(of_unit).alias("unit_bad"),
+        F.struct(
+            F.bool_or("_shares").over(of_unit).alias("unit_shares_date"),
+            F.bool_or("_bad").over(of_unit).alias("unit_bad"),
+        ).alias("_flags"),
+    ).groupBy(*FILE).agg(
+        F.map_from_entries(F.collect_list(F.struct("subscriber_id", "_flags"))).alias("_units")
+    )
+    own = F.try_element_at("_units", F.col("subscriber_id"))
+    t = t.join(flags, FILE, "left").select(
+        *t.columns,
+        F.when(~F.col("file_rejected"), own["unit_shares_date"]).alias("unit_shares_date"),
+        F.when(~F.col("file_rejected"), own["unit_bad"]).alias("unit_bad"),
     )
-    t = t.join(flags, [*FILE, "subscriber_id"], "left")
     kept = (
         candidate
         & F.coalesce("unit_shares_date", F.lit(False))
