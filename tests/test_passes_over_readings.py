@@ -18,3 +18,13 @@ def test_conditions_do_not_parse_texts_again(spark, sf001):
 def test_settled_readings_keep_their_file_clustering(spark, sf001):
     joins = [line for line in _plan(jobs.costed_lines(spark, sf001)) if "Join " in line and "source#" in line]
     assert joins and not any("subscriber_id#" in line for line in joins)
+
+
+def test_rows_are_moved_once_to_their_workbooks(spark, tmp_path):
+    rows = meter_frame(spark, [(1, "b", "f.xlsx", 2, "1/2", "A", "02.01.2024", "0", "1")]).selectExpr(
+        "batch", "subscriber_id", "translate(subscriber_id, '/', '_') export_key", "row_no",
+        "array('name') header", "array(subscriber_name) values",
+    )
+    written = WB.write_subscriber_workbooks(rows, str(tmp_path))
+    assert not any("Join " in line for line in _plan(written))
+    assert [r.path.rsplit("/", 1)[1] for r in written.collect()] == ["1_2.xlsx"]
