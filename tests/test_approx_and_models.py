@@ -124,10 +124,10 @@ def test_clusters_assign_every_subscriber(spark, sf001, k):
     assert all(abs(r.day_share + r.peak_share + r.night_share - 1) < 1e-9 for r in got)
 
 
-@pytest.mark.parametrize("job", [jobs.load_profile_clusters, jobs.consumption_forecast])
-def test_models_do_not_read_the_meter_rows_again(spark, sf001, job):
-    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("kwh_text") == 0 or plan.count("Relation [") == 1
+@pytest.mark.parametrize("job,reads", [(jobs.load_profile_clusters, 0), (jobs.consumption_forecast, 1)])
+def test_models_do_not_read_the_meter_rows_again(spark, sf001, job, reads):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("Relation [" in line and "kwh_text" in line for line in plan) == reads
 
 
 def test_forecast_weighs_recent_days_more(spark):
