@@ -28,3 +28,7 @@ def test_rows_are_moved_once_to_their_workbooks(spark, tmp_path):
     written = WB.write_subscriber_workbooks(rows, str(tmp_path))
     assert not any("Join " in line for line in _plan(written))
     assert [r.path.rsplit("/", 1)[1] for r in written.collect()] == ["1_2.xlsx"]
+
+
+def test_redelivered_hours_are_found_without_copying_readings(spark, sf001):
+    assert not any("Expand " in line for line in _plan(jobs.redelivery_revisions(spark, sf001)))

@@ -161,16 +161,29 @@ def late_readings(typed: DataFrame, lag_days: int = 30) -> DataFrame:
 
 
 def redelivery_revisions(typed: DataFrame) -> DataFrame:
-    """Subscriber hours delivered in several batches, and whether values changed."""
-    return (
+    """Subscriber hours delivered in several batches, and whether values changed.
+
+    Readings travel packed by file and day, and only days that occur in several
+    batches are unpacked again.
+    """
+    per_file = (
         typed.where(F.col("subscriber_id").isNotNull() & F.col("reading_date").isNotNull())
+        .groupBy("batch", "source", "subscriber_id", "reading_date")
+        .agg(F.collect_list(F.struct("hour", "kwh")).alias("readings"))
+    )
+    of_day = Window.partitionBy("subscriber_id", "reading_date")
+    several = per_file.withColumn("_first", F.min("batch").over(of_day)).withColumn(
+        "_last", F.max("batch").over(of_day)
+    ).where(F.col("_first") != F.col("_last"))
+    return (
+        several.select("batch", "subscriber_id", "reading_date", F.inline("readings"))
         .groupBy("subscriber_id", "reading_date", "hour")
         .agg(
             F.count_distinct("batch").alias("n_batches"),
             F.count(F.lit(1)).alias("n_readings"),
             F.min("kwh").alias("min_kwh"),
             F.max("kwh").alias("max_kwh"),
-            (F.count_distinct("kwh") > 1).alias("revised"),
+            F.coalesce(F.min("kwh") != F.max("kwh"), F.lit(False)).alias("revised"),
         )
         .where(F.col("n_batches") >= 2)
     )
