@@ -3,7 +3,9 @@
 from rows import meter_frame
 
 from voltbill import jobs
+from voltbill.operators import deliveries as DL
 from voltbill.operators import readings as R
+from voltbill.sources import tables as TB
 from voltbill.sources import workbooks as WB
 from voltbill.streaming import incremental as ST
 
@@ -36,6 +38,10 @@ def test_redelivered_hours_are_found_without_copying_readings(spark, sf001):
     assert not any("Expand " in line for line in _plan(jobs.redelivery_revisions(spark, sf001)))
 
 
+def test_latest_deliveries_are_chosen_without_sorting_readings(spark, sf001):
+    assert not any("Window " in line for line in _plan(DL.latest_deliveries(TB.meter_readings(spark, sf001))))
+
+
 def test_a_streamed_file_keeps_one_row_for_each_day(spark):
     rows = [(i, "b", "f.xlsx", i, "7", "A", "02.01.2024", str(i % 3), "1") for i in range(4)]
     found = ST.daily_partials(10_000)(R.typed_readings(meter_frame(spark, rows))).collect()

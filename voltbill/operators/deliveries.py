@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from voltbill.operators.billing import SUBSCRIBER_BILLS_SQL
 from voltbill.operators.prices import newest_set_sql
+from voltbill.session import stage
 
 REDELIVERY_SUFFIX = "_ek"
 
@@ -23,16 +24,16 @@ def base_batch(batch: str = "batch") -> Column:
 def latest_deliveries(raw_readings: DataFrame) -> DataFrame:
     """Readings of each file's latest delivery, under the name of the first batch.
 
-    The window clusters readings by file under their final batch name, which is
-    the clustering that typing them needs next.
+    Replaced files are found from a list of all files.  That list is small beside the
+    readings, so these aren't moved for it.
     """
-    named = raw_readings.withColumn("_delivery", F.length("batch")).withColumn("batch", base_batch())
-    latest = F.max("_delivery").over(Window.partitionBy("batch", "source"))
-    return (
-        named.withColumn("_latest", latest)
-        .where(F.col("_delivery").eqNullSafe(F.col("_latest")))
-        .drop("_delivery", "_latest")
-    )
+    files = raw_readings.select("batch", "source").distinct().withColumn("_delivery", F.length("batch"))
+    latest = F.max("_delivery").over(Window.partitionBy(base_batch(), "source"))
+    replaced = files.withColumn("_latest", latest).where(F.col("_delivery") < F.col("_latest"))
+    # Stored first, so that Spark knows its size and sends a short list to all tasks.
+    old = stage(replaced.select(F.col("batch").alias("_batch"), F.col("source").alias("_source")), "replaced-files")
+    same_file = (F.col("batch") == F.col("_batch")) & F.col("source").eqNullSafe(F.col("_source"))
+    return raw_readings.join(old, same_file, "left_anti").withColumn("batch", base_batch())
 
 
 # Reference SQL (DuckDB dialect), for the price set of the newest import.
