@@ -41,6 +41,16 @@ def test_batch_store_replaces_whole_batches(spark, tmp_path):
     assert sorted((r.batch, r.v) for r in store.read().collect()) == [("a", 9)]
 
 
+def test_stored_files_grow_with_batches_not_with_tasks(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 8).selectExpr("concat('b', id % 4) batch", "id v")
+    BatchStore(spark, str(tmp_path / "lines")).write(rows)
+    assert len(list(tmp_path.glob("lines/data/**/*.parquet"))) == 4
+    # Partitions with few rows are written by several tasks at once.
+    BatchStore(spark, str(tmp_path / "audit")).write(rows.groupBy("batch").count(), small=True)
+    files = list(tmp_path.glob("audit/data/**/*.parquet"))
+    assert len(files) == 4 and len({f.name.split("-")[1] for f in files}) > 1
+
+
 def test_uncommitted_write_is_invisible(spark, tmp_path):
     store = BatchStore(spark, str(tmp_path / "t"))
     store.write(spark.createDataFrame([("a", 1)], "batch string, v int"))
