@@ -51,6 +51,14 @@ def test_stored_files_grow_with_batches_not_with_tasks(spark, tmp_path):
     assert len(files) == 4 and len({f.name.split("-")[1] for f in files}) > 1
 
 
+def test_batch_store_keeps_rows_of_batches_outside_the_scope(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path / "t"))
+    df = spark.createDataFrame([("a", 1), ("b", 3)], "batch string, v int")
+    store.write(df, scope=spark.createDataFrame([("a",), ("c",)], "batch string"))
+    assert sorted((r.batch, r.v) for r in store.read().collect()) == [("a", 1), ("b", 3)]
+    assert sorted(r.key for r in store.committed().collect()) == ["a", "b", "c"]
+
+
 def test_uncommitted_write_is_invisible(spark, tmp_path):
     store = BatchStore(spark, str(tmp_path / "t"))
     store.write(spark.createDataFrame([("a", 1)], "batch string, v int"))
