@@ -24,6 +24,14 @@ def test_settled_readings_keep_their_file_clustering(spark, sf001):
     assert joins and not any("subscriber_id#" in line for line in joins)
 
 
+def _passes(df):
+    return sum("RepartitionByExpression" in line for line in _plan(df))
+
+
+def test_settlement_moves_readings_once(spark, sf001):
+    assert _passes(jobs.costed_lines(spark, sf001)) == 1
+
+
 def test_rows_are_moved_once_to_their_workbooks(spark, tmp_path):
     rows = meter_frame(spark, [(1, "b", "f.xlsx", 2, "1/2", "A", "02.01.2024", "0", "1")]).selectExpr(
         "batch", "subscriber_id", "translate(subscriber_id, '/', '_') export_key", "row_no",
