@@ -1,10 +1,14 @@
 """Jobs read, parse and move the meter readings no more often than they need to."""
 
+import pytest
 from rows import meter_frame
 
 from voltbill import jobs
+from voltbill.operators import analytics as AN
 from voltbill.operators import deliveries as DL
 from voltbill.operators import readings as R
+from voltbill.operators import reports as RP
+from voltbill.session import stage
 from voltbill.sources import tables as TB
 from voltbill.sources import workbooks as WB
 from voltbill.streaming import incremental as ST
@@ -32,6 +36,20 @@ def test_settlement_moves_readings_once(spark, sf001):
     assert _passes(jobs.costed_lines(spark, sf001)) == 1
 
 
+@pytest.mark.parametrize("job", [jobs.correction_risk_model])
+def test_readings_used_twice_are_typed_once(spark, sf001, job, monkeypatch):
+    stored = []
+
+    def counting(df, label):
+        stored.append(_passes(df))
+        return stage(df, label)
+
+    for module in (jobs, AN, RP):
+        monkeypatch.setattr(module, "stage", counting)
+    found = job(spark, sf001)
+    assert sum(stored) + _passes(found) == 1
+
+
 def test_rows_are_moved_once_to_their_workbooks(spark, tmp_path):
     rows = meter_frame(spark, [(1, "b", "f.xlsx", 2, "1/2", "A", "02.01.2024", "0", "1")]).selectExpr(
         "batch", "subscriber_id", "translate(subscriber_id, '/', '_') export_key", "row_no",
