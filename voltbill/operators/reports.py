@@ -272,12 +272,14 @@ def consumption_series(typed: DataFrame) -> DataFrame:
     in one task.  Instead each hour of a unit is numbered on its own and
     shifted by the number of the unit's readings in earlier hours (readings
     without a date come last), computed from a table of hourly counts, whose
-    size per unit is bounded by the calendar.
+    size per unit is bounded by the calendar.  The typed readings are stored
+    first, as counting and numbering would each type them again.
     """
     rows = typed.where(F.col("subscriber_id").isNotNull()).select(
         "reading_id", *UNIT, "reading_date", "hour", "kwh", "source", "row_no"
     )
     day_key = F.coalesce(F.unix_date("reading_date"), F.lit(2**31 - 1))
+    rows = stage(rows, "series-readings")
     rows = rows.withColumn("_day", day_key).withColumn("_hour", F.coalesce("hour", F.lit(-1)))
     slot = [*UNIT, "_day", "_hour"]
     per_hour = rows.groupBy(*slot).agg(F.count(F.lit(1)).alias("_n"))
