@@ -36,7 +36,9 @@ def test_settlement_moves_readings_once(spark, sf001):
     assert _passes(jobs.costed_lines(spark, sf001)) == 1
 
 
-@pytest.mark.parametrize("job", [jobs.correction_risk_model, jobs.consumption_anomalies, jobs.consumption_series])
+@pytest.mark.parametrize(
+    "job", [jobs.consumption_series, jobs.consumption_anomalies, jobs.corrected_bill_delta, jobs.correction_risk_model]
+)
 def test_readings_used_twice_are_typed_once(spark, sf001, job, monkeypatch):
     stored = []
 
